@@ -213,3 +213,71 @@ def approx_origins_by_month(source: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("origin", rsd).cast("bigint").alias("origins_approx"),
     )
+
+
+# DuckDB statements of what the jobs over a warehouse folder return.
+
+def _month_series_sql(start: str, end: str) -> str:
+    """SQL rows ``yyyymm`` for every month from start to end (yyyymm expressions)."""
+    return (
+        "SELECT CAST(year(d) * 100 + month(d) AS BIGINT) AS yyyymm FROM generate_series("
+        f"make_date(CAST(({start}) // 100 AS BIGINT), CAST(({start}) % 100 AS BIGINT), 1), "
+        f"make_date(CAST(({end}) // 100 AS BIGINT), CAST(({end}) % 100 AS BIGINT), 1), INTERVAL 1 MONTH) AS t(d)"
+    )
+
+
+LATEST_MONTH_SQL = """
+SELECT 'device_summary' AS table_name, CAST(max(yyyymm) AS BIGINT) AS latest FROM device_summary
+UNION ALL
+SELECT 'cwv_monthly', CAST(max(yyyymm) AS BIGINT) FROM cwv_monthly
+"""
+
+MONTH_ROW_COUNT_SQL = f"""
+WITH months AS ({_month_series_sql("(SELECT min(yyyymm) FROM cwv_monthly)", "(SELECT max(yyyymm) FROM device_summary)")})
+SELECT m.yyyymm, CAST(count(f.yyyymm) AS BIGINT) AS cnt
+FROM months m LEFT JOIN cwv_monthly f ON f.yyyymm = m.yyyymm
+GROUP BY m.yyyymm
+"""
+
+EXTRACTION_SUMMARY_SQL = """
+SELECT device, CAST(count(*) AS BIGINT) AS origins,
+  CAST(round(CAST(avg(p75_lcp) AS DECIMAL(38,9)), 0) AS DOUBLE) AS avg_p75_lcp,
+  CAST(round(CAST(avg(p75_inp) AS DECIMAL(38,9)), 0) AS DOUBLE) AS avg_p75_inp,
+  CAST(round(CAST(avg(p75_cls) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_p75_cls,
+  CAST(round(CAST(avg(p75_fcp) AS DECIMAL(38,9)), 0) AS DOUBLE) AS avg_p75_fcp,
+  CAST(round(CAST(avg(p75_ttfb) AS DECIMAL(38,9)), 0) AS DOUBLE) AS avg_p75_ttfb
+FROM cwv_monthly WHERE yyyymm = (SELECT max(yyyymm) FROM cwv_monthly)
+GROUP BY device
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH months AS ({_month_series_sql("202301", "(SELECT max(yyyymm) FROM device_summary)")}),
+counts AS (SELECT m.yyyymm, CAST(count(f.yyyymm) AS BIGINT) AS existing_rows
+           FROM months m LEFT JOIN cwv_monthly f ON f.yyyymm = m.yyyymm GROUP BY m.yyyymm)
+SELECT yyyymm, existing_rows, CASE WHEN existing_rows = 0 THEN 'load' ELSE 'skip' END AS action FROM counts
+"""
+
+MISSING_MONTHS_SQL = f"""
+WITH months AS ({_month_series_sql("(SELECT min(yyyymm) FROM cwv_monthly)", "(SELECT max(yyyymm) FROM cwv_monthly)")})
+SELECT yyyymm FROM months WHERE yyyymm NOT IN (SELECT yyyymm FROM cwv_monthly)
+"""
+
+PENDING_MONTHS_SQL = """
+SELECT yyyymm, CAST(count(*) AS BIGINT) AS source_rows,
+  coalesce(yyyymm > (SELECT max(yyyymm) FROM cwv_monthly), true) AS newer_than_fact
+FROM device_summary WHERE yyyymm NOT IN (SELECT yyyymm FROM cwv_monthly)
+GROUP BY yyyymm
+"""
+
+SOURCE_MATCH_RATE_SQL = """
+WITH active AS (SELECT DISTINCT origin FROM origins WHERE is_active),
+n AS (SELECT CAST(count(*) AS BIGINT) AS active_sites FROM active),
+per AS (
+  SELECT s.yyyymm, CAST(count(*) AS BIGINT) AS source_rows,
+         CAST(count(DISTINCT a.origin) AS BIGINT) AS matched_sites
+  FROM device_summary s LEFT JOIN active a ON a.origin = s.origin
+  GROUP BY s.yyyymm)
+SELECT per.yyyymm, per.source_rows, n.active_sites, per.matched_sites,
+  CAST(round(CAST(CAST(per.matched_sites AS DOUBLE) * 100 / NULLIF(n.active_sites, 0) AS DECIMAL(38,9)), 1) AS DOUBLE) AS match_pct
+FROM per, n
+"""

@@ -252,3 +252,175 @@ def worst_sites(fact: DataFrame, devices: Sequence[str] = DEVICES, k: int = 25,
         "metric", "position", "origin", "dealer_name", "oem_brand", "state", "device",
         "p75_lcp", "p75_inp", "p75_cls", "cwv_status",
     )
+
+
+# DuckDB statements of what the dashboard jobs return over the warehouse tables.
+
+def _r_sql(x: str, places: int) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
+
+
+def _rate_sql(cond: str) -> str:
+    return _r_sql(f"CAST(count(*) FILTER (WHERE {cond}) AS DOUBLE) * 100 / NULLIF(count(*), 0)", 1)
+
+
+_LATEST_DEV_SQL = (
+    "SELECT * FROM cwv_monthly WHERE yyyymm = (SELECT max(yyyymm) FROM cwv_monthly) "
+    "AND device IN ('phone', 'desktop', 'tablet')"
+)
+_CWV_SQL = "p75_lcp <= 2500 AND p75_inp <= 200 AND p75_cls <= 0.1"
+
+PASS_RATES_SQL = f"""
+SELECT (SELECT max(yyyymm) FROM cwv_monthly) AS yyyymm,
+  {_rate_sql("p75_lcp <= 2500")} AS lcp_good_pct, {_rate_sql("p75_inp <= 200")} AS inp_good_pct,
+  {_rate_sql("p75_cls <= 0.1")} AS cls_good_pct, {_rate_sql("p75_fcp <= 1800")} AS fcp_good_pct,
+  {_rate_sql("p75_ttfb <= 800")} AS ttfb_good_pct
+FROM ({_LATEST_DEV_SQL})
+"""
+
+_SITE_MEANS_SQL = """
+SELECT {keys},
+  CAST(CAST(avg(p75_lcp) AS DECIMAL(38,9)) AS DOUBLE) AS lcp,
+  CAST(CAST(avg(p75_inp) AS DECIMAL(38,9)) AS DOUBLE) AS inp,
+  CAST(CAST(avg(p75_cls) AS DECIMAL(38,9)) AS DOUBLE) AS cls
+FROM ({rows}) WHERE p75_lcp IS NOT NULL AND p75_inp IS NOT NULL AND p75_cls IS NOT NULL
+GROUP BY {keys}
+"""
+
+SITE_PASS_FAIL_SQL = f"""
+WITH s AS ({_SITE_MEANS_SQL.format(keys="origin", rows=_LATEST_DEV_SQL)})
+SELECT CAST(count(*) FILTER (WHERE lcp <= 2500 AND inp <= 200 AND cls <= 0.1) AS BIGINT) AS pass,
+  CAST(count(*) FILTER (WHERE NOT (lcp <= 2500 AND inp <= 200 AND cls <= 0.1)) AS BIGINT) AS fail
+FROM s
+"""
+
+SITE_PASS_FAIL_TREND_SQL = f"""
+WITH s AS ({_SITE_MEANS_SQL.format(keys="yyyymm, origin",
+                                   rows="SELECT * FROM cwv_monthly WHERE device IN ('phone', 'desktop', 'tablet')")}),
+c AS (SELECT yyyymm, CAST(count(*) FILTER (WHERE lcp <= 2500 AND inp <= 200 AND cls <= 0.1) AS BIGINT) AS pass,
+             CAST(count(*) FILTER (WHERE NOT (lcp <= 2500 AND inp <= 200 AND cls <= 0.1)) AS BIGINT) AS fail
+      FROM s GROUP BY yyyymm)
+SELECT make_timestamp(yyyymm // 100, yyyymm % 100, 1, 0, 0, 0) AS time, pass, fail,
+  {_r_sql("CAST(pass AS DOUBLE) * 100 / NULLIF(pass + fail, 0)", 1)} AS pass_pct
+FROM c
+"""
+
+PASS_RATES_BY_DEVICE_SQL = f"""
+SELECT device, CAST(count(DISTINCT origin) AS BIGINT) AS sites,
+  {_rate_sql("p75_lcp <= 2500")} AS lcp_pass_pct, {_rate_sql("p75_inp <= 200")} AS inp_pass_pct,
+  {_rate_sql("p75_cls <= 0.1")} AS cls_pass_pct, {_rate_sql(_CWV_SQL)} AS cwv_pass_pct,
+  {_r_sql("avg(p75_lcp)", 0)} AS avg_lcp, {_r_sql("avg(p75_inp)", 0)} AS avg_inp, {_r_sql("avg(p75_cls)", 2)} AS avg_cls
+FROM ({_LATEST_DEV_SQL}) GROUP BY device
+"""
+
+PASS_RATE_TREND_SQL = f"""
+SELECT make_timestamp(yyyymm // 100, yyyymm % 100, 1, 0, 0, 0) AS time,
+  {_rate_sql("p75_lcp <= 2500")} AS lcp_good_pct, {_rate_sql("p75_inp <= 200")} AS inp_good_pct,
+  {_rate_sql("p75_cls <= 0.1")} AS cls_good_pct
+FROM cwv_monthly WHERE device IN ('phone', 'desktop', 'tablet') GROUP BY yyyymm
+"""
+
+P75_TREND_SQL = f"""
+WITH m AS (
+  SELECT yyyymm, {_r_sql("avg(p75_lcp)", 0)} AS lcp, {_r_sql("avg(p75_inp)", 0)} AS inp,
+    {_r_sql("avg(p75_cls)", 2)} AS cls, {_r_sql("avg(p75_fcp)", 0)} AS fcp, {_r_sql("avg(p75_ttfb)", 0)} AS ttfb
+  FROM cwv_monthly WHERE device IN ('phone', 'desktop', 'tablet') GROUP BY yyyymm),
+long AS (SELECT yyyymm, 'lcp' AS metric, lcp AS value FROM m UNION ALL SELECT yyyymm, 'inp', inp FROM m
+         UNION ALL SELECT yyyymm, 'cls', cls FROM m UNION ALL SELECT yyyymm, 'fcp', fcp FROM m
+         UNION ALL SELECT yyyymm, 'ttfb', ttfb FROM m)
+SELECT make_timestamp(yyyymm // 100, yyyymm % 100, 1, 0, 0, 0) AS time, metric, value FROM long WHERE value IS NOT NULL
+"""
+
+_BRAND_ROWS_SQL = """
+SELECT yyyymm, trim(b.brand, ' ') AS brand, p75_lcp, p75_inp, p75_cls
+FROM ({rows}) AS f, unnest(string_split(f.oem_brand, ',')) AS b(brand)
+WHERE f.oem_brand IS NOT NULL AND f.oem_brand <> ''
+"""
+
+PASS_RATES_BY_BRAND_SQL = f"""
+WITH b AS ({_BRAND_ROWS_SQL.format(rows=_LATEST_DEV_SQL)}),
+g AS (SELECT brand, {_rate_sql("p75_lcp <= 2500")} AS lcp_good_pct, {_rate_sql("p75_inp <= 200")} AS inp_good_pct,
+             {_rate_sql("p75_cls <= 0.1")} AS cls_good_pct
+      FROM b GROUP BY brand HAVING count(*) >= 10)
+SELECT brand, lcp_good_pct, inp_good_pct, cls_good_pct,
+  CAST(row_number() OVER (ORDER BY lcp_good_pct ASC NULLS LAST, brand ASC) AS BIGINT) AS position
+FROM g
+"""
+
+BRAND_PASS_RATE_TREND_SQL = f"""
+WITH b AS ({_BRAND_ROWS_SQL.format(rows="SELECT * FROM cwv_monthly WHERE device IN ('phone', 'desktop', 'tablet')")})
+SELECT make_timestamp(yyyymm // 100, yyyymm % 100, 1, 0, 0, 0) AS time, brand, CAST(count(*) AS BIGINT) AS rows,
+  {_rate_sql("p75_lcp <= 2500")} AS lcp_good_pct, {_rate_sql("p75_inp <= 200")} AS inp_good_pct,
+  {_rate_sql("p75_cls <= 0.1")} AS cls_good_pct
+FROM b GROUP BY yyyymm, brand HAVING count(*) >= 10
+"""
+
+_BY_ATTRIBUTE_SQL = """
+SELECT {attr}, CAST(count(DISTINCT origin) AS BIGINT) AS sites, CAST(count(*) AS BIGINT) AS rows,
+  {lcp} AS lcp_good_pct, {inp} AS inp_good_pct, {cls} AS cls_good_pct, {cwv} AS cwv_good_pct
+FROM ({rows}) GROUP BY {attr}
+"""
+
+PASS_RATES_BY_GROUP_SQL = _BY_ATTRIBUTE_SQL.format(
+    attr="dealer_group", rows=_LATEST_DEV_SQL, lcp=_rate_sql("p75_lcp <= 2500"), inp=_rate_sql("p75_inp <= 200"),
+    cls=_rate_sql("p75_cls <= 0.1"), cwv=_rate_sql(_CWV_SQL),
+)
+
+PASS_RATES_BY_REGION_SQL = _BY_ATTRIBUTE_SQL.format(
+    attr="region", rows=_LATEST_DEV_SQL, lcp=_rate_sql("p75_lcp <= 2500"), inp=_rate_sql("p75_inp <= 200"),
+    cls=_rate_sql("p75_cls <= 0.1"), cwv=_rate_sql(_CWV_SQL),
+)
+
+COVERAGE_SUMMARY_SQL = """
+SELECT (SELECT CAST(count(DISTINCT origin) AS BIGINT) FROM cwv_monthly
+        WHERE yyyymm = (SELECT max(yyyymm) FROM cwv_monthly)) AS origins_with_data,
+  (SELECT CAST(count(*) FILTER (WHERE is_active) AS BIGINT) FROM origins) AS total_origins
+"""
+
+
+def _rating_sql(x: str, good: float, poor: float) -> str:
+    return (f"CASE WHEN p75_{x} IS NULL THEN NULL WHEN p75_{x} <= {good} THEN 'good' "
+            f"WHEN p75_{x} > {poor} THEN 'poor' ELSE 'needs_improvement' END AS {x}_rating")
+
+
+CLASSIFY_VITALS_SQL = f"""
+SELECT yyyymm, origin, device, {_rating_sql("lcp", 2500, 4000)}, {_rating_sql("inp", 200, 500)},
+  {_rating_sql("cls", 0.1, 0.25)}, {_rating_sql("fcp", 1800, 3000)}, {_rating_sql("ttfb", 800, 1800)},
+  CASE WHEN coalesce({_CWV_SQL}, false) THEN 'PASS' ELSE 'FAIL' END AS cwv_status
+FROM cwv_monthly
+"""
+
+
+def _shares_sql(x: str, good: str, mid: str, poor: str) -> str:
+    total = f"({good} + {mid} + {poor})"
+    return (
+        f"SELECT '{x}' AS metric, "
+        f"{_r_sql(f'avg({good} / NULLIF({total}, 0)) * 100', 1)} AS good, "
+        f"{_r_sql(f'avg({mid} / NULLIF({total}, 0)) * 100', 1)} AS needs_improvement, "
+        f"{_r_sql(f'avg({poor} / NULLIF({total}, 0)) * 100', 1)} AS poor "
+        f"FROM l WHERE {good} IS NOT NULL"
+    )
+
+
+FLEET_DISTRIBUTION_SQL = f"""
+WITH l AS ({_LATEST_DEV_SQL})
+{_shares_sql("lcp", "fast_lcp", "avg_lcp", "slow_lcp")}
+UNION ALL {_shares_sql("inp", "fast_inp", "avg_inp", "slow_inp")}
+UNION ALL {_shares_sql("cls", "small_cls", "medium_cls", "large_cls")}
+"""
+
+
+def _worst_sql(x: str, places: int) -> str:
+    return f"""
+  SELECT '{x}' AS metric, CAST(row_number() OVER (ORDER BY {_r_sql(f"p75_{x}", places)} DESC, origin, device) AS BIGINT) AS position,
+    origin, dealer_name, oem_brand, state, device,
+    {_r_sql("p75_lcp", 0)} AS p75_lcp, {_r_sql("p75_inp", 0)} AS p75_inp, {_r_sql("p75_cls", 2)} AS p75_cls,
+    CASE WHEN coalesce({_CWV_SQL}, false) THEN 'PASS' ELSE 'FAIL' END AS cwv_status
+  FROM l WHERE p75_{x} IS NOT NULL"""
+
+
+WORST_SITES_SQL = f"""
+WITH l AS ({_LATEST_DEV_SQL}),
+ranked AS ({_worst_sql("lcp", 0)} UNION ALL {_worst_sql("inp", 0)} UNION ALL {_worst_sql("cls", 2)})
+SELECT * FROM ranked WHERE position <= 25
+"""

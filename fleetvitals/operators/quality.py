@@ -166,3 +166,80 @@ def require_valid(fact: DataFrame, registry: DataFrame) -> ValidationResult:
         failed = [k for k, v in result.passed.items() if not v]
         raise ValidationFailed(f"validation failed: {', '.join(failed)}")
     return result
+
+
+# DuckDB statements of what the checks return over the warehouse tables.
+
+CHECK_REGISTRY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active,
+  CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM origins
+"""
+
+CHECK_MONTHS_SQL = """
+SELECT yyyymm, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT origin) AS BIGINT) AS origins
+FROM cwv_monthly GROUP BY yyyymm
+"""
+
+CHECK_NULLS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE origin IS NULL) AS BIGINT) AS null_origins,
+  CAST(count(*) FILTER (WHERE device IS NULL) AS BIGINT) AS null_devices,
+  CAST(count(*) FILTER (WHERE yyyymm IS NULL) AS BIGINT) AS null_months,
+  CASE WHEN count(*) FILTER (WHERE origin IS NULL) = 0 AND count(*) FILTER (WHERE yyyymm IS NULL) = 0
+       THEN 'PASS' ELSE 'FAIL' END AS status
+FROM cwv_monthly
+"""
+
+_DENSITY_SQL = (
+    "CASE device WHEN 'phone' THEN phoneDensity WHEN 'desktop' THEN desktopDensity "
+    "WHEN 'tablet' THEN tabletDensity END"
+)
+
+_RATIOS_SQL = f"""
+SELECT
+  avg((fast_lcp + avg_lcp + slow_lcp) / NULLIF({_DENSITY_SQL}, 0)) AS lcp,
+  avg((fast_fcp + avg_fcp + slow_fcp) / NULLIF({_DENSITY_SQL}, 0)) AS fcp,
+  avg((fast_inp + avg_inp + slow_inp) / NULLIF({_DENSITY_SQL}, 0)) AS inp,
+  avg((small_cls + medium_cls + large_cls) / NULLIF({_DENSITY_SQL}, 0)) AS cls,
+  avg((fast_ttfb + avg_ttfb + slow_ttfb) / NULLIF({_DENSITY_SQL}, 0)) AS ttfb
+FROM cwv_monthly WHERE fast_lcp IS NOT NULL AND device IS NOT NULL
+"""
+
+CHECK_DISTRIBUTIONS_SQL = f"""
+WITH r AS ({_RATIOS_SQL}),
+long AS (SELECT 'lcp' AS metric, lcp AS ratio FROM r UNION ALL SELECT 'fcp', fcp FROM r
+         UNION ALL SELECT 'inp', inp FROM r UNION ALL SELECT 'cls', cls FROM r UNION ALL SELECT 'ttfb', ttfb FROM r)
+SELECT metric, ratio,
+  CASE WHEN ratio IS NULL THEN 'WARN' WHEN ratio BETWEEN 0.9 AND 1.1 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM long
+"""
+
+CHECK_COVERAGE_SQL = """
+WITH t AS (SELECT CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS total_origins FROM origins),
+d AS (SELECT CAST(count(DISTINCT origin) AS BIGINT) AS origins_with_data FROM cwv_monthly
+      WHERE yyyymm = (SELECT max(yyyymm) FROM cwv_monthly))
+SELECT t.total_origins, d.origins_with_data,
+  CAST(round(CAST(CAST(d.origins_with_data AS DOUBLE) * 100 / NULLIF(t.total_origins, 0) AS DECIMAL(38,9)), 1) AS DOUBLE) AS coverage_pct
+FROM t, d
+"""
+
+VALIDATION_REPORT_SQL = f"""
+WITH r AS ({_RATIOS_SQL}),
+checks AS (
+  SELECT 'registry' AS "check", (SELECT count(*) FROM origins) > 0 AS passed
+  UNION ALL SELECT 'months', (SELECT count(*) FROM cwv_monthly) > 0
+  UNION ALL SELECT 'nulls', (SELECT count(*) FILTER (WHERE origin IS NULL OR yyyymm IS NULL) FROM cwv_monthly) = 0
+  UNION ALL SELECT 'distributions', (SELECT coalesce(lcp BETWEEN 0.9 AND 1.1, true) AND coalesce(fcp BETWEEN 0.9 AND 1.1, true)
+      AND coalesce(inp BETWEEN 0.9 AND 1.1, true) AND coalesce(cls BETWEEN 0.9 AND 1.1, true)
+      AND coalesce(ttfb BETWEEN 0.9 AND 1.1, true) FROM r)
+  UNION ALL SELECT 'coverage', true)
+SELECT "check", passed FROM checks
+UNION ALL SELECT 'overall', bool_and(passed) FROM checks
+"""
+
+DUPLICATE_FACT_KEYS_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM cwv_monthly GROUP BY ALL)
+SELECT yyyymm, origin, device, CAST(sum(copies) AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS distinct_rows,
+  list_sort(list_distinct(list(dealer_name))) AS dealer_names
+FROM d GROUP BY yyyymm, origin, device HAVING sum(copies) >= 2
+"""

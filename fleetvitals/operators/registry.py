@@ -114,3 +114,25 @@ def conform_registry(rows: DataFrame, now: datetime | Column | None = None) -> D
 def clean_registry(text_rows: DataFrame, now: datetime | Column | None = None) -> DataFrame:
     """Rows ready to load: origin present, normalised, first per origin, conformed."""
     return conform_registry(dedupe_registry(normalize_origins(text_rows.where(has_origin()))), now)
+
+
+# DuckDB statements of what the registry checks return over the registry drop.
+
+REGISTRY_REJECTS_SQL = """
+SELECT line_no, file_name, 'missing_origin' AS reason FROM registry_drop WHERE origin IS NULL OR origin = ''
+"""
+
+AUDIT_REGISTRY_SQL = """
+WITH rows AS (
+  SELECT line_no, origin, regexp_replace(origin, '/+$', '') AS norm FROM registry_drop
+  WHERE file_name = 'dealers_full.csv' AND origin IS NOT NULL AND origin <> ''),
+flagged AS (
+  SELECT 'missing_https' AS issue, line_no, origin AS example FROM rows WHERE NOT starts_with(origin, 'https://')
+  UNION ALL
+  SELECT 'duplicate', line_no, norm FROM (
+    SELECT *, min(line_no) OVER (PARTITION BY norm) AS first_line FROM rows) WHERE line_no > first_line),
+issues AS (SELECT 'missing_https' AS issue UNION ALL SELECT 'duplicate')
+SELECT i.issue, CAST(count(f.line_no) AS BIGINT) AS n,
+  coalesce(list(f.example ORDER BY f.line_no) FILTER (WHERE f.line_no IS NOT NULL), [])[1:5] AS examples
+FROM issues i LEFT JOIN flagged f ON f.issue = i.issue GROUP BY i.issue
+"""

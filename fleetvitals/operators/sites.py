@@ -203,3 +203,107 @@ def attribute_drift(fact: DataFrame, registry: DataFrame) -> DataFrame:
         .where(F.col("fact_values") != F.col("registry_values"))
         .select("origin", "attribute", "yyyymm", "fact_values", "registry_values")
     )
+
+
+# DuckDB statements of what the drill-down jobs return over the warehouse tables.
+
+def _r_sql(x: str, places: int) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
+
+
+_SITE_LATEST_SQL = (
+    "SELECT f.* FROM cwv_monthly f JOIN (SELECT origin, max(yyyymm) AS m FROM cwv_monthly GROUP BY origin) x "
+    "ON f.origin = x.origin AND f.yyyymm = x.m"
+)
+_DEV = "device IN ('phone', 'desktop', 'tablet')"
+_TIME = "make_timestamp(yyyymm // 100, yyyymm % 100, 1, 0, 0, 0)"
+
+SITE_INFO_SQL = f"""
+SELECT origin, yyyymm, dealer_name, oem_brand, state, platform_version FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin ORDER BY device ASC NULLS LAST, dealer_name ASC NULLS LAST,
+    oem_brand ASC NULLS FIRST, state ASC NULLS FIRST, platform_version ASC NULLS FIRST) AS rn
+  FROM ({_SITE_LATEST_SQL})) WHERE rn = 1
+"""
+
+SITE_STATUS_SQL = f"""
+SELECT origin, max(yyyymm) AS yyyymm,
+  {_r_sql(f"avg(CASE WHEN {_DEV} THEN p75_lcp END)", 0)} AS p75_lcp_ms,
+  {_r_sql(f"avg(CASE WHEN {_DEV} THEN p75_inp END)", 0)} AS p75_inp_ms,
+  {_r_sql(f"avg(CASE WHEN {_DEV} THEN p75_cls END)", 2)} AS p75_cls
+FROM ({_SITE_LATEST_SQL}) GROUP BY origin
+"""
+
+SITE_TREND_SQL = f"""
+WITH m AS (
+  SELECT origin, yyyymm, {_r_sql("avg(p75_lcp)", 0)} AS lcp, {_r_sql("avg(p75_inp)", 0)} AS inp,
+    {_r_sql("avg(p75_cls)", 2)} AS cls, {_r_sql("avg(p75_fcp)", 0)} AS fcp, {_r_sql("avg(p75_ttfb)", 0)} AS ttfb
+  FROM cwv_monthly WHERE {_DEV} GROUP BY origin, yyyymm),
+long AS (SELECT origin, yyyymm, 'lcp' AS metric, lcp AS value FROM m UNION ALL SELECT origin, yyyymm, 'inp', inp FROM m
+  UNION ALL SELECT origin, yyyymm, 'cls', cls FROM m UNION ALL SELECT origin, yyyymm, 'fcp', fcp FROM m
+  UNION ALL SELECT origin, yyyymm, 'ttfb', ttfb FROM m)
+SELECT origin, {_TIME} AS time, metric, value FROM long WHERE value IS NOT NULL
+"""
+
+
+def _site_shares_sql(x: str, good: str, mid: str, poor: str) -> str:
+    total = f"({good} + {mid} + {poor})"
+    return (
+        f"SELECT origin, {_TIME} AS time, '{x}' AS metric, "
+        f"{_r_sql(f'avg({good} / NULLIF({total}, 0)) * 100', 1)} AS good, "
+        f"{_r_sql(f'avg({mid} / NULLIF({total}, 0)) * 100', 1)} AS needs_improvement, "
+        f"{_r_sql(f'avg({poor} / NULLIF({total}, 0)) * 100', 1)} AS poor "
+        f"FROM cwv_monthly WHERE {_DEV} AND {good} IS NOT NULL GROUP BY origin, yyyymm"
+    )
+
+
+SITE_DISTRIBUTION_TREND_SQL = (
+    _site_shares_sql("lcp", "fast_lcp", "avg_lcp", "slow_lcp")
+    + " UNION ALL " + _site_shares_sql("inp", "fast_inp", "avg_inp", "slow_inp")
+    + " UNION ALL " + _site_shares_sql("cls", "small_cls", "medium_cls", "large_cls")
+)
+
+SITE_DEVICE_BREAKDOWN_SQL = f"""
+SELECT origin, device, {_r_sql("avg(p75_lcp)", 0)} AS p75_lcp, {_r_sql("avg(p75_inp)", 0)} AS p75_inp,
+  {_r_sql("avg(p75_cls)", 2)} AS p75_cls, {_r_sql("avg(p75_fcp)", 0)} AS p75_fcp, {_r_sql("avg(p75_ttfb)", 0)} AS p75_ttfb
+FROM ({_SITE_LATEST_SQL}) WHERE device IS NOT NULL GROUP BY origin, device
+"""
+
+SITE_NAVIGATION_SQL = f"""
+WITH t AS (
+  SELECT origin, sum(nav_navigate) AS navigate, sum(nav_navigate_cache) AS navigate_cache, sum(nav_reload) AS reload,
+    sum(nav_back_forward) AS back_forward, sum(nav_back_forward_cache) AS back_forward_cache,
+    sum(nav_prerender) AS prerender
+  FROM ({_SITE_LATEST_SQL}) WHERE {_DEV} GROUP BY origin),
+long AS (
+  SELECT origin, 'navigate' AS nav_type, navigate AS total FROM t
+  UNION ALL SELECT origin, 'navigate_cache', navigate_cache FROM t UNION ALL SELECT origin, 'reload', reload FROM t
+  UNION ALL SELECT origin, 'back_forward', back_forward FROM t
+  UNION ALL SELECT origin, 'back_forward_cache', back_forward_cache FROM t
+  UNION ALL SELECT origin, 'prerender', prerender FROM t)
+SELECT origin, nav_type, total / NULLIF(sum(total) OVER (PARTITION BY origin), 0) AS share
+FROM long WHERE total IS NOT NULL
+"""
+
+SITES_WITH_NAVIGATION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY origin) AS BIGINT) AS position, origin FROM (
+  SELECT DISTINCT origin FROM cwv_monthly WHERE nav_navigate IS NOT NULL ORDER BY origin LIMIT 10)
+"""
+
+SITES_WITHOUT_DATA_SQL = """
+SELECT a.origin, (SELECT max(yyyymm) FROM cwv_monthly f WHERE f.origin = a.origin) AS last_month
+FROM (SELECT DISTINCT origin FROM origins WHERE is_active) a
+WHERE NOT EXISTS (SELECT 1 FROM cwv_monthly f WHERE f.origin = a.origin
+                  AND f.yyyymm = (SELECT max(yyyymm) FROM cwv_monthly))
+"""
+
+_DRIFT_ATTRS = ("dealer_name", "dealer_group", "oem_brand", "region", "state", "platform_version")
+
+ATTRIBUTE_DRIFT_SQL = "WITH fl AS (" + _SITE_LATEST_SQL + "),\nfs AS (SELECT origin, max(yyyymm) AS yyyymm, " + ", ".join(
+    f"list_sort(list_distinct(list(coalesce({a}, '')))) AS {a}" for a in _DRIFT_ATTRS
+) + " FROM fl GROUP BY origin),\nrs AS (SELECT origin, " + ", ".join(
+    f"list_sort(list_distinct(list(coalesce({a}, '')))) AS {a}" for a in _DRIFT_ATTRS
+) + " FROM origins GROUP BY origin)\n" + "\nUNION ALL\n".join(
+    f"SELECT fs.origin, '{a}' AS attribute, fs.yyyymm, fs.{a} AS fact_values, rs.{a} AS registry_values "
+    f"FROM fs JOIN rs ON fs.origin = rs.origin WHERE fs.{a} <> rs.{a}"
+    for a in _DRIFT_ATTRS
+)

@@ -65,3 +65,15 @@ def scan_cost_by_user(jobs: DataFrame, as_of: datetime, days: int = 30, price: f
         )
         .withColumn("share_pct", exprs.pct(F.col("bytes"), all_bytes))
     )
+
+
+# DuckDB statement of the daily usage job over the job log.
+
+DAILY_SCAN_COST_SQL = """
+SELECT CAST(creation_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS jobs,
+  CAST(count(*) FILTER (WHERE cache_hit) AS BIGINT) AS cache_hits,
+  CAST(coalesce(sum(total_bytes_processed), 0) AS BIGINT) AS bytes,
+  CAST(coalesce(sum(total_bytes_processed), 0) AS DOUBLE) / (1024.0 * 1024 * 1024 * 1024) AS tb_scanned,
+  CAST(coalesce(sum(total_bytes_processed), 0) AS DOUBLE) / (1024.0 * 1024 * 1024 * 1024) * 6.25 AS estimated_cost_usd
+FROM query_jobs GROUP BY CAST(creation_time AS DATE)
+"""
