@@ -246,7 +246,9 @@ def worst_sites(fact: DataFrame, devices: Sequence[str] = DEVICES, k: int = 25,
             F.array(*[F.struct(F.lit(n).alias("metric"), F.col(metric(n).p75).alias("_v")) for n in metrics])
         ).alias("_m"),
     ).select("*", "_m.metric", "_m._v").drop("_m").where(F.col("_v").isNotNull())
-    order = Window.partitionBy("metric").orderBy(F.col("_v").desc(), F.col("origin").asc(), F.col("device").asc())
+    order = Window.partitionBy("metric").orderBy(
+        F.col("_v").desc(), F.col("origin").asc(), F.col("device").asc(), F.col("dealer_name").asc_nulls_last()
+    )
     ranked = per_metric.withColumn("position", F.row_number().over(order).cast("bigint")).where(F.col("position") <= k)
     return ranked.select(
         "metric", "position", "origin", "dealer_name", "oem_brand", "state", "device",
@@ -412,7 +414,7 @@ UNION ALL {_shares_sql("cls", "small_cls", "medium_cls", "large_cls")}
 
 def _worst_sql(x: str, places: int) -> str:
     return f"""
-  SELECT '{x}' AS metric, CAST(row_number() OVER (ORDER BY {_r_sql(f"p75_{x}", places)} DESC, origin, device) AS BIGINT) AS position,
+  SELECT '{x}' AS metric, CAST(row_number() OVER (ORDER BY {_r_sql(f"p75_{x}", places)} DESC, origin, device, dealer_name NULLS LAST) AS BIGINT) AS position,
     origin, dealer_name, oem_brand, state, device,
     {_r_sql("p75_lcp", 0)} AS p75_lcp, {_r_sql("p75_inp", 0)} AS p75_inp, {_r_sql("p75_cls", 2)} AS p75_cls,
     CASE WHEN coalesce({_CWV_SQL}, false) THEN 'PASS' ELSE 'FAIL' END AS cwv_status

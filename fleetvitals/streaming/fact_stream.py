@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +32,8 @@ class EpochLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        if _read(spark, path, "epoch_id bigint") is None:
-            spark.createDataFrame([], "epoch_id bigint").write.mode("append").parquet(path)
+        # An empty append creates the log when absent and leaves an existing one as it is.
+        spark.createDataFrame([], "epoch_id bigint").write.mode("append").parquet(path)
 
     def contains(self, epoch_id: int) -> bool:
         df = self.spark.read.schema("epoch_id bigint").parquet(self.path)
@@ -44,23 +43,14 @@ class EpochLog:
         self.spark.createDataFrame([(int(epoch_id),)], "epoch_id bigint").write.mode("append").parquet(self.path)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def months_loaded_at_start(spark: SparkSession, fact: FactTable, checkpoint_dir: str) -> list[int]:
     """Months the fact table held when the stream first started, kept with the checkpoint
     so that a restarted stream keeps ingesting the months it began with."""
     path = os.path.join(checkpoint_dir, "months_loaded_at_start")
-    kept = _read(spark, path, "yyyymm bigint")
-    if kept is None:
-        months = sorted(fact.month_counts().keys())
-        spark.createDataFrame([(m,) for m in months], "yyyymm bigint").write.mode("overwrite").parquet(path)
-        return months
-    return sorted(r["yyyymm"] for r in kept.collect())
+    months = sorted(fact.month_counts().keys())
+    # Written on the first start only; later starts read the first start's months back.
+    spark.createDataFrame([(m,) for m in months], "yyyymm bigint").write.mode("ignore").parquet(path)
+    return sorted(r["yyyymm"] for r in spark.read.schema("yyyymm bigint").parquet(path).collect())
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame, fact: FactTable,
