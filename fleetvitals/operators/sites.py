@@ -21,19 +21,29 @@ from fleetvitals.operators.extract import latest_month_col
 from fleetvitals.sources.schemas import REGISTRY_ATTRIBUTES
 
 
+def for_origin(fact: DataFrame, origin: str | None) -> DataFrame:
+    """The fact rows of one origin, or all rows when ``origin`` is None.
+
+    The equality filter reaches the Parquet scan, where files sorted by origin let
+    row-group statistics skip the other sites.
+    """
+    return fact if origin is None else fact.where(F.col("origin") == F.lit(origin))
+
+
 def _newest_per_origin(per_month: DataFrame) -> DataFrame:
     """Keep, per origin, the rows of its largest yyyymm in an origin x month table."""
     w = Window.partitionBy("origin")
     return per_month.withColumn("_m", F.max("yyyymm").over(w)).where(F.col("yyyymm") == F.col("_m")).drop("_m")
 
 
-def site_info(fact: DataFrame) -> DataFrame:
+def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Dealer details per origin from the snapshot in its newest fact rows.
 
     Among the rows of the origin's newest month, the one with the smallest device (NULL
     last), then the smallest dealer name (NULL last). One ``min`` over an ordered struct
     picks it, so the work is a single partial aggregation per origin.
     """
+    fact = for_origin(fact, origin)
     key = F.struct(
         (-F.col("yyyymm")).alias("k0"),
         F.col("device").isNull().alias("k1"),
@@ -54,26 +64,34 @@ def site_info(fact: DataFrame) -> DataFrame:
     )
 
 
-def site_status(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
+def site_status(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per origin: mean p75 LCP, INP and CLS across devices in its newest month.
 
-    NULL values when the newest month has no selected device rows.
+    NULL values when the newest month has no selected device rows. With ``origin``, one
+    row for that site, NULLs included when it has no rows at all.
     """
+    fact = for_origin(fact, origin)
     on = exprs.on_devices(devices)
     per_month = fact.groupBy("origin", "yyyymm").agg(
         *[F.avg(F.when(on, F.col(m.p75))).alias(m.name) for m in CORE]
     )
-    return _newest_per_origin(per_month).select(
+    out = _newest_per_origin(per_month).select(
         "origin",
         "yyyymm",
         exprs.round_half_up("lcp", 0).alias("p75_lcp_ms"),
         exprs.round_half_up("inp", 0).alias("p75_inp_ms"),
         exprs.round_half_up("cls", 2).alias("p75_cls"),
     )
+    if origin is None:
+        return out
+    # A named site without rows still gets its tiles, as NULLs.
+    named = fact.sparkSession.range(1).select(F.lit(origin).alias("origin"))
+    return named.join(out, "origin", "left")
 
 
-def site_trend(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
+def site_trend(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per origin, month and metric: mean p75 over the selected devices (long form)."""
+    fact = for_origin(fact, origin)
     order = ("lcp", "inp", "cls", "fcp", "ttfb")
     wide = fact.where(exprs.on_devices(devices)).groupBy("origin", "yyyymm").agg(
         *[exprs.round_half_up(F.avg(metric(n).p75), metric(n).places).alias(n) for n in order]
@@ -85,8 +103,9 @@ def site_trend(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def site_distribution_trend(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
+def site_distribution_trend(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per origin, month and core vital: mean share of good, middle and poor loads."""
+    fact = for_origin(fact, origin)
     names = ("good", "needs_improvement", "poor")
     aggs = []
     for m in CORE:
@@ -110,11 +129,12 @@ def site_distribution_trend(fact: DataFrame, devices: Sequence[str] = DEVICES) -
     )
 
 
-def site_device_breakdown(fact: DataFrame) -> DataFrame:
+def site_device_breakdown(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Per origin and device of the origin's newest month: mean p75 of each metric.
 
     Any non-NULL device text counts; the dashboard's device selection does not apply.
     """
+    fact = for_origin(fact, origin)
     order = ("lcp", "inp", "cls", "fcp", "ttfb")
     per_month = fact.groupBy("origin", "yyyymm", "device").agg(
         *[exprs.round_half_up(F.avg(metric(n).p75), metric(n).places).alias(f"p75_{n}") for n in order]
@@ -124,12 +144,13 @@ def site_device_breakdown(fact: DataFrame) -> DataFrame:
     )
 
 
-def site_navigation(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
+def site_navigation(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per origin: share of page loads by navigation type in its newest month.
 
     Each type's total is summed over the selected device rows and divided by the sum of
     the origin's non-NULL totals. Origins without navigation data have no rows.
     """
+    fact = for_origin(fact, origin)
     on = exprs.on_devices(devices)
     per_month = fact.groupBy("origin", "yyyymm").agg(
         *[F.sum(F.when(on, F.col(f"nav_{t}"))).alias(t) for t in NAV_TYPES]

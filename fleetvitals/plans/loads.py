@@ -13,6 +13,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,11 +196,18 @@ def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame
         action, written = "skip", 0
     table = fact.read()
     verdict = quality.validation_report(table, registry_df)
-    report = monthly_report(table, registry_df, m)
-    report.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/yyyymm={m}")
     prev = exprs.prev_month(m)
-    has_prev = fact.month_rows(prev) > 0
-    moves = transitions(table, m).groupBy(F.col("category").endswith("regression").alias("reg")).count().collect()
+    # The report reads the two months many times; keep them once, for this job only.
+    two_months = table.where(F.col("yyyymm").isin(m, prev)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = monthly_report(two_months, registry_df, m)
+        report.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/yyyymm={m}")
+        has_prev = two_months.where(F.col("yyyymm") == prev).limit(1).count() > 0
+        moves = transitions(two_months, m).groupBy(
+            F.col("category").endswith("regression").alias("reg")
+        ).count().collect()
+    finally:
+        two_months.unpersist()
     counts = {r["reg"]: r["count"] for r in moves}
     return Row(
         yyyymm=m, action=action, rows=written, validation_passed=verdict.overall, has_prev=has_prev,
