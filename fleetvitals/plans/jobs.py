@@ -273,6 +273,16 @@ def scan_cost_by_user(spark: SparkSession, tables_dir: str, as_of: datetime | No
 
 # Loading jobs: these write into the warehouse folder they are given --------------------
 
+def _loads_warehouse(spark: SparkSession, warehouse_dir: str, source_path: str | None,
+                     registry_path: str | None) -> Warehouse:
+    elsewhere = {}
+    if source_path:
+        elsewhere["device_summary"] = source_path
+    if registry_path:
+        elsewhere["origins"] = registry_path
+    return Warehouse(spark, warehouse_dir, elsewhere)
+
+
 def _fact(spark: SparkSession, warehouse_dir: str) -> FactTable:
     return FactTable(spark, os.path.join(warehouse_dir, "cwv_monthly.parquet"))
 
@@ -286,30 +296,34 @@ def _row_frame(spark: SparkSession, row, schema: str) -> DataFrame:
 
 
 def run_monthly_load(spark: SparkSession, warehouse_dir: str, month: int | None = None, force: bool = False,
-                     now: datetime | None = None) -> DataFrame:
-    w = _w(spark, warehouse_dir)
+                     now: datetime | None = None,
+                     source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     row = loads.load_month(w.source, w.registry, _fact(spark, warehouse_dir), month, force, now)
     return _row_frame(spark, row, loads.LOAD_RESULT)
 
 
 def run_force_reload(spark: SparkSession, warehouse_dir: str, month: int | None = None,
-                     now: datetime | None = None) -> DataFrame:
-    w = _w(spark, warehouse_dir)
+                     now: datetime | None = None,
+                     source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     fact = _fact(spark, warehouse_dir)
     loads.force_reload_month(w.source, w.registry, fact, month, now)
     return fact.read()
 
 
 def run_backfill(spark: SparkSession, warehouse_dir: str, start: int | None = 202301, end: int | None = None,
-                 force: bool = False, now: datetime | None = None) -> DataFrame:
-    w = _w(spark, warehouse_dir)
+                 force: bool = False, now: datetime | None = None,
+                     source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     result = loads.backfill(w.source, w.registry, _fact(spark, warehouse_dir), start, end, force, now)
     return _row_frame(spark, result.row(), "processed bigint, skipped bigint, errors bigint, rows_added bigint")
 
 
 def run_rebuild_history(spark: SparkSession, warehouse_dir: str, start: int | None = None, end: int | None = None,
-                        now: datetime | None = None) -> DataFrame:
-    w = _w(spark, warehouse_dir)
+                        now: datetime | None = None,
+                     source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     return loads.rebuild_history(spark, w.source, w.registry, _fact(spark, warehouse_dir), start, end, now)
 
 
@@ -331,8 +345,9 @@ def run_registry_append(spark: SparkSession, warehouse_dir: str, text_rows: Data
     return table.read()
 
 
-def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | None = None) -> DataFrame:
-    w = _w(spark, warehouse_dir)
+def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | None = None,
+                     source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     row = loads.monthly_close(
         spark, w.source, w.registry, _fact(spark, warehouse_dir), os.path.join(warehouse_dir, "monthly_report.parquet"), now
     )
@@ -343,9 +358,10 @@ def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | N
     )
 
 
-def run_fact_stream(spark: SparkSession, warehouse_dir: str, source_dir: str, checkpoint_dir: str | None = None) -> None:
+def run_fact_stream(spark: SparkSession, warehouse_dir: str, source_dir: str, checkpoint_dir: str | None = None,
+                    registry_path: str | None = None) -> None:
     """Ingest what has arrived in ``source_dir`` into the warehouse's fact table."""
-    w = _w(spark, warehouse_dir)
+    w = _loads_warehouse(spark, warehouse_dir, None, registry_path)
     ckpt = checkpoint_dir or new_work_dir(spark, "fact-stream")
     fact_stream.run_fact_stream(spark, source_dir, w.registry, _fact(spark, warehouse_dir), ckpt)
 

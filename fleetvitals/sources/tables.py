@@ -25,14 +25,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """The tables of one folder, read lazily with their declared schemas."""
+    """The tables of one folder, read lazily with their declared schemas.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``elsewhere`` names tables kept outside the folder, such as the public source table,
+    by their own paths.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.elsewhere = dict(elsewhere or {})
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return self.elsewhere.get(name) or table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), name)
@@ -69,15 +74,13 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     import tempfile
 
-    local = tempfile.mkdtemp(prefix="fleetvitals-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetvitals-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
