@@ -188,3 +188,16 @@ def test_worst_offenders_match_a_full_ranking(spark):
              r["cls_rank"]) for r in got}
     assert have == want
     assert len(got) == len(want)
+
+
+def test_report_tells_no_previous_month_from_nothing_detected(spark, fact, registry):
+    no_prev = report.monthly_report(fact, registry, 202512).collect()
+    assert sum("No previous month data for comparison." == r["line"] for r in no_prev) == 2
+    quiet = fact_frame(spark, [fact_row(m, "q", "phone", 2000.0, 100.0, 0.05) for m in (202511, 202512)])
+    lines = [r["line"] for r in report.monthly_report(quiet, registry, 202512).orderBy("position").collect()]
+    assert "No regressions detected." in lines and "No improvements detected." in lines
+    full = [r["line"] for r in report.monthly_report(fact, registry, 202601).orderBy("position").collect()]
+    assert full[0] == "Core Web Vitals monthly report — January 2026"
+    assert any(line.startswith("LCP: 1 sites (e.g., a (phone): 2,500ms → 4,100ms)") for line in full)
+    positions = [r["position"] for r in report.monthly_report(fact, registry, 202601).collect()]
+    assert sorted(positions) == list(range(1, len(positions) + 1))

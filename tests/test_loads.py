@@ -125,3 +125,13 @@ def test_setup_tables_is_repeatable(spark, workdir):
     assert parts == ["yyyymm"]
     required = sorted((r["table_name"], r["column_name"]) for r in first if r["required"])
     assert required == [("cwv_monthly", "origin"), ("cwv_monthly", "yyyymm"), ("origins", "origin")]
+
+
+def test_fact_writes_refuse_rows_without_origin_or_month(spark, workdir):
+    from tests.helpers import fact_frame, fact_row
+
+    fact = FactTable(spark, os.path.join(workdir, "guarded"))
+    bad = fact_frame(spark, [fact_row(202601, "https://a.example", "phone")]).withColumn("origin", F.lit(None).cast("string"))
+    with pytest.raises(Exception, match="NULL origin or yyyymm"):
+        fact.append(bad)
+    assert fact.month_counts() == {}
