@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
 from fleetvitals.operators import extract, quality, registry
-from fleetvitals.operators.report import monthly_report, transitions
+from fleetvitals.operators.report import monthly_report, transition_counts
 from fleetvitals.plans.storage import FactTable, RegistryTable
 
 log = logging.getLogger(__name__)
@@ -203,12 +203,13 @@ def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame
         report = monthly_report(two_months, registry_df, m)
         report.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/yyyymm={m}")
         has_prev = two_months.where(F.col("yyyymm") == prev).limit(1).count() > 0
-        moves = transitions(two_months, m).groupBy(
-            F.col("category").endswith("regression").alias("reg")
-        ).count().collect()
+        moves = transition_counts(two_months, m).collect()
     finally:
         two_months.unpersist()
-    counts = {r["reg"]: r["count"] for r in moves}
+    counts = {}
+    for r in moves:
+        reg = r["category"].endswith("regression")
+        counts[reg] = counts.get(reg, 0) + r["n"]
     return Row(
         yyyymm=m, action=action, rows=written, validation_passed=verdict.overall, has_prev=has_prev,
         regressions=int(counts.get(True, 0)), improvements=int(counts.get(False, 0)),

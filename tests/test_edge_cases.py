@@ -201,3 +201,17 @@ def test_report_tells_no_previous_month_from_nothing_detected(spark, fact, regis
     assert any(line.startswith("LCP: 1 sites (e.g., a (phone): 2,500ms → 4,100ms)") for line in full)
     positions = [r["position"] for r in report.monthly_report(fact, registry, 202601).collect()]
     assert sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_transition_counts_equal_the_pairs_they_stand_for(spark):
+    # Repeated keys in both months: counts must equal the number of qualifying pairs.
+    rows = [fact_row(202512, "r", "phone", lcp, 100.0, 0.05) for lcp in (2000.0, 2400.0, 2600.0)]
+    rows += [fact_row(202601, "r", "phone", lcp, 600.0, 0.3) for lcp in (4100.0, 5000.0)]
+    rows += [fact_row(202512, "r", "phone", 1000.0, 100.0, 0.05)] * 2
+    fact = fact_frame(spark, rows)
+    counts = {r["category"]: r["n"] for r in report.transition_counts(fact, 202601).collect()}
+    pairs = {r["category"]: r["count"] for r in report.transitions(fact, 202601).groupBy("category").count().collect()}
+    assert counts["lcp_regression"] == pairs["lcp_regression"] == 8
+    assert counts["inp_regression"] == pairs["inp_regression"] == 10
+    assert counts["cls_regression"] == pairs["cls_regression"] == 10
+    assert counts["lcp_improvement"] == 0 and "lcp_improvement" not in pairs
