@@ -43,6 +43,20 @@ class EpochLog:
         self.spark.createDataFrame([(int(epoch_id),)], "epoch_id bigint").write.mode("append").parquet(self.path)
 
 
+def append_once(fact: FactTable, epochs: EpochLog):
+    """A micro-batch writer that appends each epoch to the fact table at most once."""
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        if epochs.contains(epoch_id):
+            log.info("epoch %d already written; skipping its replay", epoch_id)
+            return
+        n = fact.append(batch)
+        epochs.record(epoch_id)
+        log.info("epoch %d: appended %d fact rows", epoch_id, n)
+
+    return write_batch
+
+
 def months_loaded_at_start(spark: SparkSession, fact: FactTable, checkpoint_dir: str) -> list[int]:
     """Months the fact table held when the stream first started, kept with the checkpoint
     so that a restarted stream keeps ingesting the months it began with."""
@@ -66,16 +80,7 @@ def start_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame,
     if loaded:
         stream = stream.where(~F.col("yyyymm").isin(loaded))
     rows = extract_rows(stream, registry, F.current_timestamp())
-    epochs = EpochLog(spark, os.path.join(checkpoint_dir, "written_epochs"))
-
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if epochs.contains(epoch_id):
-            log.info("epoch %d already written; skipping its replay", epoch_id)
-            return
-        n = fact.append(batch)
-        epochs.record(epoch_id)
-        log.info("epoch %d: appended %d fact rows", epoch_id, n)
-
+    write_batch = append_once(fact, EpochLog(spark, os.path.join(checkpoint_dir, "written_epochs")))
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "state"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

@@ -43,3 +43,14 @@ def test_fact_stream_appends_each_row_once(spark, data_dir, workdir):
     for m in (202510, 202511, 202601):
         assert counts.get(m, 0) == extract_month(src, tables.registry, m).count()
     assert counts[202512] == tables.fact.where(F.col("yyyymm") == 202512).count()
+
+
+def test_a_replayed_epoch_is_not_appended_twice(spark, data_dir, workdir):
+    tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    fact = FactTable(spark, os.path.join(workdir, "fact"))
+    write = fact_stream.append_once(fact, fact_stream.EpochLog(spark, os.path.join(workdir, "epochs")))
+    batch = tables.fact.where(F.col("yyyymm") == 202512)
+    write(batch, 0)
+    write(batch, 0)
+    write(batch, 1)
+    assert fact.month_counts() == {202512: 2 * batch.count()}
