@@ -129,8 +129,9 @@ class ValidationFailed(RuntimeError):
     """Raised by ``require_valid`` when any check fails."""
 
 
-def _lines(df: DataFrame, limit: int = 1000) -> list[str]:
-    return [", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in df.limit(limit).collect()]
+def _lines(df: DataFrame) -> list[str]:
+    """A check's result rows as text; every check returns at most one row per month."""
+    return [", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in df.collect()]
 
 
 def validation_report(fact: DataFrame, registry: DataFrame) -> ValidationResult:
