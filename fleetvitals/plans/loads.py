@@ -21,6 +21,7 @@ from fleetvitals.functions import exprs
 from fleetvitals.operators import extract, quality, registry
 from fleetvitals.operators.report import monthly_report, transition_counts
 from fleetvitals.plans.storage import FactTable, RegistryTable
+from fleetvitals.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -109,11 +110,15 @@ def backfill(source: DataFrame, registry_df: DataFrame, fact: FactTable, start:
         return result
     months = [m for m, _, _ in pending]
     try:
+        # One pass over the pending source months; the extracted rows are checkpointed to
+        # the shared folder, so the write and the per-month counts read them, not the source.
+        shared_dir(source.sparkSession)
         rows = extract.extract_rows(source.where(F.col("yyyymm").isin(months)), registry_df, now)
+        rows = rows.checkpoint(eager=True)
+        new_counts = {r["yyyymm"]: r["cnt"] for r in extract.month_counts(rows).collect()}
         result.rows_added = fact.overwrite_months(rows)
-        written = fact.month_counts(months)
         for m, action, _ in pending:
-            if action == "replace" and written.get(m, 0) == 0:
+            if action == "replace" and new_counts.get(m, 0) == 0:
                 fact.replace_month(rows.limit(0), m)
         result.processed = len(pending)
     except Exception as exc:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.sources import schemas
+from fleetvitals.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ CLUSTER_COLUMNS = ("origin", "oem_brand", "region")
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -90,6 +91,7 @@ class FactTable:
         The new rows are computed and checkpointed to the shared folder first, so a
         failure while computing them leaves the month as it was.
         """
+        shared_dir(self.spark)
         rows = self._checked(rows).where(F.col("yyyymm") == month).checkpoint(eager=True)
         laid = rows.select(*schemas.FACT_COLUMNS).hint("rebalance").sortWithinPartitions(*CLUSTER_COLUMNS)
         observed, obs = _observed_write(laid.drop("yyyymm"), "fact_replace")

@@ -20,8 +20,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet table with the declared schema of ``name``."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(path)
+    """Read a Parquet table with the declared schema of ``name``, columns in declared order
+    (a partition column read from folder names would otherwise come last)."""
+    schema = schemas.SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 class Warehouse:

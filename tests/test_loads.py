@@ -117,6 +117,16 @@ def test_rebuild_history_replaces_every_month(spark, setup):
     assert out[202601]["rows_after"] == 1
 
 
+def test_rebuild_empties_loaded_months_missing_from_the_source(spark, setup):
+    src, reg, fact = setup
+    loads.load_month(src, reg, fact, 202511, now=NOW)
+    gone = src.where(F.col("yyyymm") != 202511)
+    out = {r["yyyymm"]: r for r in loads.rebuild_history(spark, gone, reg, fact, 202511, 202601, now=NOW).collect()}
+    assert (out[202511]["action"], out[202511]["rows_before"], out[202511]["rows_after"]) == ("replace", 2, 0)
+    assert fact.month_counts() == {202512: 2, 202601: 1}
+    assert fact.read().columns == list(schemas.FACT_COLUMNS)
+
+
 def test_setup_tables_is_repeatable(spark, workdir):
     first = create_tables(spark, "fv_test_db", os.path.join(workdir, "wh")).collect()
     second = create_tables(spark, "fv_test_db", os.path.join(workdir, "wh")).collect()
