@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import exprs
 from fleetvitals.functions.joins import broadcast_if_small
 from fleetvitals.functions.metrics import FACT_ORDER
-from fleetvitals.sources.schemas import FACT_COLUMNS, NAV_SUFFIXES, REGISTRY_ATTRIBUTES
+from fleetvitals.sources.schemas import FACT_COLUMNS, REGISTRY_ATTRIBUTES
 
 MonthArg = int | Column | None
 

@@ -94,7 +94,11 @@ def parse_active(c: Column) -> Column:
     """is_active text as boolean: true/t/yes/y/1 and false/f/no/n/0 in any case, after
     trimming; anything else, blank or missing is true."""
     word = F.lower(F.trim(c))
-    return F.when(word.isin(list(FALSE_WORDS)), F.lit(False)).otherwise(F.lit(True))
+    return (
+        F.when(word.isin(list(TRUE_WORDS)), F.lit(True))
+        .when(word.isin(list(FALSE_WORDS)), F.lit(False))
+        .otherwise(F.lit(True))
+    )
 
 
 def conform_registry(rows: DataFrame, now: datetime | Column | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
 from fleetvitals.functions.joins import broadcast_if_small
-from fleetvitals.functions.metrics import ALL, CORE, DEVICES, NAV_TYPES, metric
+from fleetvitals.functions.metrics import CORE, DEVICES, NAV_TYPES, metric
 from fleetvitals.operators.extract import latest_month_col
 from fleetvitals.sources.schemas import REGISTRY_ATTRIBUTES
 
