@@ -129,33 +129,30 @@ class ValidationFailed(RuntimeError):
     """Raised by ``require_valid`` when any check fails."""
 
 
-def _lines(df: DataFrame) -> list[str]:
-    """A check's result rows as text; every check returns at most one row per month."""
-    return [", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in df.collect()]
-
-
 def validation_report(fact: DataFrame, registry: DataFrame) -> ValidationResult:
-    """Run all five checks; a check that raises counts as failed, the rest still run."""
+    """Run all five checks; a check that raises counts as failed, the rest still run.
+
+    Each check runs once: its few result rows (at most one per month) are collected,
+    logged as detail lines, and the verdict is read from them.
+    """
     result = ValidationResult()
 
     def run(name, frame_fn, verdict_fn):
         try:
-            frame = frame_fn()
-            lines = _lines(frame)
-            result.details[name] = lines
-            result.passed[name] = bool(verdict_fn(frame))
+            rows = frame_fn().collect()
+            result.details[name] = [", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in rows]
+            result.passed[name] = bool(verdict_fn(rows))
         except Exception as exc:  # a broken check is a failed check
             result.details[name] = [f"error: {exc.__class__.__name__}: {exc}"]
             result.passed[name] = False
         for line in result.details[name]:
             log.info("check %s: %s", name, line)
 
-    run("registry", lambda: check_registry(registry), lambda f: f.first()["status"] == "PASS")
-    run("months", lambda: check_months(fact), lambda f: fact.limit(1).count() > 0)
-    run("nulls", lambda: check_nulls(fact), lambda f: f.first()["status"] == "PASS")
-    run("distributions", lambda: check_distributions(fact),
-        lambda f: f.where(F.col("status") == "FAIL").limit(1).count() == 0)
-    run("coverage", lambda: check_coverage(fact, registry), lambda f: f.first() is not None)
+    run("registry", lambda: check_registry(registry), lambda rows: rows[0]["status"] == "PASS")
+    run("months", lambda: check_months(fact), lambda rows: len(rows) > 0)
+    run("nulls", lambda: check_nulls(fact), lambda rows: rows[0]["status"] == "PASS")
+    run("distributions", lambda: check_distributions(fact), lambda rows: all(r["status"] != "FAIL" for r in rows))
+    run("coverage", lambda: check_coverage(fact, registry), lambda rows: len(rows) == 1)
     log.info("validation overall: %s", "PASS" if result.overall else "FAIL")
     return result
 

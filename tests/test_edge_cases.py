@@ -215,3 +215,19 @@ def test_transition_counts_equal_the_pairs_they_stand_for(spark):
     assert counts["inp_regression"] == pairs["inp_regression"] == 10
     assert counts["cls_regression"] == pairs["cls_regression"] == 10
     assert counts["lcp_improvement"] == 0 and "lcp_improvement" not in pairs
+
+
+def test_validation_fails_on_empty_or_broken_tables(spark, registry):
+    from fleetvitals.operators.quality import ValidationFailed, require_valid, validation_report
+
+    empty = fact_frame(spark, [])
+    result = validation_report(empty, registry)
+    assert result.passed["months"] is False and result.overall is False
+    with pytest.raises(ValidationFailed):
+        require_valid(empty, registry)
+    halved = fact_frame(spark, [fact_row(202601, "x", "phone", 2000.0, 100.0, 0.05, fast_lcp=0.2, avg_lcp=0.1,
+                                         slow_lcp=0.0, phoneDensity=0.6)])
+    assert validation_report(halved, registry).passed["distributions"] is False
+    broken = fact_frame(spark, [fact_row(202601, "x", "phone")]).withColumn("fast_lcp", F.raise_error(F.lit("unreadable")))
+    result = validation_report(broken.withColumn("fast_lcp", F.col("fast_lcp").cast("double")), registry)
+    assert result.passed["distributions"] is False and result.passed["registry"] is True
