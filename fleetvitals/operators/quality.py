@@ -92,13 +92,18 @@ def check_coverage(fact: DataFrame, registry: DataFrame) -> DataFrame:
 def duplicate_fact_keys(fact: DataFrame) -> DataFrame:
     """Origin-device-month keys held by two or more fact rows.
 
-    ``distinct_rows`` counts rows that differ in any column (NULLs equal): rows are
-    first grouped on all columns, so a repeated load shows as n > distinct_rows, while
-    an origin registered twice shows as two dealer names.
+    ``distinct_rows`` counts rows that differ in any column (NULLs equal): rows of the
+    repeated keys are grouped on all columns, so a repeated load shows as
+    n > distinct_rows, while an origin registered twice shows as two dealer names.
     """
-    per_row = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    key = ["yyyymm", "origin", "device"]
+    # Repeated keys are rare: find them on the three key columns first, and group whole
+    # rows only for those keys. The semi-join matches a NULL device to a NULL device.
+    repeated = fact.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    on = [fact[c].eqNullSafe(repeated[c]) for c in key]
+    per_row = fact.join(repeated, on, "left_semi").groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        per_row.groupBy("yyyymm", "origin", "device")
+        per_row.groupBy(*key)
         .agg(
             F.sum("_copies").cast("bigint").alias("n"),
             F.count(F.lit(1)).alias("distinct_rows"),
