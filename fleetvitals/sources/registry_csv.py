@@ -20,12 +20,14 @@ class MissingOriginColumn(ValueError):
     """The CSV header has no ``origin`` column."""
 
 
-def read_registry_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:
+def read_registry_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = True) -> DataFrame:
     """``line_no, file_name`` and the nine registry columns, all as text.
 
     ``line_no`` is the 1-based row number within its file. Files may hold only some of
     the optional columns; absent ones read as NULL. Raises ``MissingOriginColumn`` when a
-    header lacks ``origin``.
+    header lacks ``origin``. With ``multiline`` (the default) a quoted field may span
+    lines and each file is read whole by one task; registry files are small, so files
+    are the unit of parallelism. Without it, large files are split across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (

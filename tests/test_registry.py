@@ -99,3 +99,23 @@ def test_full_load_replaces_and_append_repeats(spark, csv_dir, workdir):
     assert (again["written"], again["total"]) == (5, 5)
     appended = loads.load_registry_append(text, table, NOW)
     assert (appended["written"], appended["total"]) == (5, 10)
+
+
+def test_reader_keeps_quoted_line_breaks_in_one_row(spark, workdir):
+    path = os.path.join(workdir, "breaks.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(HEADER + 'https://a.example,"Alpha\nMotors",,,,,,true,\nhttps://b.example,Beta,,,,,,true,\n')
+    rows = read_registry_csv(spark, path).orderBy("line_no").collect()
+    assert [(r["line_no"], r["dealer_name"]) for r in rows] == [(1, "Alpha\nMotors"), (2, "Beta")]
+
+
+def test_reader_numbers_lines_across_splits(spark, workdir):
+    path = os.path.join(workdir, "big.csv")
+    with open(path, "w") as fh:
+        fh.write(HEADER + "".join(f"https://s{i}.example,N{i},,,,,,true,\n" for i in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_registry_csv(spark, path, multiline=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["line_no"], r["origin"]) for r in rows) == [(i + 1, f"https://s{i}.example") for i in range(3000)]
