@@ -63,3 +63,18 @@ def test_swapping_two_months_swaps_regressions_and_improvements(tables):
     )
     assert regressions == improvements_after_swap
     assert regressions
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_origins_stay_within_five_percent(spark, data_dir, folder):
+    from fleetvitals.operators.extract import approx_origins_by_month
+
+    source = Warehouse(spark, os.path.join(data_dir, folder)).source
+    exact = {r["yyyymm"]: (r["n"], r["rows"]) for r in source.groupBy("yyyymm").agg(
+        F.count_distinct("origin").alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
+    got = approx_origins_by_month(source).collect()
+    assert {r["yyyymm"] for r in got} == set(exact)
+    for r in got:
+        n, rows = exact[r["yyyymm"]]
+        assert r["rows"] == rows
+        assert abs(r["origins_approx"] - n) <= 0.05 * n
