@@ -7,6 +7,7 @@ Each check is one aggregate over a table, so it costs one pass and returns a few
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -153,11 +154,17 @@ def validation_report(fact: DataFrame, registry: DataFrame) -> ValidationResult:
         for line in result.details[name]:
             log.info("check %s: %s", name, line)
 
-    run("registry", lambda: check_registry(registry), lambda rows: rows[0]["status"] == "PASS")
-    run("months", lambda: check_months(fact), lambda rows: len(rows) > 0)
-    run("nulls", lambda: check_nulls(fact), lambda rows: rows[0]["status"] == "PASS")
-    run("distributions", lambda: check_distributions(fact), lambda rows: all(r["status"] != "FAIL" for r in rows))
-    run("coverage", lambda: check_coverage(fact, registry), lambda rows: len(rows) == 1)
+    checks = [
+        ("registry", lambda: check_registry(registry), lambda rows: rows[0]["status"] == "PASS"),
+        ("months", lambda: check_months(fact), lambda rows: len(rows) > 0),
+        ("nulls", lambda: check_nulls(fact), lambda rows: rows[0]["status"] == "PASS"),
+        ("distributions", lambda: check_distributions(fact), lambda rows: all(r["status"] != "FAIL" for r in rows)),
+        ("coverage", lambda: check_coverage(fact, registry), lambda rows: len(rows) == 1),
+    ]
+    # The checks are independent jobs; Spark schedules actions from several threads at once.
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        list(pool.map(lambda check: run(*check), checks))
+    result.passed = {name: result.passed[name] for name, _, _ in checks}
     log.info("validation overall: %s", "PASS" if result.overall else "FAIL")
     return result
 
