@@ -1,13 +1,15 @@
 """Continuous extraction: newly published source rows into the fact table.
 
 The source folder is read as a stream with its declared schema. Each micro-batch is
-joined to the active registry (a static, size-checked broadcast side) and appended to the
+joined to the active registry (a static, size-checked broadcast side) and lands in the
 month partitions of the fact table. Months the fact table already holds when the stream
-starts are left to the batch loads.
+first starts are left to the batch loads, so every month the stream writes is a month
+only the stream writes.
 
-Exactly once: Spark's checkpoint replays a micro-batch only if its end was not recorded,
-and the sink records every epoch it has written in a small log beside the checkpoint, so
-a replayed epoch that already reached the table is not appended again.
+Exactly once: each micro-batch first overwrites its own staging folder, named by its
+epoch, and then rewrites each month it touched from every staged epoch of that month.
+Both steps are idempotent, so whether Spark replays a micro-batch after a failure or not,
+the table ends with every source row once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,33 +29,29 @@ from fleetvitals.sources import schemas
 log = logging.getLogger(__name__)
 
 
-class EpochLog:
-    """Epoch ids a sink has fully written, kept as a Parquet table."""
+def staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every staged micro-batch, one folder per epoch."""
+    try:
+        return spark.read.schema(schemas.CWV_MONTHLY).parquet(os.path.join(staging_dir, "epoch-*")).select(
+            *schemas.FACT_COLUMNS
+        )
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.CWV_MONTHLY)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        # An empty append creates the log when absent and leaves an existing one as it is.
-        spark.createDataFrame([], "epoch_id bigint").write.mode("append").parquet(path)
 
-    def contains(self, epoch_id: int) -> bool:
-        df = self.spark.read.schema("epoch_id bigint").parquet(self.path)
-        return df.where(F.col("epoch_id") == epoch_id).limit(1).count() > 0
-
-    def record(self, epoch_id: int) -> None:
-        self.spark.createDataFrame([(int(epoch_id),)], "epoch_id bigint").write.mode("append").parquet(self.path)
-
-
-def append_once(fact: FactTable, epochs: EpochLog):
-    """A micro-batch writer that appends each epoch to the fact table at most once."""
+def write_exactly_once(fact: FactTable, staging_dir: str):
+    """A micro-batch writer whose replay leaves the fact table as a single run would."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if epochs.contains(epoch_id):
-            log.info("epoch %d already written; skipping its replay", epoch_id)
-            return
-        n = fact.append(batch)
-        epochs.record(epoch_id)
-        log.info("epoch %d: appended %d fact rows", epoch_id, n)
+        spark = batch.sparkSession
+        batch.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(
+            os.path.join(staging_dir, f"epoch-{int(epoch_id):012d}")
+        )
+        staged = staged_rows(spark, staging_dir)
+        touched = [r["yyyymm"] for r in batch.select("yyyymm").distinct().collect()]
+        for month in sorted(touched):
+            n = fact.replace_month(staged.where(F.col("yyyymm") == month), month)
+            log.info("epoch %d: month %d now holds %d streamed rows", epoch_id, month, n)
 
     return write_batch
 
@@ -80,7 +79,7 @@ def start_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame,
     if loaded:
         stream = stream.where(~F.col("yyyymm").isin(loaded))
     rows = extract_rows(stream, registry, F.current_timestamp())
-    write_batch = append_once(fact, EpochLog(spark, os.path.join(checkpoint_dir, "written_epochs")))
+    write_batch = write_exactly_once(fact, os.path.join(checkpoint_dir, "staged"))
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "state"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

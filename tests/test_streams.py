@@ -45,12 +45,15 @@ def test_fact_stream_appends_each_row_once(spark, data_dir, workdir):
     assert counts[202512] == tables.fact.where(F.col("yyyymm") == 202512).count()
 
 
-def test_a_replayed_epoch_is_not_appended_twice(spark, data_dir, workdir):
+def test_a_replayed_epoch_leaves_the_table_as_one_run_would(spark, data_dir, workdir):
     tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
     fact = FactTable(spark, os.path.join(workdir, "fact"))
-    write = fact_stream.append_once(fact, fact_stream.EpochLog(spark, os.path.join(workdir, "epochs")))
-    batch = tables.fact.where(F.col("yyyymm") == 202512)
-    write(batch, 0)
-    write(batch, 0)
-    write(batch, 1)
-    assert fact.month_counts() == {202512: 2 * batch.count()}
+    write = fact_stream.write_exactly_once(fact, os.path.join(workdir, "staged"))
+    first = tables.fact.where(F.col("yyyymm") == 202512)
+    second = tables.fact.where(F.col("yyyymm").isin(202511, 202512))
+    write(first, 0)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    n12, n11 = first.count(), tables.fact.where(F.col("yyyymm") == 202511).count()
+    assert fact.month_counts() == {202512: 2 * n12, 202511: n11}
