@@ -117,9 +117,7 @@ def backfill(source: DataFrame, registry_df: DataFrame, fact: FactTable, start:
         rows = rows.checkpoint(eager=True)
         new_counts = {r["yyyymm"]: r["cnt"] for r in extract.month_counts(rows).collect()}
         result.rows_added = fact.overwrite_months(rows)
-        for m, action, _ in pending:
-            if action == "replace" and new_counts.get(m, 0) == 0:
-                fact.replace_month(rows.limit(0), m)
+        fact.clear_months(m for m, action, _ in pending if action == "replace" and new_counts.get(m, 0) == 0)
         result.processed = len(pending)
     except Exception as exc:
         log.warning("backfill of %d months in one job failed (%s); retrying month by month", len(months), exc)

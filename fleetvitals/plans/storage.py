@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetvitals.sources import schemas
 from fleetvitals.sources.tables import shared_dir
@@ -98,6 +100,22 @@ class FactTable:
         observed.write.mode("overwrite").parquet(os.path.join(self.path, f"yyyymm={int(month)}"))
         return int(obs.get.get("rows", 0))
 
+    def clear_months(self, months: Iterable[int]) -> None:
+        """Empty the given months; each month's folder is replaced by an empty one.
+
+        The months are independent folders, so their small writes run concurrently.
+        """
+        empty_schema = T.StructType([f for f in schemas.CWV_MONTHLY.fields if f.name != "yyyymm"])
+        empty = self.spark.createDataFrame([], empty_schema).coalesce(1)
+
+        def clear(month: int) -> None:
+            empty.write.mode("overwrite").parquet(os.path.join(self.path, f"yyyymm={int(month)}"))
+
+        months = sorted(set(int(m) for m in months))
+        if months:
+            with ThreadPoolExecutor(max_workers=min(8, len(months))) as pool:
+                list(pool.map(clear, months))
+
     @staticmethod
     def _checked(rows: DataFrame) -> DataFrame:
         """Rows with the fact columns; a NULL origin or month stops the write."""
