@@ -78,3 +78,37 @@ def test_approximate_origins_stay_within_five_percent(spark, data_dir, folder):
         n, rows = exact[r["yyyymm"]]
         assert r["rows"] == rows
         assert abs(r["origins_approx"] - n) <= 0.05 * n
+
+
+def test_transition_counts_equal_brute_force_pairs(spark):
+    import random
+
+    from tests.helpers import fact_frame, fact_row
+
+    rnd = random.Random(11)
+    values = {"lcp": [1000.0, 2500.0, 3000.0, 4000.0, 4100.0, None], "inp": [100.0, 200.0, 300.0, 500.0, 600.0, None],
+              "cls": [0.05, 0.1, 0.2, 0.25, 0.3, None]}
+    limits = {"lcp": (2500, 4000), "inp": (200, 500), "cls": (0.1, 0.25)}
+    rows = []
+    for _ in range(400):
+        month = rnd.choice([202511, 202512])
+        origin = f"s{rnd.randint(1, 12)}"  # few made-up keys, so keys repeat in both months
+        device = rnd.choice(["phone", "desktop", None])
+        rows.append(fact_row(month, origin, device, rnd.choice(values["lcp"]), rnd.choice(values["inp"]),
+                             rnd.choice(values["cls"])))
+    got = {r["category"]: r["n"] for r in report.transition_counts(fact_frame(spark, rows), 202512).collect()}
+    want = {}
+    for cur in (r for r in rows if r["yyyymm"] == 202512):
+        for prev in (r for r in rows if r["yyyymm"] == 202511):
+            if cur["device"] is None or cur["origin"] != prev["origin"] or cur["device"] != prev["device"]:
+                continue
+            for x, (good, poor) in limits.items():
+                c, p = cur[f"p75_{x}"], prev[f"p75_{x}"]
+                if c is None or p is None:
+                    continue
+                if p <= good and c > poor:
+                    want[f"{x}_regression"] = want.get(f"{x}_regression", 0) + 1
+                if p > poor and c <= good:
+                    want[f"{x}_improvement"] = want.get(f"{x}_improvement", 0) + 1
+    assert got == {c: want.get(c, 0) for c in got}
+    assert sum(got.values()) > 0
