@@ -20,6 +20,7 @@ from fleetvitals.plans.storage import FactTable, RegistryTable, create_tables
 from fleetvitals.sources.tables import Warehouse, new_work_dir
 from fleetvitals.streaming import fact_stream, usage_stream
 
+# The dealer team's two registry files: the full list of active dealers, and new dealers.
 FULL_FILE = "dealers_full.csv"
 NEW_FILE = "dealers_new.csv"
 
@@ -247,10 +248,10 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Registry ------------------------------------------------------------------------------
 
-def audit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warnings for the full dealer file of the registry drop."""
+def audit_registry(spark: SparkSession, tables_dir: str, file_name: str = FULL_FILE) -> DataFrame:
+    """Warnings for one registry file of the registry drop (default: the full dealer list)."""
     text = _w(spark, tables_dir).registry_text
-    return registry.audit_registry(text.where(F.col("file_name") == FULL_FILE))
+    return registry.audit_registry(text.where(F.col("file_name") == file_name))
 
 
 def registry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
