@@ -59,3 +59,18 @@ def test_extraction_broadcasts_the_registry(spark, tables):
 def test_drill_downs_aggregate_before_windowing(spark, tables):
     plan = plan_of(jobs.site_status(spark, tables))
     assert plan.index("Window") < plan.rindex("HashAggregate")
+
+
+def test_latest_month_prunes_partitions_of_a_partitioned_fact_table(spark, tables, workdir):
+    from fleetvitals.operators import fleet
+    from fleetvitals.plans.storage import FactTable
+    from fleetvitals.sources.tables import Warehouse
+
+    fact = FactTable(spark, os.path.join(workdir, "cwv_monthly.parquet"))
+    fact.append(Warehouse(spark, tables).fact)
+    df = fleet.pass_rates(fact.read())
+    df.collect()
+    scans = [line for line in plan_of(df).splitlines() if "FileScan" in line]
+    assert any("PartitionFilters: [isnotnull(yyyymm" in s and "Subquery" in s for s in scans)
+    # the newest month is found from partition values alone, reading no data columns
+    assert any("ReadSchema: struct<>" in s for s in scans)
