@@ -32,6 +32,7 @@ def _w(spark: SparkSession, tables_dir: str) -> Warehouse:
 # Extraction and planning -------------------------------------------------------------
 
 def latest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest month of the source and of the fact table."""
     w = _w(spark, tables_dir)
     return extract.latest_month({"device_summary": w.source, "cwv_monthly": w.fact})
 
@@ -44,164 +45,201 @@ def month_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_month(spark: SparkSession, tables_dir: str, month: int | None = None,
                   now: datetime | None = None) -> DataFrame:
+    """Fact rows of a source month (default: the newest), stamped with ``now``."""
     w = _w(spark, tables_dir)
     return extract.extract_month(w.source, w.registry, month, now)
 
 
 def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device of the latest loaded month: rows and mean p75s."""
     return extract.extraction_summary(_w(spark, tables_dir).fact)
 
 
 def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months from 202301 to the newest source month with their stored rows and action."""
     w = _w(spark, tables_dir)
     return extract.backfill_plan(w.fact, w.source, 202301, None, False)
 
 
 def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months without rows inside the loaded history."""
     return extract.missing_months(_w(spark, tables_dir).fact)
 
 
 def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source months not yet loaded, with their source row counts."""
     w = _w(spark, tables_dir)
     return extract.pending_months(w.source, w.fact)
 
 
 def source_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source month: active registry sites the month holds."""
     w = _w(spark, tables_dir)
     return extract.source_match_rate(w.source, w.registry)
 
 
 def approx_origins_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an approximate distinct-origin count per source month."""
     return extract.approx_origins_by_month(_w(spark, tables_dir).source)
 
 
 # Quality -----------------------------------------------------------------------------
 
 def check_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows and active rows; fails on an empty registry."""
     return quality.check_registry(_w(spark, tables_dir).registry)
 
 
 def check_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct origins per loaded month."""
     return quality.check_months(_w(spark, tables_dir).fact)
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL origins, devices and months in the fact table."""
     return quality.check_nulls(_w(spark, tables_dir).fact)
 
 
 def check_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean bucket-sum-to-density ratio per metric."""
     return quality.check_distributions(_w(spark, tables_dir).fact)
 
 
 def check_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's sites against active registry rows."""
     w = _w(spark, tables_dir)
     return quality.check_coverage(w.fact, w.registry)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five checks and the overall verdict, one row each."""
     w = _w(spark, tables_dir)
     return quality.validation_report(w.fact, w.registry).to_frame(spark)
 
 
 def duplicate_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-device-month keys held by several fact rows."""
     return quality.duplicate_fact_keys(_w(spark, tables_dir).fact)
 
 
 # Fleet dashboards ----------------------------------------------------------------------
 
 def pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's good rate for each of the five vitals."""
     return fleet.pass_rates(_w(spark, tables_dir).fact)
 
 
 def site_pass_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's sites passing and failing all three core vitals."""
     return fleet.site_pass_fail(_w(spark, tables_dir).fact)
 
 
 def site_pass_fail_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: sites passing and failing all three core vitals."""
     return fleet.site_pass_fail_trend(_w(spark, tables_dir).fact)
 
 
 def pass_rates_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's core rates, all-three rate, sites and mean p75s per device."""
     return fleet.pass_rates_by_device(_w(spark, tables_dir).fact)
 
 
 def pass_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: good rates of the three core vitals."""
     return fleet.pass_rate_trend(_w(spark, tables_dir).fact)
 
 
 def p75_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and vital: mean p75."""
     return fleet.p75_trend(_w(spark, tables_dir).fact)
 
 
 def pass_rates_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's core good rates per brand, weakest LCP first."""
     return fleet.pass_rates_by_brand(_w(spark, tables_dir).fact)
 
 
 def brand_pass_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and brand: core good rates."""
     return fleet.brand_pass_rate_trend(_w(spark, tables_dir).fact)
 
 
 def pass_rates_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's core good rates per dealer group."""
     return fleet.pass_rates_by_group(_w(spark, tables_dir).fact)
 
 
 def pass_rates_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's core good rates per region."""
     return fleet.pass_rates_by_region(_w(spark, tables_dir).fact)
 
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites with data in the latest month beside active registry rows."""
     w = _w(spark, tables_dir)
     return fleet.coverage_summary(w.fact, w.registry)
 
 
 def classify_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row rated per vital, with PASS / FAIL."""
     return fleet.classify_vitals(_w(spark, tables_dir).fact)
 
 
 def fleet_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's mean share of good, middle and poor page loads per core vital."""
     return fleet.fleet_distribution(_w(spark, tables_dir).fact)
 
 
 def worst_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 worst rows per core vital in the latest month."""
     return fleet.worst_sites(_w(spark, tables_dir).fact)
 
 
 # Drill-downs ---------------------------------------------------------------------------
 
 def site_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: dealer details from its newest fact rows."""
     return sites.site_info(_w(spark, tables_dir).fact)
 
 
 def site_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: mean p75 LCP, INP and CLS in its newest month."""
     return sites.site_status(_w(spark, tables_dir).fact)
 
 
 def site_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, month and vital: mean p75."""
     return sites.site_trend(_w(spark, tables_dir).fact)
 
 
 def site_distribution_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, month and core vital: good, middle and poor shares."""
     return sites.site_distribution_trend(_w(spark, tables_dir).fact)
 
 
 def site_device_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and device of its newest month: mean p75s."""
     return sites.site_device_breakdown(_w(spark, tables_dir).fact)
 
 
 def site_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: share of page loads by navigation type in its newest month."""
     return sites.site_navigation(_w(spark, tables_dir).fact)
 
 
 def sites_with_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten sites by name that have navigation data."""
     return sites.sites_with_navigation(_w(spark, tables_dir).fact)
 
 
 def sites_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active sites without rows in the latest month, with their last month."""
     w = _w(spark, tables_dir)
     return sites.sites_without_data(w.fact, w.registry)
 
 
 def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites whose registry attributes differ from their newest fact snapshot."""
     w = _w(spark, tables_dir)
     return sites.attribute_drift(w.fact, w.registry)
 
@@ -209,39 +247,48 @@ def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Month over month ----------------------------------------------------------------------
 
 def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's fleet health with changes from the month before."""
     w = _w(spark, tables_dir)
     return report.fleet_summary(w.fact, w.registry)
 
 
 def regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's pairs that went from good to poor."""
     return report.regressions(_w(spark, tables_dir).fact)
 
 
 def improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's pairs that went from poor to good."""
     return report.improvements(_w(spark, tables_dir).fact)
 
 
 def largest_increases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest LCP rises from the month before."""
     return report.largest_increases(_w(spark, tables_dir).fact)
 
 
 def worst_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's rows in the worst five on any core vital, with all ranks."""
     return report.worst_offenders(_w(spark, tables_dir).fact)
 
 
 def worst_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's five worst rows per core vital."""
     return report.worst_by_metric(_w(spark, tables_dir).fact)
 
 
 def transition_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transition category: count and first examples."""
     return report.transition_digest(_w(spark, tables_dir).fact)
 
 
 def site_month_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month's rows paired with the month before, with deltas."""
     return report.site_month_pairs(_w(spark, tables_dir).fact)
 
 
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest month's report as ordered lines."""
     w = _w(spark, tables_dir)
     return report.monthly_report(w.fact, w.registry)
 
@@ -255,20 +302,24 @@ def audit_registry(spark: SparkSession, tables_dir: str, file_name: str = FULL_F
 
 
 def registry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry drop rows held back for a missing origin."""
     return registry.registry_rejects(_w(spark, tables_dir).registry_text)
 
 
 # Usage ---------------------------------------------------------------------------------
 
 def scan_cost(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Bytes scanned in the 30 days before ``as_of`` (default now) and their cost."""
     return usage.scan_cost(_w(spark, tables_dir).jobs, as_of or datetime.now().astimezone())
 
 
 def daily_scan_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: jobs, cache hits, bytes scanned and cost."""
     return usage.daily_scan_cost(_w(spark, tables_dir).jobs)
 
 
 def scan_cost_by_user(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per user over the 30 days before ``as_of``: jobs, bytes, cost and share."""
     return usage.scan_cost_by_user(_w(spark, tables_dir).jobs, as_of or datetime.now().astimezone())
 
 
@@ -299,6 +350,7 @@ def _row_frame(spark: SparkSession, row, schema: str) -> DataFrame:
 def run_monthly_load(spark: SparkSession, warehouse_dir: str, month: int | None = None, force: bool = False,
                      now: datetime | None = None,
                      source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Load a month (default: the newest source month) unless present; replace it when forced."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     row = loads.load_month(w.source, w.registry, _fact(spark, warehouse_dir), month, force, now)
     return _row_frame(spark, row, loads.LOAD_RESULT)
@@ -307,6 +359,7 @@ def run_monthly_load(spark: SparkSession, warehouse_dir: str, month: int | None
 def run_force_reload(spark: SparkSession, warehouse_dir: str, month: int | None = None,
                      now: datetime | None = None,
                      source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Replace a month (default: the newest loaded) from the source; returns the fact table after."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     fact = _fact(spark, warehouse_dir)
     loads.force_reload_month(w.source, w.registry, fact, month, now)
@@ -316,6 +369,7 @@ def run_force_reload(spark: SparkSession, warehouse_dir: str, month: int | None
 def run_backfill(spark: SparkSession, warehouse_dir: str, start: int | None = 202301, end: int | None = None,
                  force: bool = False, now: datetime | None = None,
                      source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Load every missing month of a range; returns processed, skipped, errors and rows added."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     result = loads.backfill(w.source, w.registry, _fact(spark, warehouse_dir), start, end, force, now)
     return _row_frame(spark, result.row(), "processed bigint, skipped bigint, errors bigint, rows_added bigint")
@@ -324,16 +378,19 @@ def run_backfill(spark: SparkSession, warehouse_dir: str, start: int | None = 20
 def run_rebuild_history(spark: SparkSession, warehouse_dir: str, start: int | None = None, end: int | None = None,
                         now: datetime | None = None,
                      source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Clear and refill every month of a range; returns rows before and after per month."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     return loads.rebuild_history(spark, w.source, w.registry, _fact(spark, warehouse_dir), start, end, now)
 
 
 def run_setup_tables(spark: SparkSession, warehouse_dir: str, database: str = "fleetvitals") -> DataFrame:
+    """Create the namespace, the registry and the month-partitioned fact table if absent."""
     return create_tables(spark, database, warehouse_dir)
 
 
 def run_registry_full_load(spark: SparkSession, warehouse_dir: str, text_rows: DataFrame,
                            now: datetime | None = None) -> DataFrame:
+    """Replace the registry with one cleaned registry file; returns the registry after."""
     table = _registry_table(spark, warehouse_dir)
     loads.load_registry_full(text_rows, table, now)
     return table.read()
@@ -341,6 +398,7 @@ def run_registry_full_load(spark: SparkSession, warehouse_dir: str, text_rows: D
 
 def run_registry_append(spark: SparkSession, warehouse_dir: str, text_rows: DataFrame,
                         now: datetime | None = None) -> DataFrame:
+    """Append one cleaned registry file to the registry; returns the registry after."""
     table = _registry_table(spark, warehouse_dir)
     loads.load_registry_append(text_rows, table, now)
     return table.read()
@@ -348,6 +406,7 @@ def run_registry_append(spark: SparkSession, warehouse_dir: str, text_rows: Data
 
 def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | None = None,
                      source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Load the newest source month, validate, and write the month's report lines."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     row = loads.monthly_close(
         spark, w.source, w.registry, _fact(spark, warehouse_dir), os.path.join(warehouse_dir, "monthly_report.parquet"), now
@@ -368,5 +427,6 @@ def run_fact_stream(spark: SparkSession, warehouse_dir: str, source_dir: str, ch
 
 
 def run_daily_cost_stream(spark: SparkSession, jobs_dir: str, totals_path: str, checkpoint_dir: str) -> DataFrame:
+    """Bring the daily cost totals up to date with the job log; returns the totals."""
     usage_stream.run_daily_cost_stream(spark, jobs_dir, totals_path, checkpoint_dir)
     return usage_stream.read_daily_totals(spark, totals_path)
