@@ -231,3 +231,28 @@ def test_validation_fails_on_empty_or_broken_tables(spark, registry):
     broken = fact_frame(spark, [fact_row(202601, "x", "phone")]).withColumn("fast_lcp", F.raise_error(F.lit("unreadable")))
     result = validation_report(broken.withColumn("fast_lcp", F.col("fast_lcp").cast("double")), registry)
     assert result.passed["distributions"] is False and result.passed["registry"] is True
+
+
+def test_attribute_drift_reads_null_as_empty_and_compares_sets(spark):
+    fact = fact_frame(spark, [
+        fact_row(202511, "a", "phone", dealer_name="Old"),
+        fact_row(202512, "a", "phone", dealer_name="A", state=None),
+        fact_row(202512, "a", "desktop", dealer_name="A2", state=""),
+        fact_row(202512, "b", "phone", dealer_name="B"),
+    ])
+    reg = registry_frame(spark, [
+        registry_row("a", dealer_name="A2", state=""), registry_row("a", dealer_name="A", state=None),
+        registry_row("b", active=False, dealer_name="B ", state=""),
+    ])
+    out = {(r["origin"], r["attribute"]): r for r in sites.attribute_drift(fact, reg).collect()}
+    # a: the sets {A, A2} agree and NULL state equals ''; b is inactive but still compared.
+    assert sorted(out) == [("b", "dealer_name")]
+    row = out[("b", "dealer_name")]
+    assert (row["yyyymm"], row["fact_values"], row["registry_values"]) == (202512, ["B"], ["B "])
+
+
+def test_sites_without_data_report_their_last_month(spark):
+    fact = fact_frame(spark, [fact_row(202512, "a", "phone"), fact_row(202511, "b", None)])
+    reg = registry_frame(spark, [registry_row("a"), registry_row("b"), registry_row("c"), registry_row("d", active=None)])
+    out = sorted((r["origin"], r["last_month"]) for r in sites.sites_without_data(fact, reg).collect())
+    assert out == [("b", 202511), ("c", None)]
