@@ -46,13 +46,14 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _summaries(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Per document its set's size, digest and smallest shingle; with the first document of
-    a batch go the shingles that several documents of the batch share."""
+    a batch go the shingles that several of its documents share, of likely copies counting one."""
     for batch in batches:
         sets = list(shingle_sets(batch.column(1).to_pylist()))
         if not sets:
             continue
         digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-        tokens = np.sort(np.concatenate(list(dict(zip(digests, sets, strict=True)).values())))
+        least = [int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets]
+        tokens = np.sort(np.concatenate(list(dict(zip(least, sets, strict=True)).values())))
         often = distinct(tokens[3:][tokens[3:] == tokens[:-3]])
         counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
         shared = zip(often.view(np.int64).tolist(), counts.tolist(), strict=True)
@@ -62,7 +63,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
                 batch.column(0),
                 [len(s) for s in sets],
                 digests,
-                [int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets],
+                least,
                 [[{"token": t, "n": n} for t, n in shared], *[None] * (len(sets) - 1)],
             ],
         )
@@ -198,10 +199,13 @@ def _links_between_groups(
         & (100 * F.col("g.most_n") >= percent * F.col("q.n"))
         & (100 * F.col("q.n") >= percent * F.col("g.least_n"))
     )
-    meets = checkpointed(
-        asks.join(group, (F.col("q.token") == F.col("g.token")) & fits)
-        .select("q.id", "q.class", "g.first", "g.part").distinct()
-    )
+    meets = asks.join(group, (F.col("q.token") == F.col("g.token")) & fits).groupBy(
+        "q.id", "q.class", "q.n", "g.first", "g.part", F.col("g.class").alias("other")
+    ).agg(F.count("*").alias("shared"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
+    # Beyond the rarest shingles, two sets share at most what is left of the larger one.
+    left = F.ceil(F.greatest("n", "most_n") * percent / 100) - 1
+    enough = (100 + percent) * (F.col("shared") + left) >= percent * (F.col("n") + F.col("least_n"))
+    meets = checkpointed(meets.where(enough).select("id", "class", "first", "part").distinct())
     turns = meets.groupBy("first", "part").agg(F.ceil(F.count("*") / GROUP_SIZE).cast("int").alias("turns"))
     asking = meets.join(turns, ["first", "part"]).select(
         "first", "part", F.pmod(F.xxhash64("id"), "turns").cast("int").alias("turn"), "id", "class", F.lit(True).alias("asks")
