@@ -48,23 +48,25 @@ def mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", seed: int =
     up to its target, rounded: only the last document in its random order gives a part of itself.
     Runs with one seed take the same words.
     """
-    rows = docs.withColumn("draw", F.xxhash64(F.lit(seed), F.col(id_col))).withColumn("bin", F.pmod("draw", F.lit(BINS)))
-    within = Window.partitionBy("source", "bin").orderBy("draw", id_col, "size").rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")).withColumn(
-        "earlier_bins", F.coalesce(F.sum("bin_size").over(across), F.lit(0))
-    )
-    whole = F.floor(F.try_divide("target", "size"))
-    bins = bins.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("b.source").alias("of"), F.col("bin").alias("in_bin"), "earlier_bins", "target", F.col("size").alias("source_size"),
-        F.coalesce(whole, F.lit(0)).alias("epochs"),
-    )
+    # A missing source is named by a flag beside an empty name, so that one hash partitioning serves every step.
+    name, missing = F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("missing")
+    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    rows = docs.select(id_col, name, missing, "size", draw.alias("draw"), F.pmod(draw, F.lit(BINS)).alias("bin"))
+    of_bin = ["name", "missing", "bin"]
+    before = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(of_bin).orderBy("draw", id_col, "size").rowsBetween(*before)
+    across = Window.partitionBy("name", "missing").orderBy("bin").rowsBetween(*before)
     rows = rows.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    rows = rows.join(bins, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("in_bin")))
+
+    epochs = F.coalesce(F.floor(F.try_divide("target", "size")), F.lit(0))
+    targets = targets.select(name, missing, "target", F.col("size").alias("source_size"), epochs.alias("epochs"))
+    bins = docs.groupBy(name, missing, F.pmod(draw, F.lit(BINS)).alias("bin")).agg(F.sum("size").alias("bin_size"))
+    bins = bins.withColumn("earlier_bins", F.coalesce(F.sum("bin_size").over(across), F.lit(0))).join(targets, ["name", "missing"])
     rest = F.round("target") - F.col("epochs") * F.col("source_size") - F.col("earlier_bins") - F.col("earlier")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("bigint")))
-    return rows.select(
-        id_col, "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).cast("bigint").alias("taken")
+    return rows.join(bins, of_bin).select(
+        id_col, F.when(~F.col("missing"), F.col("name")).alias("source"), "size", "source_size", "target",
+        (F.col("epochs") * F.col("size") + part).cast("bigint").alias("taken"),
     )
 
 

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.llm.text import checkpointed
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Country suffixes under which names are registered one level further down.
 SUFFIX = r"((?:co|com|net|org|gov|edu|ac)\.[a-z]{2}|[^.]*)$"
@@ -64,7 +66,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     pages takes its domain's share, and an unknown domain that of its suffix.
     """
     plain = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$", "")
-    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
+    hosts = checkpointed(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad")))
     hosts = hosts.withColumn("suffix", F.regexp_extract(plain, SUFFIX, 1)).withColumn(
         "domain", F.regexp_extract(plain, r"([^.]*\.?)" + SUFFIX, 0)
     )
