@@ -1,7 +1,7 @@
 """Line deduplication by templates, as log parsers find them.
 
 Lines are parsed to a fixed depth: by their number of words and their leading words. Within such
-a leaf, a template is a line with its variable fields left open: every word with a digit,
+a leaf, a template is a line with its variable fields left open: every number,
 and in longer lines also one of five equal stretches of words. Two lines with a common template
 thus differ in one place at most. A template that recurs in another document is boilerplate:
 it stays in the document with the smallest id and is dropped from the others.
@@ -12,7 +12,7 @@ another document. It is left whole, for near-duplicate removal to judge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.text import checkpointed
@@ -24,15 +24,15 @@ LEAST_WORDS_OPEN = 10
 COPY_SHARE = 0.8
 
 
-def _templates(words: Column, count: Column) -> Column:
-    """Hashes of a line's templates."""
-    leaf = [count, F.slice(words, 1, LEADING_WORDS)]
-    edge = [(count * part / STRETCHES).cast("int") for part in range(STRETCHES + 1)]
-    stretches = [F.slice(words, edge[part] + 1, edge[part + 1] - edge[part]) for part in range(STRETCHES)]
-    opened = F.array(
-        *[F.xxhash64(F.lit(part), *leaf, *stretches[:part], *stretches[part + 1 :]) for part in range(STRETCHES)]
-    )
-    return F.when(count >= LEAST_WORDS_OPEN, opened).otherwise(F.array(F.xxhash64(words)))
+def _with_templates(lines: DataFrame) -> DataFrame:
+    """``lines`` (id, line, words, count) as (id, line, templates), the hashes of each line's templates."""
+    edge = [(F.col("count") * part / STRETCHES).cast("int") for part in range(STRETCHES + 1)]
+    parts = [F.xxhash64(F.slice("words", edge[i] + 1, edge[i + 1] - edge[i])).alias(f"part{i}") for i in range(STRETCHES)]
+    lines = lines.select("id", "line", "count", F.xxhash64("count", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), *parts)
+    names = [f"part{i}" for i in range(STRETCHES)]
+    opened = F.array(*[F.xxhash64(F.lit(i), "leaf", *names[:i], *names[i + 1 :]) for i in range(STRETCHES)])
+    whole = F.array(F.xxhash64("leaf", *names))
+    return lines.select("id", "line", F.when(F.col("count") >= LEAST_WORDS_OPEN, opened).otherwise(whole).alias("templates"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,10 +41,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "content")
     )
-    fields = F.regexp_replace("content", r"[^\s]*[0-9][^\s]*", "*")
-    lines = lines.select("id", "line", F.split(F.trim(F.regexp_replace(fields, r"\s+", " ")), " ").alias("words"))
+    fields = F.regexp_replace(F.translate("content", "\t\r", "  "), "[0-9]+", "#")
+    lines = lines.select("id", "line", F.split(F.trim(fields), " ").alias("words"))
     lines = lines.select("id", "line", "words", F.size("words").alias("count")).where(F.col("count") >= LEAST_WORDS)
-    lines = checkpointed(lines.select("id", "line", _templates(F.col("words"), F.col("count")).alias("templates")))
+    lines = checkpointed(_with_templates(lines))
     lines = lines.select("id", "line", F.explode("templates").alias("template"))
     recurring = (
         lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
@@ -65,7 +65,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.col("row")[text_col]
     content = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "lines")
-    rows = rows.select("row", "lines", F.array_join(F.transform(kept, lambda line: F.get(content, line)), "\n").alias("rest"))
+    rest = F.array_join(F.transform(kept, lambda line: F.get(content, line)), "\n")
+    rows = rows.select("row", "lines", F.when(F.col("lines").isNotNull(), rest).alias("rest"))
     cleaned = F.col("lines").isNotNull() & (F.length("rest") > (1 - COPY_SHARE) * F.length(text))
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns[text_col] = F.when(cleaned, F.col("rest")).otherwise(text)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.text import map_texts, record_batch, sent_if_small
+from fleetvitals.llm.text import checkpointed, map_texts, record_batch, sent_if_small
 from fleetvitals.llm.url_reputation import url_parts
 
 #: Elements that begin a block of text. Others are part of the text around them.
@@ -205,7 +205,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             wrappers = ([Slot(**slot) for slot in slots] for slots in batch.column(1).to_pylist())
             yield record_batch(schema, [batch.column(0), [content_region(wrapper) for wrapper in wrappers]])
 
-    found = map_texts(host_wrappers(pages), regions, "host {id}, region string", "host", "slots")
+    found = checkpointed(map_texts(host_wrappers(pages), regions, "host {id}, region string", "host", "slots"))
 
     def read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for batch in batches:
