@@ -190,17 +190,23 @@ def test_worst_offenders_match_a_full_ranking(spark):
     assert len(got) == len(want)
 
 
-def test_report_tells_no_previous_month_from_nothing_detected(spark, fact, registry):
-    no_prev = report.monthly_report(fact, registry, 202512).collect()
-    assert sum("No previous month data for comparison." == r["line"] for r in no_prev) == 2
-    quiet = fact_frame(spark, [fact_row(m, "q", "phone", 2000.0, 100.0, 0.05) for m in (202511, 202512)])
-    lines = [r["line"] for r in report.monthly_report(quiet, registry, 202512).orderBy("position").collect()]
-    assert "No regressions detected." in lines and "No improvements detected." in lines
-    full = [r["line"] for r in report.monthly_report(fact, registry, 202601).orderBy("position").collect()]
-    assert full[0] == "Core Web Vitals monthly report — January 2026"
-    assert any(line.startswith("LCP: 1 sites (e.g., a (phone): 2,500ms → 4,100ms)") for line in full)
-    positions = [r["position"] for r in report.monthly_report(fact, registry, 202601).collect()]
-    assert sorted(positions) == list(range(1, len(positions) + 1))
+def test_every_report_section_has_its_lines(spark, fact, registry):
+    def sections(of, month):
+        rows = report.monthly_report(of, registry, month).orderBy("position").collect()
+        assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+        return {name: [r["line"] for r in rows if r["section"] == name] for name in report.SECTIONS}
+
+    alone = sections(fact, 202512)
+    absent = ["The previous month has no data to compare with"]
+    assert alone["regressions"] == alone["largest_increases"] == alone["improvements"] == absent
+    quiet = sections(fact_frame(spark, [fact_row(m, "q", "phone", 2000.0, 100.0, 0.05) for m in (202511, 202512)]), 202512)
+    assert quiet["improvements"] == [f"{x} from poor to good: 0" for x in ("LCP", "INP", "CLS")]
+    assert quiet["largest_increases"] == ["Nothing to report"]
+    assert quiet["worst_sites"][0] == "Highest LCP: 2,000ms at q on phone"
+    full = sections(fact, 202601)
+    assert full["header"] == ["Core Web Vitals of 2026-01, compared with 2025-12"]
+    assert full["regressions"][0].startswith("LCP from good to poor: 1; largest: a (phone): 2,500ms → 4,100ms")
+    assert sections(fact, F.lit(202601)) == full
 
 
 def test_transition_counts_equal_the_pairs_they_stand_for(spark):
