@@ -41,6 +41,8 @@ NOISE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = ("article", "main")
+#: Elements that may hold an article's blocks; the empty name is the page.
+CONTAINERS = frozenset(("", *"html body div section table tbody tr td center".split()))
 MOST_SHARE = 0.7
 PARTS = 32
 
@@ -135,6 +137,10 @@ def expression(wrapper: Iterable[Slot]) -> str:
     return " ".join(slot.path + {(0, 0): "", (0, 1): "+", (1, 0): "?", (1, 1): "*"}[slot.optional, slot.repeated] for slot in wrapper)
 
 
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
 def content_region(wrapper: Iterable[Slot]) -> str:
     """The path of the element whose text is the main text."""
     chars: dict[str, int] = defaultdict(int)
@@ -143,10 +149,10 @@ def content_region(wrapper: Iterable[Slot]) -> str:
         if not any(name.startswith("-") for name in names):
             for depth in range(len(names) + 1):
                 chars["/".join(names[:depth])] += slot.chars
-    marked = [path for path in chars if re.split(r"[.]", path.rpartition("/")[2])[0] in CONTENT_TAGS]
+    marked = [path for path in chars if _tag(path) in CONTENT_TAGS]
     if marked:
         return max(marked, key=lambda path: (chars[path], -len(path)))
-    held = [path for path in chars if chars[path] >= MOST_SHARE * chars[""] and re.match(r"(?:html|body|div|section|td|table|tr|tbody|)\b", path.rpartition("/")[2])]
+    held = [path for path in chars if chars[path] >= MOST_SHARE * chars[""] and _tag(path) in CONTAINERS]
     return max(held, key=len, default="")
 
 

@@ -190,7 +190,8 @@ def fit(labelled: DataFrame, speller: Speller, text_col: str = "text") -> Model:
     """Fit the model on ``labelled`` (toxic, ``text_col``), a bounded number of documents.
 
     Near copies would count as independent evidence for every word they share, so of documents with the same
-    smallest shingle only one is used. With one class only, every score is near that class.
+    smallest shingle only one is used. With one class only, every score is near that class;
+    without any labels, every score is near 0.
     """
 
     def read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -213,7 +214,7 @@ def fit(labelled: DataFrame, speller: Speller, text_col: str = "text") -> Model:
     rows = checkpointed(rows.groupBy("least").agg(F.min_by(F.struct("toxic", "words"), F.hash("words")).alias("row")).select("row.*"))
     n, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n:
-        return Model({}, float(np.log((n_toxic or 0) + 0.01) - np.log(n - (n_toxic or 0) + 0.01)))
+        return Model({}, float(np.log((n_toxic or 0) + 0.01) - np.log(n - (n_toxic or 0) + 1)))
 
     lift = F.col("hits") - F.col("n") * F.lit(n_toxic / n)
     chosen = (
