@@ -8,6 +8,7 @@ write into the warehouse they are given and return what they did.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetvitals.operators import extract, fleet, quality, registry, report, sites, usage
 from fleetvitals.plans import loads
 from fleetvitals.plans.storage import FactTable, RegistryTable, create_tables
-from fleetvitals.sources.tables import Warehouse, new_work_dir
+from fleetvitals.sources.tables import Warehouse
 from fleetvitals.streaming import fact_stream, usage_stream
 
 # The dealer team's two registry files: the full list of active dealers, and new dealers.
@@ -420,9 +421,14 @@ def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | N
 
 def run_fact_stream(spark: SparkSession, warehouse_dir: str, source_dir: str, checkpoint_dir: str | None = None,
                     registry_path: str | None = None) -> None:
-    """Ingest what has arrived in ``source_dir`` into the warehouse's fact table."""
+    """Ingest what has arrived in ``source_dir`` into the warehouse's fact table.
+
+    Progress is kept in ``checkpoint_dir``, by default a folder of the warehouse that belongs to this source,
+    so that the next run goes on with the months this one began.
+    """
     w = _loads_warehouse(spark, warehouse_dir, None, registry_path)
-    ckpt = checkpoint_dir or new_work_dir(spark, "fact-stream")
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    ckpt = checkpoint_dir or os.path.join(warehouse_dir, "_streams", f"fact-{source}")
     fact_stream.run_fact_stream(spark, source_dir, w.registry, _fact(spark, warehouse_dir), ckpt)
 
 

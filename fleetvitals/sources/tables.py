@@ -69,8 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 
     Jobs put intermediate tables and streaming checkpoints under it. When the session
-    names none (a local run), a fresh folder is made under the system's temporary folder
-    and set as the checkpoint folder.
+    names none, a local run gets a fresh folder under the system's temporary folder. On a
+    cluster that is an error, since executors would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -79,6 +79,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if sc.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
 
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetvitals-"))

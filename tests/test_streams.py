@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.extract import extract_month
 from fleetvitals.operators.usage import daily_scan_cost
+from fleetvitals.plans import jobs
 from fleetvitals.plans.storage import FactTable
-from fleetvitals.sources.tables import Warehouse
+from fleetvitals.sources.tables import Warehouse, table_path
 from fleetvitals.streaming import fact_stream, usage_stream
 from tests.helpers import rows_of
 
@@ -38,13 +40,22 @@ def test_fact_stream_appends_each_row_once(spark, data_dir, workdir):
         fact_stream.run_fact_stream(spark, source_dir, tables.registry, fact, ckpt)
     fact_stream.run_fact_stream(spark, source_dir, tables.registry, fact, ckpt)
     counts = fact.month_counts()
-    from fleetvitals.operators.extract import extract_month
-
     for m in (202510, 202511, 202601):
         assert counts.get(m, 0) == extract_month(src, tables.registry, m).count()
     assert counts[202512] == tables.fact.where(F.col("yyyymm") == 202512).count()
 
 
+def test_stream_runs_without_a_named_checkpoint_continue_each_other(spark, data_dir, workdir):
+    tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    warehouse, source_dir = os.path.join(workdir, "warehouse"), os.path.join(workdir, "src")
+    month = tables.source.where(F.col("yyyymm") == 202601)
+    for half in range(2):
+        month.where(F.pmod(F.xxhash64("origin"), F.lit(2)) == half).write.mode("append").parquet(source_dir)
+        jobs.run_fact_stream(spark, warehouse, source_dir, registry_path=tables.path("origins"))
+    stored = FactTable(spark, table_path(warehouse, "cwv_monthly")).month_counts()
+    assert stored == {202601: extract_month(tables.source, tables.registry, 202601).count()}
+
+
 def test_a_replayed_epoch_leaves_the_table_as_one_run_would(spark, data_dir, workdir):
     tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
     fact = FactTable(spark, os.path.join(workdir, "fact"))
