@@ -8,8 +8,9 @@ the pairs within a group of copies:
 2. Entries that share their smallest shingle are likely copies. They are partitioned into
    groups of bounded size, each joined by the bucket's first entry, and linked inside the group.
 3. The token-group matrix holds, for every group, the union of its members' rarest shingles,
-   enough of them that no link can be missed. An entry meets a group of another class
-   only through a shared shingle and a fitting size.
+   enough of them that no link can be missed. An entry meets a group that holds another class
+   only through a shared shingle and a fitting size. Of two groups, only the later one's entries
+   ask: a stray copy asks a large group, whose many members need not ask for each stray.
 4. Such a group is opened only if its whole token union could cover enough of the entry;
    then the entry is compared with the members.
 5. Links between classes merge them.
@@ -190,22 +191,24 @@ def _links_between_groups(
     cells = cells.select(F.explode("tokens").alias("token"), "id", "n", "first", "part", "class")
     several = cells.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     cells = checkpointed(cells.join(several.select("token"), "token"))
-    matrix = cells.groupBy("token", "first", "part", "class").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
+    matrix = cells.groupBy("token", "first", "part").agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
 
     asks, group = cells.alias("q"), matrix.alias("g")
     fits: Column = (
-        (F.col("q.class") < F.col("g.class"))
-        & ((F.col("q.first") != F.col("g.first")) | (F.col("q.part") != F.col("g.part")))
+        ((F.col("q.first") > F.col("g.first")) | ((F.col("q.first") == F.col("g.first")) & (F.col("q.part") > F.col("g.part"))))
+        & ((F.col("q.class") != F.col("g.low")) | (F.col("q.class") != F.col("g.high")))
         & (100 * F.col("g.most_n") >= percent * F.col("q.n"))
         & (100 * F.col("q.n") >= percent * F.col("g.least_n"))
     )
     meets = asks.join(group, (F.col("q.token") == F.col("g.token")) & fits).groupBy(
-        "q.id", "q.class", "q.n", "g.first", "g.part", F.col("g.class").alias("other")
+        "q.id", "q.class", "q.n", "g.first", "g.part"
     ).agg(F.count("*").alias("shared"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
     # Beyond the rarest shingles, two sets share at most what is left of the larger one.
     left = F.ceil(F.greatest("n", "most_n") * percent / 100) - 1
     enough = (100 + percent) * (F.col("shared") + left) >= percent * (F.col("n") + F.col("least_n"))
-    meets = checkpointed(meets.where(enough).select("id", "class", "first", "part").distinct())
+    meets = checkpointed(meets.where(enough).select("id", "class", "first", "part"))
     turns = meets.groupBy("first", "part").agg(F.ceil(F.count("*") / GROUP_SIZE).cast("int").alias("turns"))
     asking = meets.join(turns, ["first", "part"]).select(
         "first", "part", F.pmod(F.xxhash64("id"), "turns").cast("int").alias("turn"), "id", "class", F.lit(True).alias("asks")
