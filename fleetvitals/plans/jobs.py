@@ -429,7 +429,7 @@ def run_fact_stream(spark: SparkSession, warehouse_dir: str, source_dir: str, ch
     w = _loads_warehouse(spark, warehouse_dir, None, registry_path)
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     ckpt = checkpoint_dir or os.path.join(warehouse_dir, "_streams", f"fact-{source}")
-    fact_stream.run_fact_stream(spark, source_dir, w.registry, _fact(spark, warehouse_dir), ckpt)
+    fact_stream.run_fact_stream(spark, source_dir, lambda: w.registry, _fact(spark, warehouse_dir), ckpt)
 
 
 def run_daily_cost_stream(spark: SparkSession, jobs_dir: str, totals_path: str, checkpoint_dir: str) -> DataFrame:

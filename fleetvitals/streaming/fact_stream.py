@@ -1,10 +1,14 @@
 """Continuous extraction: newly published source rows into the fact table.
 
 The source folder is read as a stream with its declared schema. Each micro-batch is
-joined to the active registry (a static, size-checked broadcast side) and lands in the
-month partitions of the fact table. Months the fact table already holds when the stream
-first starts are left to the batch loads, so every month the stream writes is a month
-only the stream writes.
+joined to the active registry as it is then, and lands in the month partitions of the fact
+table.
+
+A month belongs to the stream or to the batch loads, never to both. Months that the fact
+table already holds when the stream first starts are left to the loads. Once a load writes
+a month that the stream began, such as a forced reload, the month is the loads' from then
+on: its rows stay as they are, and rows that arrive later wait in the source, with a
+warning, until the month is reloaded.
 
 Exactly once: each micro-batch first overwrites its own staging folder, named by its
 epoch, and then rewrites each month it touched from every staged epoch of that month.
@@ -16,8 +20,8 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,14 +33,19 @@ from fleetvitals.sources import schemas
 log = logging.getLogger(__name__)
 
 
-def staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Every staged micro-batch, one folder per epoch."""
-    try:
-        return spark.read.schema(schemas.CWV_MONTHLY).parquet(os.path.join(staging_dir, "epoch-*")).select(
-            *schemas.FACT_COLUMNS
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.CWV_MONTHLY)
+def staged_rows(spark: SparkSession, staging_dir: str, epoch: str = "epoch-*") -> DataFrame:
+    """Every staged micro-batch, one folder per epoch, or those of one epoch."""
+    staged = spark.read.schema(schemas.CWV_MONTHLY).parquet(os.path.join(staging_dir, epoch))
+    return staged.select(*schemas.FACT_COLUMNS)
+
+
+def months_written_by_loads(fact: FactTable, staged: DataFrame, months: list[int]) -> set[int]:
+    """Those of ``months`` that hold rows which no micro-batch staged, told by their load stamps."""
+    stamps = ["yyyymm", "extracted_at"]
+    stored = fact.read().where(F.col("yyyymm").isin(months)).select(*stamps).distinct().alias("stored")
+    own = staged.where(F.col("yyyymm").isin(months)).select(*stamps).distinct().alias("own")
+    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"own.{name}")) for name in stamps]
+    return {r["yyyymm"] for r in stored.join(own, same, "left_anti").select("yyyymm").distinct().collect()}
 
 
 def write_exactly_once(fact: FactTable, staging_dir: str):
@@ -44,12 +53,17 @@ def write_exactly_once(fact: FactTable, staging_dir: str):
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(staging_dir, f"epoch-{int(epoch_id):012d}")
-        )
+        epoch = f"epoch-{int(epoch_id):012d}"
+        batch.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(os.path.join(staging_dir, epoch))
+        arrived = staged_rows(spark, staging_dir, epoch).groupBy("yyyymm").count().collect()
+        if not arrived:
+            return
         staged = staged_rows(spark, staging_dir)
-        touched = [r["yyyymm"] for r in batch.select("yyyymm").distinct().collect()]
-        for month in sorted(touched):
+        kept = months_written_by_loads(fact, staged, [r["yyyymm"] for r in arrived])
+        for month, late in sorted(arrived):
+            if month in kept:
+                log.warning("epoch %d: a load wrote month %d; reload it to take in %d late rows", epoch_id, month, late)
+                continue
             n = fact.replace_month(staged.where(F.col("yyyymm") == month), month)
             log.info("epoch %d: month %d now holds %d streamed rows", epoch_id, month, n)
 
@@ -66,11 +80,12 @@ def months_loaded_at_start(spark: SparkSession, fact: FactTable, checkpoint_dir:
     return sorted(r["yyyymm"] for r in spark.read.schema("yyyymm bigint").parquet(path).collect())
 
 
-def start_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame, fact: FactTable,
+def start_fact_stream(spark: SparkSession, source_dir: str, read_registry: Callable[[], DataFrame], fact: FactTable,
                       checkpoint_dir: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the stream from ``source_dir`` into ``fact``; returns the running query.
 
+    ``read_registry`` is called for each micro-batch, so registry loads take effect while the stream runs.
     With ``available_now`` the query processes what has arrived and stops, which suits a
     scheduled run; otherwise it runs on a ``processing_time`` trigger.
     """
@@ -78,15 +93,18 @@ def start_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame,
     stream = spark.readStream.schema(schemas.DEVICE_SUMMARY).parquet(source_dir)
     if loaded:
         stream = stream.where(~F.col("yyyymm").isin(loaded))
-    rows = extract_rows(stream, registry, F.current_timestamp())
     write_batch = write_exactly_once(fact, os.path.join(checkpoint_dir, "staged"))
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "state"))
+
+    def extract_batch(batch: DataFrame, epoch_id: int) -> None:
+        write_batch(extract_rows(batch, read_registry(), F.current_timestamp()), epoch_id)
+
+    writer = stream.writeStream.foreachBatch(extract_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "state"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def run_fact_stream(spark: SparkSession, source_dir: str, registry: DataFrame, fact: FactTable,
+def run_fact_stream(spark: SparkSession, source_dir: str, read_registry: Callable[[], DataFrame], fact: FactTable,
                     checkpoint_dir: str) -> None:
     """Process every source file that has arrived, then stop."""
-    query = start_fact_stream(spark, source_dir, registry, fact, checkpoint_dir, available_now=True)
+    query = start_fact_stream(spark, source_dir, read_registry, fact, checkpoint_dir, available_now=True)
     query.awaitTermination()

@@ -37,8 +37,8 @@ def test_fact_stream_appends_each_row_once(spark, data_dir, workdir):
     src = tables.source
     for i in range(2):
         src.where(F.pmod(F.xxhash64("origin"), F.lit(2)) == i).write.mode("append").parquet(source_dir)
-        fact_stream.run_fact_stream(spark, source_dir, tables.registry, fact, ckpt)
-    fact_stream.run_fact_stream(spark, source_dir, tables.registry, fact, ckpt)
+        fact_stream.run_fact_stream(spark, source_dir, lambda: tables.registry, fact, ckpt)
+    fact_stream.run_fact_stream(spark, source_dir, lambda: tables.registry, fact, ckpt)
     counts = fact.month_counts()
     for m in (202510, 202511, 202601):
         assert counts.get(m, 0) == extract_month(src, tables.registry, m).count()
@@ -68,3 +68,35 @@ def test_a_replayed_epoch_leaves_the_table_as_one_run_would(spark, data_dir, wor
     write(second, 1)
     n12, n11 = first.count(), tables.fact.where(F.col("yyyymm") == 202511).count()
     assert fact.month_counts() == {202512: 2 * n12, 202511: n11}
+
+
+def test_months_that_a_load_wrote_outlive_late_files(spark, data_dir, workdir):
+    tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    warehouse, arrivals = os.path.join(workdir, "warehouse"), os.path.join(workdir, "src")
+    inputs = {"source_path": tables.path("device_summary"), "registry_path": tables.path("origins")}
+    month = tables.source.where(F.col("yyyymm") == 202601)
+    whole = {202601: extract_month(tables.source, tables.registry, 202601).count()}
+    fact = FactTable(spark, table_path(warehouse, "cwv_monthly"))
+
+    def arrive(third: int) -> None:
+        month.where(F.pmod(F.xxhash64("origin"), F.lit(3)) == third).write.mode("append").parquet(arrivals)
+        jobs.run_fact_stream(spark, warehouse, arrivals, registry_path=tables.path("origins"))
+
+    arrive(0)
+    assert 0 < fact.month_counts()[202601] < whole[202601]
+    jobs.run_monthly_load(spark, warehouse, month=202601, force=True, **inputs)
+    for third in (1, 2):
+        arrive(third)
+        assert fact.month_counts() == whole
+
+
+def test_a_load_before_the_first_file_of_a_month_is_kept(spark, data_dir, workdir):
+    tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    warehouse, arrivals = os.path.join(workdir, "warehouse"), os.path.join(workdir, "src")
+    inputs = {"source_path": tables.path("device_summary"), "registry_path": tables.path("origins")}
+    for months in ([202511], [202601]):
+        tables.source.where(F.col("yyyymm").isin(months)).limit(500).write.mode("append").parquet(arrivals)
+        jobs.run_fact_stream(spark, warehouse, arrivals, registry_path=tables.path("origins"))
+        jobs.run_monthly_load(spark, warehouse, month=202601, **inputs)
+    stored = FactTable(spark, table_path(warehouse, "cwv_monthly")).month_counts()
+    assert stored[202601] == extract_month(tables.source, tables.registry, 202601).count()
