@@ -1,17 +1,15 @@
 """Per-site drill-downs, answered for every site in one job.
 
 "Site-latest" is each origin's own newest month, chosen over all its rows before any
-device filter. Rather than a window over each origin's raw rows, which would put a very
-large site in one task, rows are first aggregated per origin and month (partial
-aggregation runs before the shuffle), and the newest month is picked from that small
-per-origin-month table.
+device filter. It is found first, from two columns and with partial aggregation, and the
+fact rows are then narrowed to it, so that no measure of an older month is aggregated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
@@ -30,22 +28,19 @@ def for_origin(fact: DataFrame, origin: str | None) -> DataFrame:
     return fact if origin is None else fact.where(F.col("origin") == F.lit(origin))
 
 
-def _newest_per_origin(per_month: DataFrame) -> DataFrame:
-    """Keep, per origin, the rows of its largest yyyymm in an origin x month table."""
-    w = Window.partitionBy("origin")
-    return per_month.withColumn("_m", F.max("yyyymm").over(w)).where(F.col("yyyymm") == F.col("_m")).drop("_m")
+def _newest_rows(fact: DataFrame) -> DataFrame:
+    """The fact rows of each origin's newest month."""
+    newest = fact.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
+    return fact.join(broadcast_if_small(newest), ["origin", "yyyymm"], "left_semi")
 
 
 def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Dealer details per origin from the snapshot in its newest fact rows.
 
     Among the rows of the origin's newest month, the one with the smallest device (NULL
-    last), then the smallest dealer name (NULL last). One ``min`` over an ordered struct
-    picks it, so the work is a single partial aggregation per origin.
+    last), then the smallest dealer name (NULL last).
     """
-    fact = for_origin(fact, origin)
     key = F.struct(
-        (-F.col("yyyymm")).alias("k0"),
         F.col("device").isNull().alias("k1"),
         F.col("device").alias("k2"),
         F.col("dealer_name").isNull().alias("k3"),
@@ -54,9 +49,9 @@ def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
         F.col("state").alias("state"),
         F.col("platform_version").alias("platform_version"),
     )
-    return fact.groupBy("origin").agg(F.min(key).alias("_r")).select(
+    return _newest_rows(for_origin(fact, origin)).groupBy("origin", "yyyymm").agg(F.min(key).alias("_r")).select(
         "origin",
-        (-F.col("_r.k0")).alias("yyyymm"),
+        "yyyymm",
         "_r.dealer_name",
         "_r.oem_brand",
         "_r.state",
@@ -72,10 +67,10 @@ def site_status(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str |
     """
     fact = for_origin(fact, origin)
     on = exprs.on_devices(devices)
-    per_month = fact.groupBy("origin", "yyyymm").agg(
+    means = _newest_rows(fact).groupBy("origin", "yyyymm").agg(
         *[F.avg(F.when(on, F.col(m.p75))).alias(m.name) for m in CORE]
     )
-    out = _newest_per_origin(per_month).select(
+    out = means.select(
         "origin",
         "yyyymm",
         exprs.round_half_up("lcp", 0).alias("p75_lcp_ms"),
@@ -134,14 +129,11 @@ def site_device_breakdown(fact: DataFrame, origin: str | None = None) -> DataFra
 
     Any non-NULL device text counts; the dashboard's device selection does not apply.
     """
-    fact = for_origin(fact, origin)
     order = ("lcp", "inp", "cls", "fcp", "ttfb")
-    per_month = fact.groupBy("origin", "yyyymm", "device").agg(
+    rows = _newest_rows(for_origin(fact, origin)).where(F.col("device").isNotNull())
+    return rows.groupBy("origin", "device").agg(
         *[exprs.round_half_up(F.avg(metric(n).p75), metric(n).places).alias(f"p75_{n}") for n in order]
     )
-    return _newest_per_origin(per_month).where(F.col("device").isNotNull()).select(
-        "origin", "device", *[f"p75_{n}" for n in order]
-    )
 
 
 def site_navigation(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
@@ -150,20 +142,14 @@ def site_navigation(fact: DataFrame, devices: Sequence[str] = DEVICES, origin: s
     Each type's total is summed over the selected device rows and divided by the sum of
     the origin's non-NULL totals. Origins without navigation data have no rows.
     """
-    fact = for_origin(fact, origin)
-    on = exprs.on_devices(devices)
-    per_month = fact.groupBy("origin", "yyyymm").agg(
-        *[F.sum(F.when(on, F.col(f"nav_{t}"))).alias(t) for t in NAV_TYPES]
-    )
-    newest = _newest_per_origin(per_month)
-    long = newest.select(
-        "origin",
-        F.inline(F.array(*[F.struct(F.lit(t).alias("nav_type"), F.col(t).alias("_total")) for t in NAV_TYPES])),
-    ).where(F.col("_total").isNotNull())
+    rows = _newest_rows(for_origin(fact, origin)).where(exprs.on_devices(devices))
+    totals = rows.groupBy("origin").agg(*[F.sum(f"nav_{t}").alias(t) for t in NAV_TYPES])
     all_types = sum((F.coalesce(F.col(t), F.lit(0.0)) for t in NAV_TYPES), F.lit(0.0))
-    totals = newest.select("origin", all_types.alias("_all"))
-    return long.join(totals, "origin").select(
-        "origin", "nav_type", F.try_divide(F.col("_total"), F.col("_all")).alias("share")
+    types = [F.struct(F.lit(t).alias("nav_type"), F.col(t).alias("total")) for t in NAV_TYPES]
+    return (
+        totals.select("origin", all_types.alias("all_types"), F.inline(F.array(*types)))
+        .where(F.col("total").isNotNull())
+        .select("origin", "nav_type", F.try_divide("total", "all_types").alias("share"))
     )
 
 
@@ -185,14 +171,14 @@ def sites_without_data(fact: DataFrame, registry: DataFrame) -> DataFrame:
     """Active registry sites without rows in the latest month, with their last month.
 
     The latest month is the fact table's; a site has a row in it exactly when its own
-    newest month equals it.
+    newest month equals it. Fact rows of other sites are left out before the aggregation.
     """
     latest = latest_month_col(fact)
-    last = fact.groupBy("origin").agg(F.max("yyyymm").alias("last_month"))
     active = registry.where(F.col("is_active")).select("origin").distinct()
+    of_active = fact.select("origin", "yyyymm").join(broadcast_if_small(active), "origin", "left_semi")
+    last = of_active.groupBy("origin").agg(F.max("yyyymm").alias("last_month"))
     return (
-        broadcast_if_small(active)
-        .join(last, "origin", "left")
+        active.join(last, "origin", "left")
         .where(F.col("last_month").isNull() | (F.col("last_month") != latest))
         .select("origin", "last_month")
     )
@@ -204,12 +190,9 @@ def attribute_drift(fact: DataFrame, registry: DataFrame) -> DataFrame:
     Per origin and attribute, the set of distinct values on the newest month's rows is
     compared with the set on the registry rows (NULL read as ''), exactly as text.
     """
-    def value_sets(df: DataFrame) -> list[Column]:
-        return [F.collect_set(F.coalesce(F.col(a), F.lit(""))).alias(a) for a in REGISTRY_ATTRIBUTES]
-
-    per_month = fact.groupBy("origin", "yyyymm").agg(*value_sets(fact))
-    newest = _newest_per_origin(per_month)
-    reg = registry.groupBy("origin").agg(*value_sets(registry))
+    value_sets = [F.collect_set(F.coalesce(F.col(a), F.lit(""))).alias(a) for a in REGISTRY_ATTRIBUTES]
+    newest = _newest_rows(fact).groupBy("origin", "yyyymm").agg(*value_sets)
+    reg = registry.groupBy("origin").agg(*value_sets)
     joined = newest.alias("f").join(reg.alias("r"), "origin")
     structs = [
         F.struct(
