@@ -1,7 +1,8 @@
 """Registry cleaning: audit, quarantine, normalise, de-duplicate and conform CSV rows.
 
-Input rows carry every CSV field as text plus ``line_no`` (file order) and ``file_name``,
-as produced by ``sources.registry_csv.read_registry_csv``. Problems only warn: origins
+Input rows carry every CSV field as text plus ``file_name`` and ``line_no``, as produced by
+``sources.registry_csv.read_registry_csv``. The first of several rows is the one in the first
+file by name, then on the first line. Problems only warn: origins
 without https:// still load. Only rows without an origin are held back.
 """
 
@@ -22,6 +23,10 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 AUDIT_ISSUES = ("missing_https", "duplicate")
 
 
+def _place() -> Column:
+    return F.struct("file_name", "line_no")
+
+
 def has_origin() -> Column:
     return F.col("origin").isNotNull() & (F.col("origin") != "")
 
@@ -39,27 +44,27 @@ def normalized_origin(c: Column | None = None) -> Column:
 
 
 def _first_line_per_origin(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("_norm").agg(F.min("line_no").alias("_first_line"))
+    return rows.groupBy("_norm").agg(F.min("_place").alias("_first"))
 
 
 def audit_registry(text_rows: DataFrame, examples: int = 5) -> DataFrame:
-    """Warnings for one registry file: origins lacking https:// and duplicate origins.
+    """Warnings for registry files: origins lacking https:// and duplicate origins.
 
     ``missing_https`` counts rows whose raw origin does not start with 'https://';
     ``duplicate`` counts rows whose normalised origin repeats an earlier row's. Rows
-    without an origin count under neither. Examples are the first few by ``line_no``.
+    without an origin count under neither. Examples are the first few by file and line.
     The earliest line per origin comes from an aggregate, not a window, so an origin
     repeated very often does not land in one task.
     """
     spark = text_rows.sparkSession
-    rows = text_rows.where(has_origin()).select("line_no", "origin", normalized_origin().alias("_norm"))
+    rows = text_rows.where(has_origin()).select(_place().alias("_place"), "origin", normalized_origin().alias("_norm"))
     firsts = _first_line_per_origin(rows)
-    dups = rows.join(firsts, "_norm").where(F.col("line_no") > F.col("_first_line"))
+    dups = rows.join(firsts, "_norm").where(F.col("_place") > F.col("_first"))
     flagged = rows.where(~F.col("origin").startswith("https://")).select(
-        F.lit("missing_https").alias("issue"), "line_no", F.col("origin").alias("_example")
-    ).unionByName(dups.select(F.lit("duplicate").alias("issue"), "line_no", F.col("_norm").alias("_example")))
+        F.lit("missing_https").alias("issue"), "_place", F.col("origin").alias("_example")
+    ).unionByName(dups.select(F.lit("duplicate").alias("issue"), "_place", F.col("_norm").alias("_example")))
     counts = flagged.groupBy("issue").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("issue").orderBy("line_no")
+    order = Window.partitionBy("issue").orderBy("_place")
     firsts_ex = (
         flagged.withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") <= examples)
@@ -78,14 +83,14 @@ def normalize_origins(text_rows: DataFrame) -> DataFrame:
     return text_rows.withColumn("origin", normalized_origin())
 
 
-def dedupe_registry(rows: DataFrame, order: str = "line_no") -> DataFrame:
-    """Keep the first row (smallest ``order``) per origin.
+def dedupe_registry(rows: DataFrame) -> DataFrame:
+    """Keep the first row per origin.
 
     ``min_by`` is an aggregate with a partial step before the shuffle, so it keeps the
     first row exactly, unlike ``dropDuplicates``, and a repeated origin costs no window.
     """
     others = [c for c in rows.columns if c != "origin"]
-    return rows.groupBy("origin").agg(F.min_by(F.struct(*others), F.col(order)).alias("_r")).select(
+    return rows.groupBy("origin").agg(F.min_by(F.struct(*others), _place()).alias("_r")).select(
         "origin", *[F.col(f"_r.{c}").alias(c) for c in others]
     )
 

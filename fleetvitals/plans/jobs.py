@@ -2,7 +2,8 @@
 
 A warehouse folder holds ``origins``, ``cwv_monthly``, ``device_summary``,
 ``registry_drop`` and ``query_jobs`` as ``<name>.parquet`` (see ``sources.tables``). The
-read-only jobs take ``(spark, tables_dir)`` and return a lazy DataFrame; the loading jobs
+read-only jobs take ``(spark, tables_dir)`` and return a lazy DataFrame. Where they have them, ``month``
+picks another month than the latest, ``devices`` the devices that count and ``origin`` one site. The loading jobs
 write into the warehouse they are given and return what they did.
 """
 
@@ -10,11 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.metrics import DEVICES
 from fleetvitals.operators import extract, fleet, quality, registry, report, sites, usage
 from fleetvitals.plans import loads
 from fleetvitals.plans.storage import FactTable, RegistryTable, create_tables
@@ -118,6 +121,12 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validation_report(w.fact, w.registry).to_frame(spark)
 
 
+def require_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``validation_report`` for schedulers: raises ``ValidationFailed`` when the overall verdict is a fail."""
+    w = _w(spark, tables_dir)
+    return quality.require_valid(w.fact, w.registry).to_frame(spark)
+
+
 def duplicate_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin-device-month keys held by several fact rows."""
     return quality.duplicate_fact_keys(_w(spark, tables_dir).fact)
@@ -125,54 +134,54 @@ def duplicate_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Fleet dashboards ----------------------------------------------------------------------
 
-def pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rates(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's good rate for each of the five vitals."""
-    return fleet.pass_rates(_w(spark, tables_dir).fact)
+    return fleet.pass_rates(_w(spark, tables_dir).fact, devices)
 
 
-def site_pass_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_pass_fail(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's sites passing and failing all three core vitals."""
-    return fleet.site_pass_fail(_w(spark, tables_dir).fact)
+    return fleet.site_pass_fail(_w(spark, tables_dir).fact, devices)
 
 
-def site_pass_fail_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_pass_fail_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Per month: sites passing and failing all three core vitals."""
-    return fleet.site_pass_fail_trend(_w(spark, tables_dir).fact)
+    return fleet.site_pass_fail_trend(_w(spark, tables_dir).fact, devices)
 
 
-def pass_rates_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rates_by_device(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's core rates, all-three rate, sites and mean p75s per device."""
-    return fleet.pass_rates_by_device(_w(spark, tables_dir).fact)
+    return fleet.pass_rates_by_device(_w(spark, tables_dir).fact, devices)
 
 
-def pass_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rate_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Per month: good rates of the three core vitals."""
-    return fleet.pass_rate_trend(_w(spark, tables_dir).fact)
+    return fleet.pass_rate_trend(_w(spark, tables_dir).fact, devices)
 
 
-def p75_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def p75_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Per month and vital: mean p75."""
-    return fleet.p75_trend(_w(spark, tables_dir).fact)
+    return fleet.p75_trend(_w(spark, tables_dir).fact, devices)
 
 
-def pass_rates_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rates_by_brand(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's core good rates per brand, weakest LCP first."""
-    return fleet.pass_rates_by_brand(_w(spark, tables_dir).fact)
+    return fleet.pass_rates_by_brand(_w(spark, tables_dir).fact, devices)
 
 
-def brand_pass_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def brand_pass_rate_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Per month and brand: core good rates."""
-    return fleet.brand_pass_rate_trend(_w(spark, tables_dir).fact)
+    return fleet.brand_pass_rate_trend(_w(spark, tables_dir).fact, devices)
 
 
-def pass_rates_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rates_by_group(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's core good rates per dealer group."""
-    return fleet.pass_rates_by_group(_w(spark, tables_dir).fact)
+    return fleet.pass_rates_by_group(_w(spark, tables_dir).fact, devices)
 
 
-def pass_rates_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rates_by_region(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's core good rates per region."""
-    return fleet.pass_rates_by_region(_w(spark, tables_dir).fact)
+    return fleet.pass_rates_by_region(_w(spark, tables_dir).fact, devices)
 
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,46 +195,46 @@ def classify_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.classify_vitals(_w(spark, tables_dir).fact)
 
 
-def fleet_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fleet_distribution(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's mean share of good, middle and poor page loads per core vital."""
-    return fleet.fleet_distribution(_w(spark, tables_dir).fact)
+    return fleet.fleet_distribution(_w(spark, tables_dir).fact, devices)
 
 
-def worst_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worst_sites(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """The 25 worst rows per core vital in the latest month."""
-    return fleet.worst_sites(_w(spark, tables_dir).fact)
+    return fleet.worst_sites(_w(spark, tables_dir).fact, devices)
 
 
 # Drill-downs ---------------------------------------------------------------------------
 
-def site_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_info(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Per site: dealer details from its newest fact rows."""
-    return sites.site_info(_w(spark, tables_dir).fact)
+    return sites.site_info(_w(spark, tables_dir).fact, origin=origin)
 
 
-def site_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_status(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per site: mean p75 LCP, INP and CLS in its newest month."""
-    return sites.site_status(_w(spark, tables_dir).fact)
+    return sites.site_status(_w(spark, tables_dir).fact, devices, origin=origin)
 
 
-def site_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per site, month and vital: mean p75."""
-    return sites.site_trend(_w(spark, tables_dir).fact)
+    return sites.site_trend(_w(spark, tables_dir).fact, devices, origin=origin)
 
 
-def site_distribution_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_distribution_trend(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per site, month and core vital: good, middle and poor shares."""
-    return sites.site_distribution_trend(_w(spark, tables_dir).fact)
+    return sites.site_distribution_trend(_w(spark, tables_dir).fact, devices, origin=origin)
 
 
-def site_device_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_device_breakdown(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Per site and device of its newest month: mean p75s."""
-    return sites.site_device_breakdown(_w(spark, tables_dir).fact)
+    return sites.site_device_breakdown(_w(spark, tables_dir).fact, origin=origin)
 
 
-def site_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_navigation(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES, origin: str | None = None) -> DataFrame:
     """Per site: share of page loads by navigation type in its newest month."""
-    return sites.site_navigation(_w(spark, tables_dir).fact)
+    return sites.site_navigation(_w(spark, tables_dir).fact, devices, origin=origin)
 
 
 def sites_with_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,51 +256,51 @@ def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Month over month ----------------------------------------------------------------------
 
-def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fleet_summary(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's fleet health with changes from the month before."""
     w = _w(spark, tables_dir)
-    return report.fleet_summary(w.fact, w.registry)
+    return report.fleet_summary(w.fact, w.registry, month)
 
 
-def regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regressions(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's pairs that went from good to poor."""
-    return report.regressions(_w(spark, tables_dir).fact)
+    return report.regressions(_w(spark, tables_dir).fact, month)
 
 
-def improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def improvements(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's pairs that went from poor to good."""
-    return report.improvements(_w(spark, tables_dir).fact)
+    return report.improvements(_w(spark, tables_dir).fact, month)
 
 
-def largest_increases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def largest_increases(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """The ten largest LCP rises from the month before."""
-    return report.largest_increases(_w(spark, tables_dir).fact)
+    return report.largest_increases(_w(spark, tables_dir).fact, month)
 
 
-def worst_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worst_offenders(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's rows in the worst five on any core vital, with all ranks."""
-    return report.worst_offenders(_w(spark, tables_dir).fact)
+    return report.worst_offenders(_w(spark, tables_dir).fact, month)
 
 
-def worst_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worst_by_metric(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's five worst rows per core vital."""
-    return report.worst_by_metric(_w(spark, tables_dir).fact)
+    return report.worst_by_metric(_w(spark, tables_dir).fact, month)
 
 
-def transition_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transition_digest(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Per transition category: count and first examples."""
-    return report.transition_digest(_w(spark, tables_dir).fact)
+    return report.transition_digest(_w(spark, tables_dir).fact, month)
 
 
-def site_month_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_month_pairs(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """Latest month's rows paired with the month before, with deltas."""
-    return report.site_month_pairs(_w(spark, tables_dir).fact)
+    return report.site_month_pairs(_w(spark, tables_dir).fact, month)
 
 
-def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_report(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
     """The latest month's report as ordered lines."""
     w = _w(spark, tables_dir)
-    return report.monthly_report(w.fact, w.registry)
+    return report.monthly_report(w.fact, w.registry, month)
 
 
 # Registry ------------------------------------------------------------------------------
@@ -385,7 +394,8 @@ def run_rebuild_history(spark: SparkSession, warehouse_dir: str, start: int | No
 
 
 def run_setup_tables(spark: SparkSession, warehouse_dir: str, database: str = "fleetvitals") -> DataFrame:
-    """Create the namespace, the registry and the month-partitioned fact table if absent."""
+    """Create the namespace, the registry and the month-partitioned fact table if absent, over the files that
+    this warehouse's loads write."""
     return create_tables(spark, database, warehouse_dir)
 
 

@@ -43,8 +43,9 @@ def load_month(source: DataFrame, registry_df: DataFrame, fact: FactTable, month
     """Load one month (default: the source's newest) into the fact table.
 
     Inserts when the month has no rows, skips when it has, replaces when forced (even
-    with no new rows, which empties the month). Other months never change. Warns when
-    zero rows are written and logs the month's extraction summary.
+    with no new rows, which empties the month). Other months never change. An insert, too,
+    commits the month as a whole, so that a load that died leaves nothing that the next one would
+    skip. Warns when zero rows are written and prints the month's extraction summary.
     """
     m = month if month is not None else _max_month(source)
     if m is None:
@@ -52,7 +53,7 @@ def load_month(source: DataFrame, registry_df: DataFrame, fact: FactTable, month
     existing = fact.month_rows(m)
     rows = extract.extract_month(source, registry_df, m, now)
     if existing == 0:
-        action, written = "insert", fact.append(rows)
+        action, written = "insert", fact.overwrite_months(rows)
     elif not force:
         log.info("month %d already has %d rows; skipping (force to replace)", m, existing)
         return Row(yyyymm=m, action="skip", rows=0, existing=existing)
@@ -60,8 +61,8 @@ def load_month(source: DataFrame, registry_df: DataFrame, fact: FactTable, month
         action, written = "replace", fact.replace_month(rows, m)
     if written == 0:
         log.warning("month %d: zero rows written; is the registry loaded and the month published?", m)
-    for line in extract.extraction_summary(fact.read(), m).collect():
-        log.info("summary %d: %s", m, line.asDict())
+    print(f"Month {m}: {written} rows written")
+    extract.extraction_summary(fact.read(), m).show(truncate=False)
     return Row(yyyymm=m, action=action, rows=written, existing=existing)
 
 
@@ -158,28 +159,27 @@ def rebuild_history(spark: SparkSession, source: DataFrame, registry_df: DataFra
 def load_registry_full(text_rows: DataFrame, table: RegistryTable, now: datetime | None = None) -> Row:
     """Replace the registry with one cleaned registry file.
 
-    Logs the audit warnings and quarantined rows without stopping, then writes the
-    normalised, de-duplicated, conformed rows. Re-running gives the same table.
+    Logs the audit warnings and stores the rows without an origin beside the registry, then
+    writes the normalised, de-duplicated, conformed rows. Re-running gives the same tables.
     """
-    _warn(text_rows)
+    _quarantine(text_rows, table, append=False)
     return table.write(registry.clean_registry(text_rows, now), append=False)
 
 
 def load_registry_append(text_rows: DataFrame, table: RegistryTable, now: datetime | None = None) -> Row:
     """Append a file of new dealers, cleaned within the file, without checking rows
     already in the registry (an origin already present is added again)."""
-    _warn(text_rows)
+    _quarantine(text_rows, table, append=True)
     return table.write(registry.clean_registry(text_rows, now), append=True)
 
 
-def _warn(text_rows: DataFrame) -> None:
+def _quarantine(text_rows: DataFrame, table: RegistryTable, append: bool) -> None:
     for r in registry.audit_registry(text_rows).collect():
         if r["n"]:
             log.warning("registry %s: %d rows, e.g. %s", r["issue"], r["n"], ", ".join(r["examples"]))
-    rejected = registry.registry_rejects(text_rows)
-    n = rejected.count()
+    n = table.write_rejects(registry.registry_rejects(text_rows), append)
     if n:
-        log.warning("registry: %d rows without an origin were quarantined", n)
+        log.warning("registry: %d rows without an origin went to %s", n, table.rejects_path)
 
 
 def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame, fact: FactTable,
@@ -194,7 +194,7 @@ def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame
         raise ValueError("the source has no rows")
     existing = fact.month_rows(m)
     if existing == 0:
-        action, written = "insert", fact.append(extract.extract_month(source, registry_df, m, now))
+        action, written = "insert", fact.overwrite_months(extract.extract_month(source, registry_df, m, now))
     else:
         action, written = "skip", 0
     table = fact.read()

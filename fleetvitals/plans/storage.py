@@ -13,6 +13,7 @@ import logging
 import os
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetvitals.sources import schemas
-from fleetvitals.sources.tables import shared_dir
+from fleetvitals.sources.tables import shared_dir, table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,26 @@ def _observed_write(df: DataFrame, label: str):
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _same_folder(one: str, other: str) -> bool:
+    a, b = urlsplit(one), urlsplit(other)
+    return a.path.rstrip("/") == b.path.rstrip("/") and (a.netloc == b.netloc or not a.netloc or not b.netloc)
+
+
+def refresh_catalog(spark: SparkSession, path: str) -> None:
+    """Let the catalogue's table over ``path``, if there is one, see what was written there.
+
+    Such a table stands in a database located at the warehouse folder, as ``create_tables`` makes it.
+    """
+    folder, file_name = os.path.split(path.rstrip("/"))
+    name = file_name.removesuffix(".parquet")
+    for database in spark.catalog.listDatabases():
+        table = f"`{database.name}`.`{name}`"
+        if _same_folder(database.locationUri, folder) and spark.catalog.tableExists(table):
+            if any(column.isPartition for column in spark.catalog.listColumns(table)):
+                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            spark.catalog.refreshTable(table)
+
+
 class FactTable:
     """The fact table stored at ``path``, partitioned by month."""
 
@@ -73,6 +94,7 @@ class FactTable:
         rows = self._checked(rows)
         observed, obs = _observed_write(self._layout(rows), "fact_append")
         observed.write.mode("append").partitionBy("yyyymm").parquet(self.path)
+        refresh_catalog(self.spark, self.path)
         return int(obs.get.get("rows", 0))
 
     def overwrite_months(self, rows: DataFrame) -> int:
@@ -85,6 +107,7 @@ class FactTable:
             .partitionBy("yyyymm")
             .parquet(self.path)
         )
+        refresh_catalog(self.spark, self.path)
         return int(obs.get.get("rows", 0))
 
     def replace_month(self, rows: DataFrame, month: int) -> int:
@@ -98,6 +121,7 @@ class FactTable:
         laid = rows.select(*schemas.FACT_COLUMNS).hint("rebalance").sortWithinPartitions(*CLUSTER_COLUMNS)
         observed, obs = _observed_write(laid.drop("yyyymm"), "fact_replace")
         observed.write.mode("overwrite").parquet(os.path.join(self.path, f"yyyymm={int(month)}"))
+        refresh_catalog(self.spark, self.path)
         return int(obs.get.get("rows", 0))
 
     def clear_months(self, months: Iterable[int]) -> None:
@@ -115,6 +139,7 @@ class FactTable:
         if months:
             with ThreadPoolExecutor(max_workers=min(8, len(months))) as pool:
                 list(pool.map(clear, months))
+            refresh_catalog(self.spark, self.path)
 
     @staticmethod
     def _checked(rows: DataFrame) -> DataFrame:
@@ -130,11 +155,12 @@ class FactTable:
 
 
 class RegistryTable:
-    """The site registry stored at ``path`` as one Parquet table."""
+    """The site registry stored at ``path`` as one Parquet table, with ``registry_rejects`` beside it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.rejects_path = os.path.join(os.path.dirname(path.rstrip("/")), "registry_rejects.parquet")
 
     def read(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path, schemas.ORIGINS)
@@ -149,41 +175,72 @@ class RegistryTable:
         )
         observed, obs = _observed_write(rows.hint("rebalance").sortWithinPartitions("origin"), "registry_write")
         observed.write.mode("append" if append else "overwrite").parquet(self.path)
+        refresh_catalog(self.spark, self.path)
         written = int(obs.get.get("rows", 0))
         total = self.read().count()
         log.info("registry: %d rows %s, %d in table", written, "appended" if append else "written", total)
         return Row(written=written, total=total)
 
+    def write_rejects(self, rows: DataFrame, append: bool = False) -> int:
+        """Store rows that could not load, for their owners to mend; returns how many."""
+        observed, obs = _observed_write(rows, "registry_rejects")
+        observed.write.mode("append" if append else "overwrite").parquet(self.rejects_path)
+        return int(obs.get.get("rows", 0))
+
 
-def _column_ddl(schema) -> str:
-    parts = []
-    for f in schema.fields:
-        parts.append(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}")
-    return ", ".join(parts)
+#: Parquet tables do not keep NOT NULL, so the catalogue marks a required column by this comment.
+REQUIRED = "required"
+
+
+def _column_ddl(schema: T.StructType) -> str:
+    return ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + ("" if f.nullable else f" NOT NULL COMMENT '{REQUIRED}'")
+        for f in schema.fields
+    )
+
+
+def _holds_files(spark: SparkSession, path: str, declared: T.StructType) -> bool:
+    """Whether files lie at ``path``. Raises if they lack a declared column or hold it with another type."""
+    try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+    # A partition column's type is guessed from folder names, not stored.
+    differing = [f.name for f in declared.fields if f.name != "yyyymm" and stored.get(f.name) != f.dataType]
+    if differing:
+        raise ValueError(f"{path} differs from the declared table in {differing}")
+    return True
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Create the namespace, the registry table and the month-partitioned fact table.
 
-    Each is created only if absent, so a repeated run leaves tables and rows alone.
-    Returns one row per column of the two tables: ``table_name, position, column_name,
-    data_type, required, is_partition``, in the declared column order.
+    The tables lie where the loads of the warehouse folder ``location`` write, so a query by name
+    sees every load. Each is created only if absent: a repeated run leaves tables and rows alone,
+    and rows that the folder already holds belong to the new tables. Stored files with other columns
+    raise an error. Returns one row per column of the two tables: ``table_name, position,
+    column_name, data_type, required, is_partition``, in order.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.origins ({_column_ddl(schemas.ORIGINS)}) "
-        f"USING parquet LOCATION '{os.path.join(location, 'origins')}'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.cwv_monthly ({_column_ddl(schemas.CWV_MONTHLY)}) "
-        f"USING parquet PARTITIONED BY (yyyymm) LOCATION '{os.path.join(location, 'cwv_monthly')}'"
-    )
+    for name, declared, partitioning in (
+        ("origins", schemas.ORIGINS, ""), ("cwv_monthly", schemas.CWV_MONTHLY, "PARTITIONED BY (yyyymm)"),
+    ):
+        path = table_path(location, name)
+        holds_files = _holds_files(spark, path, declared)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.{name} ({_column_ddl(declared)}) "
+            f"USING parquet {partitioning} LOCATION '{path}'"
+        )
+        if holds_files:
+            refresh_catalog(spark, path)
     rows = []
     for name, declared in (("origins", schemas.ORIGINS), ("cwv_monthly", schemas.CWV_MONTHLY)):
         stored = {c.name: c for c in spark.catalog.listColumns(f"{database}.{name}")}
         for pos, f in enumerate(declared.fields, start=1):
             c = stored[f.name]
-            rows.append((name, pos, f.name, c.dataType, not f.nullable, bool(c.isPartition)))
+            rows.append((name, pos, f.name, c.dataType, c.description == REQUIRED, bool(c.isPartition)))
     return spark.createDataFrame(
         rows,
         "table_name string, position int, column_name string, data_type string, required boolean, is_partition boolean",

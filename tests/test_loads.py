@@ -137,6 +137,32 @@ def test_setup_tables_is_repeatable(spark, workdir):
     assert required == [("cwv_monthly", "origin"), ("cwv_monthly", "yyyymm"), ("origins", "origin")]
 
 
+def test_catalogue_tables_see_what_loads_write(spark, setup, workdir):
+    src, reg, _ = setup
+    root = os.path.join(workdir, "warehouse")
+    create_tables(spark, "loaded_db", root)
+    fact = FactTable(spark, os.path.join(root, "cwv_monthly.parquet"))
+
+    def counts():
+        return {r[0]: r[1] for r in spark.sql("SELECT yyyymm, count(*) FROM loaded_db.cwv_monthly GROUP BY yyyymm").collect()}
+
+    assert counts() == {}
+    loads.load_month(src, reg, fact, 202512, now=NOW)
+    assert counts() == {202512: 2}
+    loads.backfill(src, reg, fact, 202511, 202601, now=NOW)
+    assert counts() == fact.month_counts() == {202511: 2, 202512: 2, 202601: 1}
+    create_tables(spark, "loaded_db", root)
+    assert counts() == fact.month_counts()
+    loads.load_month(src.where("yyyymm <> 202511"), reg, fact, 202511, force=True, now=NOW)
+    assert counts() == {202512: 2, 202601: 1}
+
+
+def test_setup_refuses_files_of_another_shape(spark, workdir):
+    spark.range(3).write.parquet(os.path.join(workdir, "origins.parquet"))
+    with pytest.raises(ValueError, match="origins.parquet differs"):
+        create_tables(spark, "misshapen_db", workdir)
+
+
 def test_fact_writes_refuse_rows_without_origin_or_month(spark, workdir):
     from tests.helpers import fact_frame, fact_row
 

@@ -119,3 +119,48 @@ def test_reader_numbers_lines_across_splits(spark, workdir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["origin"]) for r in rows) == [(i + 1, f"https://s{i}.example") for i in range(3000)]
+
+
+def _write(workdir, name, text):
+    path = os.path.join(workdir, name)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return path
+
+
+def test_reader_matches_columns_by_each_files_own_header(spark, workdir):
+    paths = [
+        _write(workdir, "a.csv", HEADER + "https://a.example,Alpha,,,,,,true,\n"),
+        _write(workdir, "b new.csv", "dealer_name,origin\nBeta,https://b.example\n"),
+    ]
+    for given in (paths, workdir):
+        rows = {r["origin"]: r for r in read_registry_csv(spark, given).collect()}
+        assert {o: (r["dealer_name"], r["line_no"]) for o, r in rows.items()} == {
+            "https://a.example": ("Alpha", 1), "https://b.example": ("Beta", 1),
+        }
+        assert rows["https://b.example"]["is_active"] is None
+
+
+def test_reader_refuses_any_file_without_origin(spark, workdir):
+    _write(workdir, "a.csv", HEADER + "https://a.example,Alpha,,,,,,true,\n")
+    _write(workdir, "b.csv", "site,dealer_name\nhttps://b.example,Beta\n")
+    with pytest.raises(MissingOriginColumn, match="b.csv"):
+        read_registry_csv(spark, workdir)
+
+
+def test_first_row_of_several_files_is_the_first_files(spark, workdir):
+    _write(workdir, "1.csv", HEADER + "https://x.example,X,,,,,,true,\nhttps://a.example,First,,,,,,true,\n")
+    _write(workdir, "2.csv", HEADER + "https://a.example/,Second,,,,,,true,\nhttps://a.example,Third,,,,,,true,\n")
+    text = read_registry_csv(spark, workdir)
+    kept = {r["origin"]: r["dealer_name"] for r in registry.clean_registry(text, NOW).collect()}
+    assert kept == {"https://x.example": "X", "https://a.example": "First"}
+    assert {r["issue"]: r["n"] for r in registry.audit_registry(text).collect()} == {"missing_https": 0, "duplicate": 2}
+
+
+def test_rows_without_origin_are_stored_beside_the_registry(spark, csv_dir, workdir):
+    table = RegistryTable(spark, os.path.join(workdir, "wh", "origins.parquet"))
+    text = read_registry_csv(spark, csv_dir)
+    for _ in range(2):
+        loads.load_registry_full(text, table, NOW)
+        stored = spark.read.parquet(os.path.join(workdir, "wh", "registry_rejects.parquet")).collect()
+        assert [tuple(r) for r in stored] == [(5, "dealers_full.csv", "missing_origin")]
