@@ -56,9 +56,11 @@ def test_extraction_broadcasts_the_registry(spark, tables):
     assert "BroadcastHashJoin" in plan_of(jobs.extract_month(spark, tables))
 
 
-def test_drill_downs_aggregate_before_windowing(spark, tables):
+def test_drill_downs_average_only_each_sites_newest_month(spark, tables):
     plan = plan_of(jobs.site_status(spark, tables))
-    assert plan.index("Window") < plan.rindex("HashAggregate")
+    assert "Window" not in plan
+    join = plan.index("LeftSemi")
+    assert "avg(" in plan[:join] and "avg(" not in plan[join:]
 
 
 def test_latest_month_prunes_partitions_of_a_partitioned_fact_table(spark, tables, workdir):
