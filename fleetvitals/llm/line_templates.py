@@ -6,50 +6,89 @@ and in longer lines also one of five equal stretches of words. Two lines with a
 thus differ in one place at most. A template that recurs in another document is boilerplate:
 it stays in the document with the smallest id and is dropped from the others.
 
-A document that would lose nearly all its text is not a carrier of boilerplate but a copy of
-another document. It is left whole, for near-duplicate removal to judge.
+A near duplicate of an earlier document is no carrier of boilerplate for the text they share: it keeps the lines
+that began in its original or in another copy of it, and loses those that both have from elsewhere. Copies thus
+stay as similar as they were, for near-duplicate removal to judge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.text import checkpointed
+from fleetvitals.llm.near_duplicates import SIMILAR_PERCENT
+from fleetvitals.llm.text import SHINGLE_WORDS, checkpointed, sent_if_small
 
 LEADING_WORDS = 3
 STRETCHES = 5
 LEAST_WORDS = 5
 LEAST_WORDS_OPEN = 10
-COPY_SHARE = 0.8
+#: A copy is at most so many times as long as its original, or as short.
+MOST_LENGTHS = 2
 
 
 def _with_templates(lines: DataFrame) -> DataFrame:
-    """``lines`` (id, line, words, count) as (id, line, templates), the hashes of each line's templates."""
+    """``lines`` (id, line, length, words, count) as (id, line, length, templates), the hashes of each line's templates."""
     edge = [(F.col("count") * part / STRETCHES).cast("int") for part in range(STRETCHES + 1)]
     parts = [F.xxhash64(F.slice("words", edge[i] + 1, edge[i + 1] - edge[i])).alias(f"part{i}") for i in range(STRETCHES)]
-    lines = lines.select("id", "line", "count", F.xxhash64("count", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), *parts)
+    lines = lines.select("id", "line", "length", "count", F.xxhash64("count", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), *parts)
     names = [f"part{i}" for i in range(STRETCHES)]
     opened = F.array(*[F.xxhash64(F.lit(i), "leaf", *names[:i], *names[i + 1 :]) for i in range(STRETCHES)])
     whole = F.array(F.xxhash64("leaf", *names))
-    return lines.select("id", "line", F.when(F.col("count") >= LEAST_WORDS_OPEN, opened).otherwise(whole).alias("templates"))
+    return lines.select("id", "line", "length", F.when(F.col("count") >= LEAST_WORDS_OPEN, opened).otherwise(whole).alias("templates"))
+
+
+def _shingles(text: Column) -> Column:
+    """The distinct shingles of a text as hashes, as near-duplicate removal cuts them."""
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.hash(F.slice(words, start, SHINGLE_WORDS))))
+
+    # As a lambda's argument the words are split once, not again for every shingle.
+    return F.transform(F.array(F.array_remove(F.split(F.lower(text), r"\s+"), "")), cut)[0]
+
+
+def _copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, original): the near duplicates among ``pairs`` (id, first), each with the first document of its line of
+    copies. ``texts`` has id and text."""
+    pairs = checkpointed(pairs)
+    firsts = pairs.select(F.col("first").alias("id")).distinct()
+    own = texts.join(sent_if_small(pairs), "id").select("id", "first", _shingles(F.col("text")).alias("own"))
+    others = texts.join(sent_if_small(firsts), "id").select(F.col("id").alias("first"), _shingles(F.col("text")).alias("other"))
+    both = F.size(F.array_intersect("own", "other"))
+    alike = 100 * both >= SIMILAR_PERCENT * (F.size("own") + F.size("other") - both)
+    copies = checkpointed(own.join(others, "first").where(alike).groupBy("id").agg(F.min("first").alias("original")))
+    while True:
+        onward = sent_if_small(copies.select(F.col("id").alias("original"), F.col("original").alias("onward")))
+        if copies.join(onward, "original").isEmpty():
+            return copies
+        further = copies.join(onward, "original", "left")
+        copies = checkpointed(further.select("id", F.coalesce("onward", "original").alias("original")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lines): the positions, from 0, of each document's lines whose template an earlier
-    document has. Lines of fewer than ``LEAST_WORDS`` words never count."""
-    lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "content")
-    )
+    """(id, lines): the positions, from 0, of each document's lines whose template began in an earlier document
+    that is no copy of the same text. Lines of fewer than ``LEAST_WORDS`` words never count."""
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lines = texts.select("id", F.length("text").alias("length"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     fields = F.regexp_replace(F.translate("content", "\t\r", "  "), "[0-9]+", "#")
-    lines = lines.select("id", "line", F.split(F.trim(fields), " ").alias("words"))
-    lines = lines.select("id", "line", "words", F.size("words").alias("count")).where(F.col("count") >= LEAST_WORDS)
+    lines = lines.select("id", "line", "length", F.split(F.trim(fields), " ").alias("words"))
+    lines = lines.select("*", F.size("words").alias("count")).where(F.col("count") >= LEAST_WORDS)
     lines = checkpointed(_with_templates(lines))
-    lines = lines.select("id", "line", F.explode("templates").alias("template"))
+    lines = lines.select("id", "line", "length", F.explode("templates").alias("template"))
     recurring = (
-        lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+        lines.groupBy("template")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("length", "id").alias("first_length"))
+        .where("first < last").drop("last")
     )
-    later = lines.join(recurring.select("template", "first"), "template").where("id > first")
+    later = checkpointed(lines.join(recurring, "template").where("id > first").drop("template"))
+    shorter, longer = F.least("length", "first_length"), F.greatest("length", "first_length")
+    copies = _copies(later.where(longer <= MOST_LENGTHS * shorter).select("id", "first").distinct(), texts)
+    copies = sent_if_small(copies)
+    began = copies.select(F.col("id").alias("first"), F.col("original").alias("began"))
+    later = later.join(copies, "id", "left").join(began, "first", "left")
+    later = later.where(F.coalesce("original", "id") != F.coalesce("began", "first"))
     return later.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -66,9 +105,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     content = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "lines")
     rest = F.array_join(F.transform(kept, lambda line: F.get(content, line)), "\n")
-    rows = rows.select("row", "lines", F.when(F.col("lines").isNotNull(), rest).alias("rest"))
-    cleaned = F.col("lines").isNotNull() & (F.length("rest") > (1 - COPY_SHARE) * F.length(text))
     columns = {name: F.col("row")[name] for name in docs.columns}
-    columns[text_col] = F.when(cleaned, F.col("rest")).otherwise(text)
-    columns["n_dropped_lines"] = F.when(cleaned, F.size("lines")).otherwise(0).cast("bigint")
+    columns[text_col] = F.when(F.col("lines").isNotNull(), rest).otherwise(text)
+    columns["n_dropped_lines"] = F.when(F.col("lines").isNotNull(), F.size("lines")).otherwise(0).cast("bigint")
     return rows.select(*[column.alias(name) for name, column in columns.items()])

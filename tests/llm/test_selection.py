@@ -67,6 +67,18 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert line_templates.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _line(name, count):
+    return " ".join(f"{name}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(count))
+
+
+def test_copies_lose_the_lines_that_their_original_loses(spark):
+    passage, own = _line("p", 40), "\n".join(_line(name, 60) for name in "qrs")
+    texts = {1: f"{_line('a', 60)}\n{passage}", 2: f"{own}\n{passage}", 3: f"{own}\n{passage}", 4: f"{own}\n{passage}\none more"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(docs).collect()}
+    assert rows == {1: texts[1], 2: own, 3: own, 4: f"{own}\none more"}
+
+
 def test_archive_returns_every_page_and_writes_standard_files(spark, workdir):
     page = "<p>Grüße</p>\r\n\r\n" * 20
     pages = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x"}
