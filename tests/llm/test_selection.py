@@ -79,6 +79,14 @@ def test_copies_lose_the_lines_that_their_original_loses(spark):
     assert rows == {1: texts[1], 2: own, 3: own, 4: f"{own}\none more"}
 
 
+def test_short_documents_lose_shared_passages_too(spark):
+    passage = _line("p", 40)
+    texts = {1: f"{_line('a', 60)}\n{passage}", 2: f"{passage}\n{_line('b', 9)}", 3: passage}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(docs).collect()}
+    assert rows == {1: texts[1], 2: _line("b", 9), 3: ""}
+
+
 def test_archive_returns_every_page_and_writes_standard_files(spark, workdir):
     page = "<p>Grüße</p>\r\n\r\n" * 20
     pages = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x"}
