@@ -42,8 +42,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's part in the mix, in words, for a loader to read it that often."""
-    return source_mix.mix_documents(docs)
+    """The mixed corpus: the text that each document gives, repetitions included, and its part in words."""
+    return source_mix.mixed_texts(docs)
 
 
 STAGES = [

@@ -40,18 +40,18 @@ def source_targets(sources: DataFrame, most_epochs: float = MOST_EPOCHS, total:
         level = max(level, left / state["free"])
 
 
-def mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", seed: int = SEED, carried: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (``id_col``, source, size) with source_size, target and ``taken``, the words that the
     mix takes from each document, repetitions counted.
 
     ``targets`` has one row per source; a missing source is a source of its own. A source's words add
     up to its target, rounded: only the last document in its random order gives a part of itself.
-    Runs with one seed take the same words.
+    Runs with one seed take the same words. Columns named in ``carried`` come along.
     """
     # A missing source is named by a flag beside an empty name, so that one hash partitioning serves every step.
     name, missing = F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("missing")
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
-    rows = docs.select(id_col, name, missing, "size", draw.alias("draw"), F.pmod(draw, F.lit(BINS)).alias("bin"))
+    rows = docs.select(id_col, name, missing, "size", draw.alias("draw"), F.pmod(draw, F.lit(BINS)).alias("bin"), *carried)
     of_bin = ["name", "missing", "bin"]
     before = (Window.unboundedPreceding, -1)
     within = Window.partitionBy(of_bin).orderBy("draw", id_col, "size").rowsBetween(*before)
@@ -66,20 +66,41 @@ def mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", seed: int =
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("bigint")))
     return rows.join(bins, of_bin).select(
         id_col, F.when(~F.col("missing"), F.col("name")).alias("source"), "size", "source_size", "target",
-        (F.col("epochs") * F.col("size") + part).cast("bigint").alias("taken"),
+        (F.col("epochs") * F.col("size") + part).cast("bigint").alias("taken"), *carried,
     )
 
 
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``docs`` as (id, source, size, text)."""
+    size = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.col(text_col).alias("text"))
+
+
+def _targets(docs: DataFrame, weights: int) -> DataFrame:
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return source_targets(docs.groupBy("source").agg(F.sum("size").alias("size")).withColumn("weight", place % weights + 1))
+
+
 def mix_documents(docs: DataFrame, weights: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Every document's part in a mix: ``id_col``, source, size, source_size, target and taken.
 
     A size is the number of words between ASCII white space, 0 for a missing text. Sources in the order
     of their code points, a missing source last, weigh 1, 2, ... up to ``weights``, and again from 1.
     """
-    docs = checkpointed(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
-    ))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    sources = docs.groupBy("source").agg(F.sum("size").alias("size")).withColumn("weight", place % weights + 1)
-    return mix(docs, source_targets(sources), "id").withColumnRenamed("id", id_col)
+    docs = checkpointed(_sized(docs, id_col, text_col, source_col).drop("text"))
+    return mix(docs, _targets(docs, weights), "id").withColumnRenamed("id", id_col)
+
+
+def mixed_texts(docs: DataFrame, weights: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: the rows of ``mix_documents`` that give any words, with these words as ``text_col``.
+
+    A text is repeated as often as it is taken whole, each time on a new line, and then once more up to the
+    last word taken. It has ``taken`` words.
+    """
+    docs = _sized(docs, id_col, text_col, source_col)
+    rows = mix(docs, _targets(docs, weights), "id", carried=("text",)).where("taken > 0")
+    whole, rest = F.floor(F.col("taken") / F.col("size")).cast("int"), (F.col("taken") % F.col("size")).cast("int")
+    # Cut at the ends of words, so that the white space between them stays.
+    begun = F.array_join(F.slice(F.split("text", r"(?<=\S)(?=\s)"), 1, rest), "")
+    parts = F.concat(F.array_repeat("text", whole), F.when(rest > 0, F.array(begun)).otherwise(F.array().cast("array<string>")))
+    return rows.withColumn("text", F.array_join(parts, "\n")).withColumnsRenamed({"id": id_col, "text": text_col})

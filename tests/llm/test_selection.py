@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetvitals.llm import line_templates, page_archive, source_mix, url_reputation
 
 
@@ -33,6 +34,21 @@ def test_mix_takes_each_target_exactly_and_again(spark):
     assert source_mix.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_holds_the_words_taken(spark):
+    docs = [(i, ["x", "y", None][i % 3], " ".join(f"w{i}n{k}\n" for k in range(i % 7))) for i in range(60)] + [(500, "x", None), (501, "long", "w \t" * 900)]
+    docs = spark.createDataFrame(docs + docs[:9], "doc_id long, source string, text string")
+    rows = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    counts = source_mix.mix_documents(docs).where("taken > 0").collect()
+    assert sorted(str(r[:6]) for r in rows) == sorted(str(r[:6]) for r in counts)
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    for r in rows:
+        whole, rest = divmod(r["taken"], r["size"])
+        text = texts[r["doc_id"]]
+        assert r["text"].split() == text.split() * whole + text.split()[:rest]
+        assert r["text"].startswith(text if whole else text[:1])
+    assert any(r["taken"] % r["size"] for r in rows) and any(r["taken"] > r["size"] for r in rows)
+
+
 def test_longest_rule_decides_and_reputation_decides_the_rest(spark):
     rules = [url_reputation.Rule("allow", "com"), url_reputation.Rule("block", "example.com", "/en/"), url_reputation.Rule("block", "net", "/es/")]
     urls = {
