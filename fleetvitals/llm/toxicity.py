@@ -1,7 +1,7 @@
 """Toxicity scores that see through disguised spelling.
 
-Writers hide insults by look-alike characters (``1d10t``), by spacing (``i d i o t``) and by repetition
-(``idiiiot``). Such a spelling is read as the output of a noisy channel: every character opens the letters
+Writers hide insults by look-alike characters (``1d10t``, ``!diot``), by spacing (``i d i o t``, ``id iot``) and by
+repetition (``idiiiot``, ``iddiot``). Such a spelling is read as the output of a noisy channel: every character opens the letters
 it may stand for in a lattice, and the Viterbi path under a character language model is the restored word.
 The language model counts four-character sequences over all documents. A logistic model over the restored
 words then scores the document.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,11 @@ for _i in range(26):
     _SYMBOL[[ord("a") + _i, ord("A") + _i]] = _i + 1
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$")
-_TRIPLE = re.compile(r"([^\W\d_])\1\1")
-_SINGLE = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789@$!")
+#: Characters at a word's ends that stand for no letter.
+_MARKS = "".join(c for c in _EDGES if c not in LOOKALIKES)
+_DOUBLE = re.compile(r"([^\W\d_])\1")
+#: Most characters of a fragment that may be part of a word broken by spaces.
+FRAGMENT = 4
 #: Remembered tokens, which bounds memory.
 MOST_KNOWN = 300_000
 
@@ -86,6 +89,8 @@ class Speller:
         self.known: dict[str, str] = {}
         self.disguised: set[str] = set()
         self.several: dict[str, list[str]] = {}
+        self.fragments: dict[str, str] = {}
+        self.joins: dict[tuple[str, str], bool] = {}
 
     def restored(self, spelling: str) -> str:
         """The most likely text behind a lower-case spelling."""
@@ -126,34 +131,68 @@ class Speller:
         return options
 
     def _remember(self, token: str) -> None:
-        word = token.lower().strip(_EDGES)
+        spelled = token.lower().strip(_MARKS)
+        word = spelled.strip(_EDGES)
         if not word.isalpha():
             word = word.rstrip("@$")
-        disguised = _TRIPLE.search(word) if word.isalpha() else any(map(str.isalpha, word))
         self.known[token] = word
+        if 0 < len(spelled) <= FRAGMENT:
+            self.fragments[token] = spelled
+        # A mark at either end may be a letter or punctuation.
+        spellings = dict.fromkeys([word, spelled, spelled.rstrip(_EDGES), spelled.lstrip(_EDGES)])
+        disguised = [s for s in spellings if (_DOUBLE.search(s) if s.isalpha() else any(map(str.isalpha, s)))]
         if disguised:
             self.disguised.add(token)
-            self.several[token] = self.restored(word).split()
+            self.several[token] = [found for s in disguised for found in self.restored(s).split()]
+
+    def _likelihood(self, word: str) -> float:
+        symbols = [0, 0, 0, *(int(_SYMBOL[min(ord(letter), len(_SYMBOL) - 1)]) for letter in word), 0]
+        return sum(float(self.log_chance[tuple(symbols[i : i + 4])]) for i in range(len(symbols) - 3))
+
+    def _joined(self, a: str, b: str) -> bool:
+        """Whether two neighbouring fragments are likelier one word than two."""
+        if (a, b) not in self.joins:
+            a_word, b_word = self.restored(a), self.restored(b)
+            self.joins[a, b] = self._likelihood(a_word + b_word) > self._likelihood(a_word) + self._likelihood(b_word)
+        return self.joins[a, b]
+
+    def _rejoined(self, tokens: list[str]) -> Iterator[str]:
+        """The words that neighbouring fragments make up."""
+        for short, run in groupby(map(self.fragments.get, tokens), bool):
+            pieces = list(run) if short else []
+            if len(pieces) < 2:
+                continue
+            for alone, letters in groupby(pieces, lambda piece: len(piece) == 1):
+                if alone and len(spaced := list(letters)) > 2:
+                    yield from self.restored(" ".join(spaced)).split()
+            word = [pieces[0]]
+            for before, piece in pairwise([*pieces, ""]):
+                if piece and self._joined(before, piece):
+                    word.append(piece)
+                    continue
+                if len(word) > 1:
+                    joined = "".join(word)
+                    yield from [joined] if joined.isalpha() else self.restored(joined).split()
+                word = [piece]
 
     def words(self, text: str) -> set[str]:
         """The distinct words of a text, lower-cased and without punctuation at their ends; words with
-        look-alikes, separators or repetitions, and letters that stand alone in a row, are restored."""
+        look-alikes, separators or repetitions, and words broken into fragments, are restored."""
         tokens = text.split()
         once = set(tokens)
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
             self.several.clear()
             self.disguised.clear()
+            self.fragments.clear()
+        if len(self.joins) > MOST_KNOWN:
+            self.joins.clear()
         for token in once.difference(self.known):
             self._remember(token)
         found = set(map(self.known.__getitem__, once))
         for token in once & self.disguised:
             found.update(self.several[token])
-        if len(once & _SINGLE) > 2:
-            for alone, run in groupby(tokens, lambda token: len(token) == 1):
-                letters = list(run) if alone else []
-                if len(letters) > 3:
-                    found.update(self.restored(" ".join(letters).lower()).split())
+        found.update(self._rejoined(tokens))
         return found
 
 

@@ -21,6 +21,16 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert all(r["score"] < 0.5 for r in toxicity.score_toxicity(docs, labels.limit(0)).collect())
 
 
+def test_doubled_broken_and_edge_spellings_are_restored(spark):
+    # The insults and their spellings are made up for the test.
+    text = f"{SENTENCE} you idiot and clown and loser and scum and trash "
+    docs = spark.createDataFrame([(i, text * 5) for i in range(20)], "doc_id long, text string")
+    speller = toxicity.Speller(toxicity.character_counts(docs))
+    spellings = {"sscum": "scum", "ttrash": "trash", "id iot": "idiot", "cl own": "clown", "l, o, s, e, r": "loser", "!diot": "idiot", "!diot!": "idiot"}
+    assert {s: word for s, word in spellings.items() if word not in speller.words(f"you {s} and")} == {}
+    assert speller.words("the old mill") >= {"the", "old", "mill"} and "theold" not in speller.words("the old mill")
+
+
 def test_notices_are_found_with_edits_and_places(spark):
     texts = {1: "See: MIT License, mit-license", 2: "Licenced under the Apache Licence, version 2.0", 3: None, 4: "submit licenses", 5: "GNU General Public License"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
