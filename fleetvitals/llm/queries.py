@@ -15,8 +15,10 @@ from fleetvitals.llm import (
     line_quality,
     line_templates,
     near_duplicates,
+    packing,
     page_archive,
     page_text,
+    source_divergence,
     source_mix,
     toxicity,
     url_reputation,
@@ -32,6 +34,7 @@ URL_RULES = (
     url_reputation.Rule("block", "net", "/fr/"),
 )
 TOXIC_SCORE = 0.5
+TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +105,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every document, and whether it is kept."""
     return line_quality.line_quality(_table(spark, folder, "documents")).drop("clean_text")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1,024 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), TOKENIZER)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from the other sources of its language, and its ten most telling terms."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
