@@ -136,8 +136,9 @@ def _nodes_on_paths(starts: np.ndarray, jumps: list[np.ndarray]) -> np.ndarray:
 
 def _stretches(batches: Iterator[pa.RecordBatch], crossings: dict) -> Iterator[tuple[int, pa.Table, list, Part]]:
     """A task's whole part: its number, columns, conversations and their stretches."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
+    filled = [batch for batch in batches if batch.num_rows]
+    if filled:
+        table = pa.Table.from_batches(filled)
         number = table["part"][0].as_py()
         changes = pc.not_equal(table["conv"].slice(1), table["conv"].slice(0, table.num_rows - 1))
         starts = np.append(0, np.flatnonzero(changes.to_numpy()) + 1)

@@ -117,7 +117,7 @@ def test_repairs_equal_a_plain_search(spark, parts):
     assert rows[7777] == (0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())
 
 
-def test_gaps_repeats_and_missing_numbers(spark):
+def test_gaps_repeats_and_missing_numbers(spark, parts):
     turns = [("a", 2, "user", "Hi."), ("a", 2, "user", "Hi."), ("a", 9, "assistant", "Hello."), ("b", None, "user", "One."), ("b", None, "user", "One.")]
     turns = spark.createDataFrame(turns, "conv_id string, turn long, role string, text string")
     rows = {row["conv_id"]: row for row in repair_conversations(turns).collect()}
