@@ -203,6 +203,26 @@ def source_match_rate(source: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def republished_months(source: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month that both tables hold: ``yyyymm, sites, changed_sites, rows_before``.
+
+    A site of the fact table has changed when its set of measures, one per distinct row of device, rank and all
+    doubles, is not the source's. NULLs are equal and repeats and order don't matter. Registry attributes take no part, and
+    the source is first narrowed to the fleet's own sites.
+    """
+    held = fact.select("yyyymm", "origin").distinct()
+    months = source.select("yyyymm").distinct().join(F.broadcast(fact.select("yyyymm").distinct()), "yyyymm")
+    measures = [name for name in FACT_COLUMNS if name not in ("date", "extracted_at", *REGISTRY_ATTRIBUTES)]
+    renamed = source.withColumnsRenamed({"navigation_types_" + name[4:]: name for name in measures if name.startswith("nav_")})
+    published = renamed.join(broadcast_if_small(held), ["yyyymm", "origin"], "left_semi").select(*measures, F.lit(1).alias("side"))
+    loaded = fact.join(F.broadcast(months), "yyyymm", "left_semi").select(*measures, F.lit(2).alias("side"))
+    sets = loaded.union(published).groupBy(*measures).agg(F.bit_or("side").alias("sides"), F.count_if(F.col("side") == 2).alias("n"))
+    sites = sets.groupBy("yyyymm", "origin").agg(F.max(F.col("sides") != 3).alias("changed"), F.sum("n").alias("n"))
+    return sites.groupBy("yyyymm").agg(
+        F.count("*").alias("sites"), F.count_if("changed").alias("changed_sites"), F.sum("n").alias("rows_before")
+    )
+
+
 def approx_origins_by_month(source: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and an approximate distinct-origin count per source month.
 

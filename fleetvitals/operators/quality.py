@@ -10,7 +10,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from fleetvitals.sources.schemas import FACT_COLUMNS
 log = logging.getLogger(__name__)
 
 RATIO_LOW, RATIO_HIGH = 0.90, 1.10
+_BUT_STAMP = [name for name in FACT_COLUMNS if name != "extracted_at"]
 
 
 def check_registry(registry: DataFrame) -> DataFrame:
@@ -114,6 +115,68 @@ def duplicate_fact_keys(fact: DataFrame) -> DataFrame:
     )
 
 
+def _rows_by_file(fact: DataFrame, *more: str) -> DataFrame:
+    """Rows of each month, and of ``more`` columns, in each data file. ``fact`` must be read from files."""
+    return fact.select("yyyymm", *more, F.col("_metadata.file_path").alias("file"))
+
+
+def fact_layout_check(fact: DataFrame) -> DataFrame:
+    """Per month: its rows, the data files that hold them, and the fewest, mean and most rows in one file.
+
+    Many files of few rows are what appends leave behind; they slow every read until the files are clustered.
+    Only the files' row counts are read, no column but the month.
+    """
+    files = _rows_by_file(fact).groupBy("yyyymm", "file").agg(F.count("*").alias("n"))
+    return files.groupBy("yyyymm").agg(
+        F.sum("n").alias("rows"),
+        F.count("*").alias("files"),
+        F.min("n").alias("min_file_rows"),
+        F.avg("n").alias("avg_file_rows"),
+        F.max("n").alias("max_file_rows"),
+    )
+
+
+def scattered_months(fact: DataFrame) -> DataFrame:
+    """``yyyymm`` of months with files whose stretches of origins overlap, so that one site may lie in several."""
+    files = _rows_by_file(fact, "origin").groupBy("yyyymm", "file").agg(F.min("origin").alias("low"), F.max("origin").alias("high"))
+    before = Window.partitionBy("yyyymm").orderBy("low", "file").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = files.withColumn("reached", F.max("high").over(before)).where("low <= reached")
+    return overlaps.select("yyyymm").distinct()
+
+
+def origin_files(fact: DataFrame) -> DataFrame:
+    """Per month: ``rows, origins, files`` and ``max_files_per_origin``, over how many files one site is spread."""
+    spread = _rows_by_file(fact, "origin").groupBy("yyyymm", "origin", "file").agg(F.count("*").alias("n"))
+    sites = spread.groupBy("yyyymm", "origin").agg(F.sum("n").alias("n"), F.count("*").alias("files"))
+    files = spread.groupBy("yyyymm").agg(F.count_distinct("file").alias("files"))
+    totals = sites.groupBy("yyyymm").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("origins"), F.max("files").alias("max_files_per_origin")
+    )
+    return totals.join(files, "yyyymm").select("yyyymm", "rows", "origins", "files", "max_files_per_origin")
+
+
+def repeated_loads(fact: DataFrame) -> DataFrame:
+    """Per month with rows that a retried load wrote again: ``yyyymm, removed``, the number of such rows.
+
+    Rows repeat when they agree in every column but their load stamp. Few do, so digests find the candidates and
+    only these are compared column by column.
+    """
+    key = ["yyyymm", "origin", "digest"]
+    digested = fact.withColumn("digest", F.xxhash64(*_BUT_STAMP))
+    stamp = F.struct(F.col("extracted_at").isNull(), "extracted_at")
+    several = digested.groupBy(*key).agg(F.min(stamp).alias("least"), F.max(stamp).alias("most")).where("least <> most")
+    later = with_load_rank(digested.join(several, key, "left_semi")).where("_load > 1")
+    return later.groupBy("yyyymm").agg(F.count("*").alias("removed"))
+
+
+def with_load_rank(fact: DataFrame) -> DataFrame:
+    """``fact`` with ``_load``: 1 for the rows of the first load among those that agree in all but the load stamp.
+
+    Several equal rows of one load share a rank: the source itself repeats rows. A missing stamp counts as latest.
+    """
+    return fact.withColumn("_load", F.dense_rank().over(Window.partitionBy(*_BUT_STAMP).orderBy(F.asc_nulls_last("extracted_at"))))
+
+
 @dataclass
 class ValidationResult:
     """Outcome of all checks: per-check verdicts, detail lines, and the whole verdict."""

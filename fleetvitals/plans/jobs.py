@@ -132,6 +132,11 @@ def duplicate_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_fact_keys(_w(spark, tables_dir).fact)
 
 
+def fact_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: data files of the fact table and the rows in them."""
+    return quality.fact_layout_check(_w(spark, tables_dir).fact)
+
+
 # Fleet dashboards ----------------------------------------------------------------------
 
 def pass_rates(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
@@ -393,6 +398,25 @@ def run_rebuild_history(spark: SparkSession, warehouse_dir: str, start: int | No
     return loads.rebuild_history(spark, w.source, w.registry, _fact(spark, warehouse_dir), start, end, now)
 
 
+def run_reload_republished(spark: SparkSession, warehouse_dir: str, now: datetime | None = None,
+                           source_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Reload the months that the source has corrected; returns what was found and done per month."""
+    w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
+    return loads.reload_republished(w.source, w.registry, _fact(spark, warehouse_dir), now)
+
+
+def run_repair_repeated_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Remove what retried loads wrote twice; returns the rows removed per month."""
+    return loads.repair_repeated_loads(_fact(spark, warehouse_dir))
+
+
+def run_cluster_fact_files(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Bring each site's rows of a month into one file; returns per month how sites lie in files."""
+    fact = _fact(spark, warehouse_dir)
+    fact.cluster_files()
+    return quality.origin_files(fact.read())
+
+
 def run_setup_tables(spark: SparkSession, warehouse_dir: str, database: str = "fleetvitals") -> DataFrame:
     """Create the namespace, the registry and the month-partitioned fact table if absent, over the files that
     this warehouse's loads write."""

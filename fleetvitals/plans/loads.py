@@ -21,7 +21,6 @@ from fleetvitals.functions import exprs
 from fleetvitals.operators import extract, quality, registry
 from fleetvitals.operators.report import monthly_report, transition_counts
 from fleetvitals.plans.storage import FactTable, RegistryTable
-from fleetvitals.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -111,14 +110,9 @@ def backfill(source: DataFrame, registry_df: DataFrame, fact: FactTable, start:
         return result
     months = [m for m, _, _ in pending]
     try:
-        # One pass over the pending source months; the extracted rows are checkpointed to
-        # the shared folder, so the write and the per-month counts read them, not the source.
-        shared_dir(source.sparkSession)
+        # One pass over the pending source months.
         rows = extract.extract_rows(source.where(F.col("yyyymm").isin(months)), registry_df, now)
-        rows = rows.checkpoint(eager=True)
-        new_counts = {r["yyyymm"]: r["cnt"] for r in extract.month_counts(rows).collect()}
-        result.rows_added = fact.overwrite_months(rows)
-        fact.clear_months(m for m, action, _ in pending if action == "replace" and new_counts.get(m, 0) == 0)
+        result.rows_added = sum(fact.replace_months(rows, months).values())
         result.processed = len(pending)
     except Exception as exc:
         log.warning("backfill of %d months in one job failed (%s); retrying month by month", len(months), exc)
@@ -156,6 +150,43 @@ def rebuild_history(spark: SparkSession, source: DataFrame, registry_df: DataFra
     return spark.createDataFrame(rows, "yyyymm bigint, action string, rows_before bigint, rows_after bigint")
 
 
+def reload_republished(source: DataFrame, registry_df: DataFrame, fact: FactTable, now: datetime | None = None) -> DataFrame:
+    """Reload the loaded months whose measures the source has since corrected, and no others.
+
+    Returns ``yyyymm, sites, changed_sites, action, rows_before, rows_after`` for every month that both tables hold. A
+    month that is replaced takes the registry's present attributes; a changed registry alone replaces nothing. A second
+    run finds nothing to do.
+    """
+    found = extract.republished_months(source, fact.read()).orderBy("yyyymm").collect()
+    changed = [r["yyyymm"] for r in found if r["changed_sites"]]
+    after = {}
+    if changed:
+        rows = extract.extract_rows(source.where(F.col("yyyymm").isin(changed)), registry_df, now)
+        after = fact.replace_months(rows, changed)
+        log.info("reloaded republished months: %s", after)
+    return source.sparkSession.createDataFrame(
+        [
+            (r["yyyymm"], r["sites"], r["changed_sites"], "replace" if r["changed_sites"] else "keep", r["rows_before"],
+             after.get(r["yyyymm"], r["rows_before"]))
+            for r in found
+        ],
+        "yyyymm bigint, sites bigint, changed_sites bigint, action string, rows_before bigint, rows_after bigint",
+    )
+
+
+def repair_repeated_loads(fact: FactTable) -> DataFrame:
+    """Remove rows that a retried load wrote again, keeping those of the first load.
+
+    Only months with such rows are rewritten. Returns ``yyyymm, removed`` for these; a second run returns none.
+    """
+    found = quality.repeated_loads(fact.read()).orderBy("yyyymm").collect()
+    if found:
+        rows = fact.read().where(F.col("yyyymm").isin([r["yyyymm"] for r in found]))
+        fact.overwrite_months(quality.with_load_rank(rows).where("_load = 1"))
+        log.info("removed repeated rows: %s", {r["yyyymm"]: r["removed"] for r in found})
+    return fact.spark.createDataFrame([tuple(r) for r in found], "yyyymm bigint, removed bigint")
+
+
 def load_registry_full(text_rows: DataFrame, table: RegistryTable, now: datetime | None = None) -> Row:
     """Replace the registry with one cleaned registry file.
 

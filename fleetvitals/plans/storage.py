@@ -1,10 +1,10 @@
 """Writers: the month-partitioned fact table, the registry table and their catalog entries.
 
 The fact table is a Parquet folder partitioned by ``yyyymm``, so a one-month query reads
-one partition. Files are written with a rebalance on the month (adaptive execution splits
-a large month into evenly sized files) and sorted by origin, brand and region within the
-file, so Parquet statistics prune per-site and per-brand lookups. A month is replaced by
-overwriting its partition folder, which also empties it when there are no new rows.
+one partition. Rows are written in ranges of month and origin: all rows of a site's month lie in
+one file, next to its neighbours by name, so that Parquet statistics leave one file of a month to read for one site.
+Rows are computed and stored in the shared work folder before a write begins, and the months that a write
+replaces change over when all of its files are complete.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetvitals.operators import quality
 from fleetvitals.sources import schemas
 from fleetvitals.sources.tables import shared_dir, table_path
 
@@ -83,46 +84,51 @@ class FactTable:
             df = df.where(F.col("yyyymm").isin(list(months)))
         return {r["yyyymm"]: r["cnt"] for r in df.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("cnt")).collect()}
 
-    @staticmethod
-    def _layout(rows: DataFrame) -> DataFrame:
-        return rows.select(*schemas.FACT_COLUMNS).hint("rebalance", "yyyymm").sortWithinPartitions(
-            "yyyymm", *CLUSTER_COLUMNS
-        )
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Checked fact rows, computed once; sorting them into ranges reads them twice."""
+        shared_dir(self.spark)
+        return self._checked(rows).select(*schemas.FACT_COLUMNS).checkpoint()
 
-    def append(self, rows: DataFrame) -> int:
-        """Append fact rows into their month partitions; returns rows written."""
-        rows = self._checked(rows)
-        observed, obs = _observed_write(self._layout(rows), "fact_append")
-        observed.write.mode("append").partitionBy("yyyymm").parquet(self.path)
+    def _write(self, stored: DataFrame, mode: str) -> int:
+        ranged = stored.repartitionByRange("yyyymm", "origin").sortWithinPartitions("yyyymm", *CLUSTER_COLUMNS)
+        observed, obs = _observed_write(ranged, f"fact_{mode}")
+        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("yyyymm").parquet(self.path)
         refresh_catalog(self.spark, self.path)
         return int(obs.get.get("rows", 0))
 
+    def append(self, rows: DataFrame) -> int:
+        """Append fact rows into their month partitions; returns rows written."""
+        return self._write(self._stored(rows), "append")
+
     def overwrite_months(self, rows: DataFrame) -> int:
-        """Replace every month present in ``rows``; months absent from ``rows`` stay."""
-        rows = self._checked(rows)
-        observed, obs = _observed_write(self._layout(rows), "fact_overwrite")
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("yyyymm")
-            .parquet(self.path)
-        )
-        refresh_catalog(self.spark, self.path)
-        return int(obs.get.get("rows", 0))
+        """Replace every month present in ``rows``; months absent from ``rows`` stay. ``rows`` may come from
+        this table."""
+        return self._write(self._stored(rows), "overwrite")
 
-    def replace_month(self, rows: DataFrame, month: int) -> int:
-        """Replace one month with ``rows``, which may be empty: the old rows always go.
+    def replace_months(self, rows: DataFrame, months: Iterable[int]) -> dict[int, int]:
+        """Replace ``months`` with their rows in ``rows``, which may have none: the old rows always go.
 
-        The new rows are computed and checkpointed to the shared folder first, so a
-        failure while computing them leaves the month as it was.
+        Returns the new number of rows of each. All months that have rows change over in one commit.
         """
-        shared_dir(self.spark)
-        rows = self._checked(rows).where(F.col("yyyymm") == month).checkpoint(eager=True)
-        laid = rows.select(*schemas.FACT_COLUMNS).hint("rebalance").sortWithinPartitions(*CLUSTER_COLUMNS)
-        observed, obs = _observed_write(laid.drop("yyyymm"), "fact_replace")
-        observed.write.mode("overwrite").parquet(os.path.join(self.path, f"yyyymm={int(month)}"))
-        refresh_catalog(self.spark, self.path)
-        return int(obs.get.get("rows", 0))
+        months = sorted({int(month) for month in months})
+        stored = self._stored(rows.where(F.col("yyyymm").isin(months)))
+        counts = {r["yyyymm"]: r["count"] for r in stored.groupBy("yyyymm").count().collect()}
+        if counts:
+            self._write(stored, "overwrite")
+        self.clear_months(month for month in months if month not in counts)
+        return {month: counts.get(month, 0) for month in months}
+
+    def replace_month(self, rows: DataFrame, month: int) -> int:
+        """``replace_months`` for one month; returns its new number of rows."""
+        return self.replace_months(rows, [month])[month]
+
+    def cluster_files(self) -> list[int]:
+        """Rewrite the months whose files overlap in their origins, as appends leave them; returns these months."""
+        scattered = [r["yyyymm"] for r in quality.scattered_months(self.read()).collect()]
+        if scattered:
+            self.overwrite_months(self.read().where(F.col("yyyymm").isin(scattered)))
+        return scattered
 
     def clear_months(self, months: Iterable[int]) -> None:
         """Empty the given months; each month's folder is replaced by an empty one.

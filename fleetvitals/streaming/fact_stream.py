@@ -10,16 +10,17 @@ a month that the stream began, such as a forced reload, the month is the loads'
 on: its rows stay as they are, and rows that arrive later wait in the source, with a
 warning, until the month is reloaded.
 
-Exactly once: each micro-batch first overwrites its own staging folder, named by its
-epoch, and then rewrites each month it touched from every staged epoch of that month.
-Both steps are idempotent, so whether Spark replays a micro-batch after a failure or not,
-the table ends with every source row once.
+Exactly once: all rows of a micro-batch carry one load stamp, which is noted before any is
+written. A micro-batch appends its rows and touches no others. When Spark replays one after
+a failure, the stamp tells whether rows of the first attempt arrived; only then are its months
+rewritten, with these rows replaced.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +30,52 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetvitals.operators.extract import extract_rows
 from fleetvitals.plans.storage import FactTable
 from fleetvitals.sources import schemas
+from fleetvitals.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
 
-def staged_rows(spark: SparkSession, staging_dir: str, epoch: str = "epoch-*") -> DataFrame:
-    """Every staged micro-batch, one folder per epoch, or those of one epoch."""
-    staged = spark.read.schema(schemas.CWV_MONTHLY).parquet(os.path.join(staging_dir, epoch))
-    return staged.select(*schemas.FACT_COLUMNS)
+#: A row's load stamp in microseconds.
+STAMP = "coalesce(unix_micros(extracted_at), -1)"
 
 
-def months_written_by_loads(fact: FactTable, staged: DataFrame, months: list[int]) -> set[int]:
-    """Those of ``months`` that hold rows which no micro-batch staged, told by their load stamps."""
-    stamps = ["yyyymm", "extracted_at"]
-    stored = fact.read().where(F.col("yyyymm").isin(months)).select(*stamps).distinct().alias("stored")
-    own = staged.where(F.col("yyyymm").isin(months)).select(*stamps).distinct().alias("own")
-    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"own.{name}")) for name in stamps]
-    return {r["yyyymm"] for r in stored.join(own, same, "left_anti").select("yyyymm").distinct().collect()}
+def load_stamp(spark: SparkSession, stamps_dir: str, epoch_id: int) -> int:
+    """The epoch's load stamp in microseconds: when its first attempt began."""
+    path = os.path.join(stamps_dir, f"epoch-{int(epoch_id):012d}")
+    started = spark.createDataFrame([(time.time_ns() // 1000,)], "stamp bigint")
+    started.coalesce(1).write.mode("ignore").parquet(path)
+    return spark.read.schema("stamp bigint").parquet(path).first()["stamp"]
 
 
-def write_exactly_once(fact: FactTable, staging_dir: str):
+def months_written_by_loads(stored: DataFrame, stamps: DataFrame) -> list[int]:
+    """Months of ``stored`` with rows that no micro-batch wrote, told by their load stamps."""
+    found = stored.select("yyyymm", F.expr(STAMP).alias("stamp")).distinct()
+    return [r["yyyymm"] for r in found.join(stamps, "stamp", "left_anti").select("yyyymm").distinct().collect()]
+
+
+def write_exactly_once(fact: FactTable, stamps_dir: str):
     """A micro-batch writer whose replay leaves the fact table as a single run would."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        epoch = f"epoch-{int(epoch_id):012d}"
-        batch.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(os.path.join(staging_dir, epoch))
-        arrived = staged_rows(spark, staging_dir, epoch).groupBy("yyyymm").count().collect()
+        stamp = load_stamp(spark, stamps_dir, epoch_id)
+        shared_dir(spark)
+        rows = batch.withColumn("extracted_at", F.timestamp_micros(F.lit(stamp))).checkpoint()
+        arrived = {r["yyyymm"]: r["count"] for r in rows.groupBy("yyyymm").count().collect()}
         if not arrived:
             return
-        staged = staged_rows(spark, staging_dir)
-        kept = months_written_by_loads(fact, staged, [r["yyyymm"] for r in arrived])
-        for month, late in sorted(arrived):
-            if month in kept:
-                log.warning("epoch %d: a load wrote month %d; reload it to take in %d late rows", epoch_id, month, late)
-                continue
-            n = fact.replace_month(staged.where(F.col("yyyymm") == month), month)
-            log.info("epoch %d: month %d now holds %d streamed rows", epoch_id, month, n)
+        stored = fact.read().where(F.col("yyyymm").isin(list(arrived)))
+        stamps = spark.read.schema("stamp bigint").parquet(os.path.join(stamps_dir, "epoch-*"))
+        kept = months_written_by_loads(stored, stamps)
+        for month in kept:
+            log.warning("epoch %d: a load wrote month %d; reload it to take in %d late rows", epoch_id, month, arrived[month])
+        rows = rows.where(~F.col("yyyymm").isin(kept))
+        stored = stored.where(~F.col("yyyymm").isin(kept))
+        if stored.where(F.expr(STAMP) == stamp).isEmpty():
+            n = fact.append(rows)
+        else:
+            n = fact.overwrite_months(stored.where(F.expr(STAMP) != stamp).unionByName(rows.select(stored.columns)))
+        log.info("epoch %d: %d rows written", epoch_id, n)
 
     return write_batch
 
@@ -93,7 +103,7 @@ def start_fact_stream(spark: SparkSession, source_dir: str, read_registry: Calla
     stream = spark.readStream.schema(schemas.DEVICE_SUMMARY).parquet(source_dir)
     if loaded:
         stream = stream.where(~F.col("yyyymm").isin(loaded))
-    write_batch = write_exactly_once(fact, os.path.join(checkpoint_dir, "staged"))
+    write_batch = write_exactly_once(fact, os.path.join(checkpoint_dir, "stamps"))
 
     def extract_batch(batch: DataFrame, epoch_id: int) -> None:
         write_batch(extract_rows(batch, read_registry(), F.current_timestamp()), epoch_id)

@@ -100,3 +100,20 @@ def test_a_load_before_the_first_file_of_a_month_is_kept(spark, data_dir, workdi
         jobs.run_monthly_load(spark, warehouse, month=202601, **inputs)
     stored = FactTable(spark, table_path(warehouse, "cwv_monthly")).month_counts()
     assert stored[202601] == extract_month(tables.source, tables.registry, 202601).count()
+
+
+def test_micro_batches_append_and_replays_replace_only_their_own_rows(spark, data_dir, workdir):
+    rows = Warehouse(spark, os.path.join(data_dir, "sf0.001")).fact.where(F.col("yyyymm") == 202512)
+    fact = FactTable(spark, os.path.join(workdir, "fact"))
+    write = fact_stream.write_exactly_once(fact, os.path.join(workdir, "stamps"))
+    folder = os.path.join(workdir, "fact", "yyyymm=202512")
+    write(rows.limit(10), 0)
+    first = set(os.listdir(folder))
+    write(rows.limit(20), 1)
+    assert first < set(os.listdir(folder))
+    # The first attempt of this epoch left only a part of its rows.
+    stamp = fact_stream.load_stamp(spark, os.path.join(workdir, "stamps"), 2)
+    fact.append(rows.limit(7).withColumn("extracted_at", F.timestamp_micros(F.lit(stamp))))
+    write(rows.limit(30), 2)
+    stamps = fact.read().groupBy("extracted_at").count().collect()
+    assert sorted(r["count"] for r in stamps) == [10, 20, 30]
