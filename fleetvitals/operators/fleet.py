@@ -47,7 +47,7 @@ def pass_rates(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
     )
 
 
-def _site_means(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def site_means(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: unweighted means of the three core p75s over complete rows, snapped."""
     complete = rows.where(F.col("p75_lcp").isNotNull() & F.col("p75_inp").isNotNull() & F.col("p75_cls").isNotNull())
     means = complete.groupBy(*keys).agg(*[exprs.snap(F.avg(m.p75)).alias(m.p75) for m in CORE])
@@ -59,13 +59,13 @@ def site_pass_fail(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFra
 
     Only rows with all three core metrics count; a site with none is in neither count.
     """
-    sites = _site_means(dashboard_rows(fact, devices), ["origin"])
+    sites = site_means(dashboard_rows(fact, devices), ["origin"])
     return sites.agg(F.count_if(F.col("_pass")).alias("pass"), F.count_if(~F.col("_pass")).alias("fail"))
 
 
 def site_pass_fail_trend(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Per month: sites passing and failing all three core vitals, devices averaged."""
-    sites = _site_means(fact.where(exprs.on_devices(devices)), ["yyyymm", "origin"])
+    sites = site_means(fact.where(exprs.on_devices(devices)), ["yyyymm", "origin"])
     return (
         sites.groupBy("yyyymm")
         .agg(F.count_if(F.col("_pass")).alias("pass"), F.count_if(~F.col("_pass")).alias("fail"))
@@ -159,6 +159,43 @@ def brand_pass_rate_trend(fact: DataFrame, devices: Sequence[str] = DEVICES, min
     )
 
 
+def site_pass_fail_by_brand(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
+    """Per brand: the latest month's sites passing and failing all three core vitals, devices averaged first.
+
+    A site counts once under each brand that its rows name.
+    """
+    complete = dashboard_rows(fact, devices).where(" and ".join(f"{m.p75} is not null" for m in CORE))
+    brands = brand_rows(complete).select("origin", "brand").distinct()
+    sites = site_means(complete, ["origin"]).select("origin", "_pass").join(brands, "origin")
+    return sites.groupBy("brand").agg(F.count_if("_pass").alias("pass"), F.count_if(~F.col("_pass")).alias("fail"))
+
+
+def dashboard_rollup(fact: DataFrame) -> DataFrame:
+    """Counts and sums per month, device and brand, from which ``rates_from_rollup`` answers any device selection.
+
+    Brand NULL stands for all rows. A row also counts under every piece of its brand list. Rows are summed
+    per brand list first, so that only sums are repeated for each of its brands.
+    """
+    sums = {"rows": F.count(F.lit(1)), "cwv_good": F.count_if(exprs.cwv_pass(CORE))}
+    for m in ALL:
+        good = F.coalesce(exprs.is_good(m), F.lit(False))
+        sums |= {f"{m.name}_good": F.count_if(good), f"{m.name}_n": F.count(m.p75), f"{m.name}_sum": F.sum(m.p75)}
+    lists = fact.groupBy("yyyymm", "device", "oem_brand").agg(*[column.alias(name) for name, column in sums.items()])
+    pieces = F.when(F.col("oem_brand") != "", F.transform(F.split("oem_brand", ","), lambda piece: F.trim(piece))).otherwise(F.array())
+    brands = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(pieces, F.array()))
+    return lists.withColumn("brand", F.explode(brands)).groupBy("yyyymm", "device", "brand").agg(*[F.sum(name).alias(name) for name in sums])
+
+
+def rates_from_rollup(rollup: DataFrame, devices: Sequence[str | None] = DEVICES) -> DataFrame:
+    """Per month and brand (NULL: the fleet): good rates and mean p75s over ``devices``, without the fact table."""
+    chosen = exprs.on_devices([device for device in devices if device is not None])
+    if None in devices:
+        chosen = chosen | F.col("device").isNull()
+    rates = [exprs.round_half_up(exprs.pct(F.sum(f"{name}_good"), F.sum("rows")), 1).alias(f"{name}_good_pct") for name in ("cwv", *(m.name for m in ALL))]
+    means = [exprs.round_half_up(F.try_divide(F.sum(f"{m.name}_sum"), F.sum(f"{m.name}_n")), m.places).alias(f"avg_p75_{m.name}") for m in ALL]
+    return rollup.where(chosen).groupBy("yyyymm", "brand").agg(*rates, *means)
+
+
 def pass_rates_by_attribute(fact: DataFrame, attribute: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's sites, rows and core good rates per value of a snapshot attribute.
 
@@ -426,3 +463,26 @@ WITH l AS ({_LATEST_DEV_SQL}),
 ranked AS ({_worst_sql("lcp", 0)} UNION ALL {_worst_sql("inp", 0)} UNION ALL {_worst_sql("cls", 2)})
 SELECT * FROM ranked WHERE position <= 25
 """
+
+SITE_PASS_FAIL_BY_BRAND_SQL = """
+WITH rows AS (
+  SELECT * FROM cwv_monthly WHERE yyyymm = (SELECT max(yyyymm) FROM cwv_monthly) AND device IN ('phone', 'desktop', 'tablet')
+    AND p75_lcp IS NOT NULL AND p75_inp IS NOT NULL AND p75_cls IS NOT NULL),
+sites AS (
+  SELECT origin, round(CAST(avg(p75_lcp) AS DECIMAL(38,9)), 9) <= 2500 AND round(CAST(avg(p75_inp) AS DECIMAL(38,9)), 9) <= 200
+    AND round(CAST(avg(p75_cls) AS DECIMAL(38,9)), 9) <= 0.1 AS pass
+  FROM rows GROUP BY origin),
+brands AS (SELECT DISTINCT origin, trim(unnest(string_split(oem_brand, ',')), ' ') AS brand FROM rows WHERE oem_brand <> '')
+SELECT brand, count(*) FILTER (WHERE pass) AS pass, count(*) FILTER (WHERE NOT pass) AS fail
+FROM brands JOIN sites USING (origin) GROUP BY brand
+"""
+
+DASHBOARD_ROLLUP_SQL = f"""
+WITH brands AS (
+  SELECT *, CAST(NULL AS VARCHAR) AS brand FROM cwv_monthly
+  UNION ALL SELECT *, trim(unnest(string_split(oem_brand, ',')), ' ') FROM cwv_monthly WHERE oem_brand <> '')
+SELECT yyyymm, device, brand, count(*) AS rows,
+  count(*) FILTER (WHERE p75_lcp <= 2500 AND p75_inp <= 200 AND p75_cls <= 0.1) AS cwv_good,
+  {", ".join(f"count(*) FILTER (WHERE {m.p75} <= {m.good}) AS {m.name}_good, count({m.p75}) AS {m.name}_n, sum({m.p75}) AS {m.name}_sum" for m in ALL)}
+FROM brands GROUP BY yyyymm, device, brand
+"""

@@ -7,7 +7,7 @@ registered as views under their names (``cwv_monthly``, ``origins``, ``device_su
 
 from __future__ import annotations
 
-from fleetvitals.operators import extract, fleet, quality, registry, report, sites, usage
+from fleetvitals.operators import extract, fleet, history, quality, registry, report, sites, usage
 
 
 def all_sql() -> dict[str, str]:
@@ -26,6 +26,7 @@ def all_sql() -> dict[str, str]:
         "daily_scan_cost": usage.DAILY_SCAN_COST_SQL,
         "duplicate_fact_keys": quality.DUPLICATE_FACT_KEYS_SQL,
         "extraction_summary": extract.EXTRACTION_SUMMARY_SQL,
+        "failing_streaks": history.FAILING_STREAKS_SQL,
         "fleet_distribution": fleet.FLEET_DISTRIBUTION_SQL,
         "fleet_summary": report.FLEET_SUMMARY_SQL,
         "improvements": report.IMPROVEMENTS_SQL,
@@ -49,6 +50,7 @@ def all_sql() -> dict[str, str]:
         "site_month_pairs": report.SITE_MONTH_PAIRS_SQL,
         "site_navigation": sites.SITE_NAVIGATION_SQL,
         "site_pass_fail": fleet.SITE_PASS_FAIL_SQL,
+        "site_pass_fail_by_brand": fleet.SITE_PASS_FAIL_BY_BRAND_SQL,
         "site_pass_fail_trend": fleet.SITE_PASS_FAIL_TREND_SQL,
         "site_status": sites.SITE_STATUS_SQL,
         "site_trend": sites.SITE_TREND_SQL,
@@ -57,6 +59,7 @@ def all_sql() -> dict[str, str]:
         "source_match_rate": extract.SOURCE_MATCH_RATE_SQL,
         "transition_digest": report.TRANSITION_DIGEST_SQL,
         "validation_report": quality.VALIDATION_REPORT_SQL,
+        "version_upgrade_effect": history.VERSION_UPGRADE_EFFECT_SQL,
         "worst_by_metric": report.WORST_BY_METRIC_SQL,
         "worst_offenders": report.WORST_OFFENDERS_SQL,
         "worst_sites": fleet.WORST_SITES_SQL,

@@ -17,10 +17,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.metrics import DEVICES
-from fleetvitals.operators import extract, fleet, quality, registry, report, sites, usage
+from fleetvitals.functions.metrics import ALL, DEVICES
+from fleetvitals.operators import extract, fleet, history, quality, registry, report, sites, usage
 from fleetvitals.plans import loads
-from fleetvitals.plans.storage import FactTable, RegistryTable, create_tables
+from fleetvitals.plans.storage import FactTable, MonthlyResults, RegistryTable, create_tables
 from fleetvitals.sources.tables import Warehouse
 from fleetvitals.streaming import fact_stream, usage_stream
 
@@ -210,6 +210,11 @@ def worst_sites(spark: SparkSession, tables_dir: str, devices: Sequence[str] = D
     return fleet.worst_sites(_w(spark, tables_dir).fact, devices)
 
 
+def site_pass_fail_by_brand(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
+    """Latest month's sites passing and failing all three core vitals per brand."""
+    return fleet.site_pass_fail_by_brand(_w(spark, tables_dir).fact, devices)
+
+
 # Drill-downs ---------------------------------------------------------------------------
 
 def site_info(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
@@ -259,6 +264,16 @@ def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.attribute_drift(w.fact, w.registry)
 
 
+def failing_streaks(spark: SparkSession, tables_dir: str, devices: Sequence[str] = DEVICES) -> DataFrame:
+    """Sites that fail now, with the months in a row that they have failed."""
+    return history.failing_streaks(_w(spark, tables_dir).fact, devices)
+
+
+def version_upgrade_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean change of core vitals per platform version before and after."""
+    return history.version_upgrade_effect(_w(spark, tables_dir).fact)
+
+
 # Month over month ----------------------------------------------------------------------
 
 def fleet_summary(spark: SparkSession, tables_dir: str, month: int | None = None) -> DataFrame:
@@ -358,6 +373,20 @@ def _registry_table(spark: SparkSession, warehouse_dir: str) -> RegistryTable:
     return RegistryTable(spark, os.path.join(warehouse_dir, "origins.parquet"))
 
 
+ROLLUP_SCHEMA = "yyyymm bigint, device string, brand string, rows bigint, cwv_good bigint, " + ", ".join(
+    f"{m.name}_good bigint, {m.name}_n bigint, {m.name}_sum double" for m in ALL
+)
+
+
+def _rollup(spark: SparkSession, warehouse_dir: str) -> MonthlyResults:
+    return MonthlyResults(spark, os.path.join(warehouse_dir, "dashboard_rollup.parquet"), ROLLUP_SCHEMA)
+
+
+def _report_lines(spark: SparkSession, warehouse_dir: str) -> MonthlyResults:
+    path = os.path.join(warehouse_dir, "report_lines.parquet")
+    return MonthlyResults(spark, path, "yyyymm bigint, section string, position bigint, line string")
+
+
 def _row_frame(spark: SparkSession, row, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(row)], schema)
 
@@ -417,6 +446,40 @@ def run_cluster_fact_files(spark: SparkSession, warehouse_dir: str) -> DataFrame
     return quality.origin_files(fact.read())
 
 
+def run_dashboard_rollup(spark: SparkSession, warehouse_dir: str, months: list[int] | None = None,
+                         fact_path: str | None = None) -> DataFrame:
+    """Bring the dashboards' sums up to date for ``months`` (default: all); returns the table of sums.
+
+    ``fleet.rates_from_rollup`` answers any selection of devices from it.
+    """
+    fact = Warehouse(spark, warehouse_dir, {"cwv_monthly": fact_path} if fact_path else None).fact
+    table = _rollup(spark, warehouse_dir)
+    loads.update_results(fact, None, months, rollup=table)
+    return table.read()
+
+
+def run_report_lines(spark: SparkSession, warehouse_dir: str, months: list[int] | None = None,
+                     fact_path: str | None = None, registry_path: str | None = None) -> DataFrame:
+    """Bring the stored report lines of ``months`` (default: all) up to date; returns the lines of every month."""
+    elsewhere = {name: path for name, path in (("cwv_monthly", fact_path), ("origins", registry_path)) if path}
+    w = Warehouse(spark, warehouse_dir, elsewhere)
+    table = _report_lines(spark, warehouse_dir)
+    loads.update_results(w.fact, w.registry, months, lines=table)
+    return table.read()
+
+
+def run_initial_setup(spark: SparkSession, warehouse_dir: str, text_rows: DataFrame, database: str = "fleetvitals",
+                      now: datetime | None = None, source_path: str | None = None) -> DataFrame:
+    """Set up a new warehouse from a dealer file and the public source; returns the fact table.
+
+    Run it again after a failure: it goes on where it stopped.
+    """
+    source = _loads_warehouse(spark, warehouse_dir, source_path, None).source
+    fact, registry_table = _fact(spark, warehouse_dir), _registry_table(spark, warehouse_dir)
+    loads.initial_setup(spark, database, warehouse_dir, source, text_rows, fact, registry_table, now)
+    return fact.read()
+
+
 def run_setup_tables(spark: SparkSession, warehouse_dir: str, database: str = "fleetvitals") -> DataFrame:
     """Create the namespace, the registry and the month-partitioned fact table if absent, over the files that
     this warehouse's loads write."""
@@ -444,7 +507,8 @@ def run_monthly_close(spark: SparkSession, warehouse_dir: str, now: datetime | N
     """Load the newest source month, validate, and write the month's report lines."""
     w = _loads_warehouse(spark, warehouse_dir, source_path, registry_path)
     row = loads.monthly_close(
-        spark, w.source, w.registry, _fact(spark, warehouse_dir), os.path.join(warehouse_dir, "monthly_report.parquet"), now
+        spark, w.source, w.registry, _fact(spark, warehouse_dir), os.path.join(warehouse_dir, "monthly_report.parquet"), now,
+        _report_lines(spark, warehouse_dir), _rollup(spark, warehouse_dir),
     )
     return _row_frame(
         spark, row,

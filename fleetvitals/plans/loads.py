@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
-from fleetvitals.operators import extract, quality, registry
+from fleetvitals.operators import extract, fleet, history, quality, registry
 from fleetvitals.operators.report import monthly_report, transition_counts
-from fleetvitals.plans.storage import FactTable, RegistryTable
+from fleetvitals.plans.storage import FactTable, MonthlyResults, RegistryTable, create_tables
 
 log = logging.getLogger(__name__)
 
@@ -187,6 +187,37 @@ def repair_repeated_loads(fact: FactTable) -> DataFrame:
     return fact.spark.createDataFrame([tuple(r) for r in found], "yyyymm bigint, removed bigint")
 
 
+def update_results(fact: DataFrame, registry_df: DataFrame, months: list[int] | None = None,
+                   lines: MonthlyResults | None = None, rollup: MonthlyResults | None = None) -> None:
+    """Work out the stored results of ``months``, or of all months that are loaded or have results, anew."""
+    for table, work_out in (
+        (lines, lambda wanted: history.report_lines(fact, registry_df, wanted)),
+        (rollup, lambda wanted: fleet.dashboard_rollup(fact.where(F.col("yyyymm").isin(wanted)))),
+    ):
+        if table is not None:
+            wanted = months
+            if wanted is None:
+                both = fact.select("yyyymm").union(table.read().select("yyyymm")).distinct()
+                wanted = [r["yyyymm"] for r in both.collect()]
+            table.replace(work_out(wanted), wanted)
+
+
+def initial_setup(spark: SparkSession, database: str, location: str, source: DataFrame, text_rows: DataFrame,
+                  fact: FactTable, registry_table: RegistryTable, now: datetime | None = None) -> None:
+    """The first deployment: tables, registry, every published month, and the checks.
+
+    Every step sees what is there already and does only the rest, so a run that stopped anywhere is
+    finished by running it again, and a run after that changes no row. Raises ``ValidationFailed`` when a check fails.
+    """
+    create_tables(spark, database, location)
+    if registry_table.read().isEmpty():
+        load_registry_full(text_rows, registry_table, now)
+    result = backfill(source, registry_table.read(), fact, now=now)
+    if result.errors:
+        raise RuntimeError(f"{result.errors} months could not be loaded; run the setup again")
+    quality.require_valid(fact.read(), registry_table.read())
+
+
 def load_registry_full(text_rows: DataFrame, table: RegistryTable, now: datetime | None = None) -> Row:
     """Replace the registry with one cleaned registry file.
 
@@ -214,11 +245,13 @@ def _quarantine(text_rows: DataFrame, table: RegistryTable, append: bool) -> Non
 
 
 def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame, fact: FactTable,
-                  report_path: str, now: datetime | None = None) -> Row:
+                  report_path: str, now: datetime | None = None, lines: MonthlyResults | None = None,
+                  rollup: MonthlyResults | None = None) -> Row:
     """The monthly run: load the source's newest month unless present, validate the fact
     table, and write that month's report lines to ``report_path`` (one folder per month).
 
-    A rerun skips the load and rebuilds the same report.
+    A rerun skips the load and rebuilds the same report. The month's part of ``lines``, the reports of all
+    months, and of ``rollup``, the dashboards' sums, is brought up to date where they are given.
     """
     m = _max_month(source)
     if m is None:
@@ -236,6 +269,7 @@ def monthly_close(spark: SparkSession, source: DataFrame, registry_df: DataFrame
     try:
         report = monthly_report(two_months, registry_df, m)
         report.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/yyyymm={m}")
+        update_results(two_months, registry_df, [m], lines, rollup)
         has_prev = two_months.where(F.col("yyyymm") == prev).limit(1).count() > 0
         moves = transition_counts(two_months, m).collect()
     finally:

@@ -131,21 +131,8 @@ class FactTable:
         return scattered
 
     def clear_months(self, months: Iterable[int]) -> None:
-        """Empty the given months; each month's folder is replaced by an empty one.
-
-        The months are independent folders, so their small writes run concurrently.
-        """
-        empty_schema = T.StructType([f for f in schemas.CWV_MONTHLY.fields if f.name != "yyyymm"])
-        empty = self.spark.createDataFrame([], empty_schema).coalesce(1)
-
-        def clear(month: int) -> None:
-            empty.write.mode("overwrite").parquet(os.path.join(self.path, f"yyyymm={int(month)}"))
-
-        months = sorted(set(int(m) for m in months))
-        if months:
-            with ThreadPoolExecutor(max_workers=min(8, len(months))) as pool:
-                list(pool.map(clear, months))
-            refresh_catalog(self.spark, self.path)
+        """Empty the given months."""
+        _clear_months(self.spark, self.path, schemas.CWV_MONTHLY, months)
 
     @staticmethod
     def _checked(rows: DataFrame) -> DataFrame:
@@ -160,6 +147,41 @@ class FactTable:
         return rows.where(F.coalesce(guard.isNull(), F.lit(True)))
 
 
+def _clear_months(spark: SparkSession, path: str, schema: T.StructType, months: Iterable[int]) -> None:
+    """Replace the months' folders of a month-partitioned table by empty ones.
+
+    The months are independent folders, so their small writes run concurrently.
+    """
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "yyyymm"])).coalesce(1)
+    months = sorted({int(month) for month in months})
+    if months:
+        with ThreadPoolExecutor(max_workers=min(8, len(months))) as pool:
+            list(pool.map(lambda month: empty.write.mode("overwrite").parquet(os.path.join(path, f"yyyymm={month}")), months))
+        refresh_catalog(spark, path)
+
+
+class MonthlyResults:
+    """Results kept month by month at ``path``, such as the dashboards' sums or the report's lines."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = T.StructType.fromDDL(schema)
+
+    def read(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.path, self.schema)
+
+    def replace(self, rows: DataFrame, months: Iterable[int]) -> None:
+        """Replace the results of ``months``, and of no others, with ``rows``; a month without rows ends empty."""
+        months = sorted({int(month) for month in months})
+        shared_dir(self.spark)
+        rows = rows.select(*self.schema.names).where(F.col("yyyymm").isin(months)).checkpoint()
+        filled = {r["yyyymm"] for r in rows.select("yyyymm").distinct().collect()}
+        writer = rows.repartition("yyyymm").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("yyyymm").parquet(self.path)
+        _clear_months(self.spark, self.path, self.schema, set(months) - filled)
+
+
 class RegistryTable:
     """The site registry stored at ``path`` as one Parquet table, with ``registry_rejects`` beside it."""
 
