@@ -1,8 +1,8 @@
 """Per-site drill-downs, answered for every site in one job.
 
 "Site-latest" is each origin's own newest month, chosen over all its rows before any
-device filter. It is found first, from two columns and with partial aggregation, and the
-fact rows are then narrowed to it, so that no measure of an older month is aggregated.
+device filter. It is found first, and the fact rows are then narrowed to it, so that no
+measure of an older month is aggregated.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from fleetvitals.functions.joins import broadcast_if_small
 from fleetvitals.functions.metrics import CORE, DEVICES, NAV_TYPES, metric
 from fleetvitals.operators.extract import latest_month_col
 from fleetvitals.sources.schemas import REGISTRY_ATTRIBUTES
+from fleetvitals.sources.tables import shared_dir
 
 
 def for_origin(fact: DataFrame, origin: str | None) -> DataFrame:
@@ -29,9 +30,17 @@ def for_origin(fact: DataFrame, origin: str | None) -> DataFrame:
 
 
 def _newest_rows(fact: DataFrame) -> DataFrame:
-    """The fact rows of each origin's newest month."""
-    newest = fact.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
-    return fact.join(broadcast_if_small(newest), ["origin", "yyyymm"], "left_semi")
+    """The fact rows of each origin's newest month.
+
+    Most sites are in the table's newest month, which is read as it is. Of older months only names and months are
+    compared, to find the sites that are gone since; these few are then looked up, so history is never shuffled.
+    """
+    latest = latest_month_col(fact)
+    current, older = fact.where(F.col("yyyymm") == latest), fact.where(F.col("yyyymm") < latest)
+    last_seen = older.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
+    shared_dir(fact.sparkSession)
+    gone = last_seen.join(current.select("origin"), "origin", "left_anti").checkpoint()
+    return current.unionByName(older.join(broadcast_if_small(gone), ["origin", "yyyymm"], "left_semi"))
 
 
 def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:

@@ -63,6 +63,19 @@ def test_drill_downs_average_only_each_sites_newest_month(spark, tables):
     assert "avg(" in plan[:join] and "avg(" not in plan[join:]
 
 
+def test_drill_downs_of_many_sites_shuffle_no_history(spark):
+    from fleetvitals.operators import sites
+    from tests.helpers import fact_frame, fact_row
+
+    row = fact_frame(spark, [fact_row(202512, "", "phone", 1.0, 2.0, 0.1)]).drop("origin", "yyyymm")
+    months = spark.range(250_000).selectExpr("concat('https://', id) AS origin", "explode(array(202511L, 202512L)) AS yyyymm")
+    gone = spark.createDataFrame([("gone", 202510), ("gone", 202509)], "origin string, yyyymm bigint")
+    df = sites.site_status(months.union(gone).crossJoin(row))
+    plan = plan_of(df)
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+    assert df.count() == 250_001
+
+
 def test_latest_month_prunes_partitions_of_a_partitioned_fact_table(spark, tables, workdir):
     from fleetvitals.operators import fleet
     from fleetvitals.plans.storage import FactTable
