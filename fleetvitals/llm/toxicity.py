@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +48,10 @@ _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(
 #: Characters at a word's ends that stand for no letter.
 _MARKS = "".join(c for c in _EDGES if c not in LOOKALIKES)
 _DOUBLE = re.compile(r"([^\W\d_])\1")
-#: Most characters of a fragment that may be part of a word broken by spaces.
-FRAGMENT = 4
+_REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+#: Characters that may stand for each other become one; separators vanish. ``*`` may be any vowel and stays.
+_COARSE = str.maketrans("034@5$6971|!l8+", "oeaassggtiiiibt", SEPARATORS.replace("*", ""))
+_NO_VOWELS = str.maketrans("", "", "aeiou*")
 #: Remembered tokens, which bounds memory.
 MOST_KNOWN = 300_000
 
@@ -77,20 +79,59 @@ def character_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts.reshape([SYMBOLS] * 4)
 
 
+def coarse_key(spelling: str) -> str:
+    """What a lower-case spelling and every word that it may disguise have in common."""
+    return _REPEATED.sub(r"\1", spelling.translate(_COARSE))
+
+
+def consonants(key: str) -> str:
+    """What is left of a coarse key when ``*`` may stand for any vowel or for nothing."""
+    return _REPEATED.sub(r"\1", key.translate(_NO_VOWELS))
+
+
 class Speller:
-    """Restores disguised spellings under the language model of ``counts``."""
+    """Restores disguised spellings under the language model of ``counts``.
 
-    def __init__(self, counts: np.ndarray):
+    Given the features that matter, it decodes only spellings whose coarse key holds the key of one of
+    them. No other spelling can stand for such a word.
+    """
+
+    def __init__(self, counts: np.ndarray, wanted: Iterable[str] | None = None):
         chance = np.full(SYMBOLS, 1 / SYMBOLS)
         for order in range(1, 5):
             seen = counts.sum(axis=tuple(range(4 - order)))
             chance = (seen + 2 * chance) / (seen.sum(axis=-1, keepdims=True) + 2)
         self.log_chance = np.log(chance).astype(np.float32)
+        self.keys: dict[str, list[str]] | None = None if wanted is None else {}
+        for feature in wanted or ():
+            self.keys.setdefault(coarse_key(feature), []).append(feature)
+        self.starts = tuple(self.keys or ())
+        self.skeletons = tuple(set(map(consonants, self.starts)))
+        self.lengths = sorted(set(map(len, self.starts)))
+        self.openings = {key[:length] for key in self.keys or () for length in range(1, len(key))}
+        self.first_letters = {chr(c) for c in range(33, 127) if chr(c).translate(_COARSE) in {"", *self.openings}}
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, str] = {}
-        self.disguised: set[str] = set()
         self.several: dict[str, list[str]] = {}
         self.fragments: dict[str, str] = {}
-        self.joins: dict[tuple[str, str], bool] = {}
+        self.joins: dict[tuple[str, ...], list[str]] = {}
+
+    def _may_matter(self, spelling: str) -> bool:
+        """Whether the spelling may stand for a wanted word or beginning that it doesn't show already."""
+        if self.keys is None:
+            return True
+        if not spelling.isalpha():
+            # A character that is no letter may end a word or begin one.
+            starts = {0} | {start for place, char in enumerate(spelling) if not char.isalpha() for start in (place, place + 1)}
+            keys = [coarse_key(spelling[start:]) for start in starts]
+            if "*" in spelling:
+                return any(consonants(key).startswith(self.skeletons) for key in keys)
+            return any(key.startswith(self.starts) for key in keys)
+        key = coarse_key(spelling)
+        possible = (feature for length in self.lengths for feature in self.keys.get(key[:length], ()))
+        return any(not spelling.startswith(f[:-1]) if f.endswith("-") else spelling != f and coarse_key(f) == key for f in possible)
 
     def restored(self, spelling: str) -> str:
         """The most likely text behind a lower-case spelling."""
@@ -133,66 +174,78 @@ class Speller:
     def _remember(self, token: str) -> None:
         spelled = token.lower().strip(_MARKS)
         word = spelled.strip(_EDGES)
-        if not word.isalpha():
+        if word.isalpha():
+            if word == spelled and not _DOUBLE.search(word):
+                self._remember_fragment(token, spelled)
+                self.known[token] = word
+                return
+        else:
             word = word.rstrip("@$")
         self.known[token] = word
-        if 0 < len(spelled) <= FRAGMENT:
-            self.fragments[token] = spelled
+        self._remember_fragment(token, spelled)
         # A mark at either end may be a letter or punctuation.
         spellings = dict.fromkeys([word, spelled, spelled.rstrip(_EDGES), spelled.lstrip(_EDGES)])
-        disguised = [s for s in spellings if (_DOUBLE.search(s) if s.isalpha() else any(map(str.isalpha, s)))]
+        disguised = [s for s in spellings if (_DOUBLE.search(s) if s.isalpha() else any(map(str.isalpha, s))) and self._may_matter(s)]
         if disguised:
-            self.disguised.add(token)
             self.several[token] = [found for s in disguised for found in self.restored(s).split()]
 
+    def _remember_fragment(self, token: str, spelled: str) -> None:
+        """Keep a token that may begin a word broken by spaces."""
+        if self.keys is None:
+            begins = len(spelled) == 1
+        else:
+            begins = spelled[:1] in self.first_letters and coarse_key(spelled) in self.openings
+        if begins:
+            self.fragments[token] = spelled
+
     def _likelihood(self, word: str) -> float:
         symbols = [0, 0, 0, *(int(_SYMBOL[min(ord(letter), len(_SYMBOL) - 1)]) for letter in word), 0]
         return sum(float(self.log_chance[tuple(symbols[i : i + 4])]) for i in range(len(symbols) - 3))
 
-    def _joined(self, a: str, b: str) -> bool:
-        """Whether two neighbouring fragments are likelier one word than two."""
-        if (a, b) not in self.joins:
-            a_word, b_word = self.restored(a), self.restored(b)
-            self.joins[a, b] = self._likelihood(a_word + b_word) > self._likelihood(a_word) + self._likelihood(b_word)
-        return self.joins[a, b]
+    def _joined(self, pieces: tuple[str, ...]) -> list[str]:
+        """The words that neighbouring pieces make up, if one word is likelier than several."""
+        if pieces not in self.joins:
+            if max(map(len, pieces)) == 1:
+                found = self.restored(" ".join(pieces)).split()
+            else:
+                word, *apart = (s if s.isalpha() and not _DOUBLE.search(s) else self.restored(s) for s in ("".join(pieces), *pieces))
+                found = word.split() if self._likelihood(word) > sum(map(self._likelihood, apart)) else []
+            self.joins[pieces] = found
+        return self.joins[pieces]
 
     def _rejoined(self, tokens: list[str]) -> Iterator[str]:
-        """The words that neighbouring fragments make up."""
-        for short, run in groupby(map(self.fragments.get, tokens), bool):
-            pieces = list(run) if short else []
-            if len(pieces) < 2:
-                continue
-            for alone, letters in groupby(pieces, lambda piece: len(piece) == 1):
-                if alone and len(spaced := list(letters)) > 2:
-                    yield from self.restored(" ".join(spaced)).split()
-            word = [pieces[0]]
-            for before, piece in pairwise([*pieces, ""]):
-                if piece and self._joined(before, piece):
-                    word.append(piece)
-                    continue
-                if len(word) > 1:
-                    joined = "".join(word)
-                    yield from [joined] if joined.isalpha() else self.restored(joined).split()
-                word = [piece]
+        """Words broken by spaces. Before it is known which words matter, only runs of single letters count."""
+        if self.keys is None:
+            for alone, run in groupby(map(self.fragments.get, tokens), bool):
+                if alone and len(letters := tuple(run)) > 2:
+                    yield from self._joined(letters)
+            return
+        for start in [place for place, token in enumerate(tokens) if token in self.fragments]:
+            pieces = (self.fragments[tokens[start]],)
+            key = coarse_key(pieces[0])
+            for token in tokens[start + 1 : start + 1 + self.lengths[-1] * 2]:
+                piece = token.lower().strip(_MARKS)
+                before, key = key, coarse_key(key + piece)
+                pieces += (piece,)
+                if piece and any(key[:length] in self.keys for length in self.lengths if length >= len(before)):
+                    yield from self._joined(pieces)
+                if key not in self.openings:
+                    break
 
     def words(self, text: str) -> set[str]:
         """The distinct words of a text, lower-cased and without punctuation at their ends; words with
         look-alikes, separators or repetitions, and words broken into fragments, are restored."""
         tokens = text.split()
         once = set(tokens)
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-            self.several.clear()
-            self.disguised.clear()
-            self.fragments.clear()
-        if len(self.joins) > MOST_KNOWN:
-            self.joins.clear()
+        if len(self.known) + len(self.joins) > MOST_KNOWN:
+            self.forget()
         for token in once.difference(self.known):
             self._remember(token)
         found = set(map(self.known.__getitem__, once))
-        for token in once & self.disguised:
+        for token in once & self.several.keys():
             found.update(self.several[token])
-        found.update(self._rejoined(tokens))
+        if not self.fragments.keys().isdisjoint(once):
+            found.update(self._rejoined(tokens))
         return found
 
 
@@ -304,11 +357,15 @@ def score_toxicity(
     ``labels`` has 0 or 1 for some documents; at most ``most_labelled`` of them, drawn by a hash, fit the model.
     Only the text is scored. A missing text counts as empty.
     """
-    speller = Speller(character_counts(docs, text_col))
+    counts = character_counts(docs, text_col)
     labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     drawn = labels.orderBy(F.xxhash64("id"), "id", "toxic").limit(most_labelled)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    model = fit(texts.join(F.broadcast(drawn), "id").select("toxic", "text"), speller)
+    labelled = texts.join(F.broadcast(drawn), "id").select("toxic", "text")
+    # What the first model finds to matter tells which broken words to restore for the second.
+    first = fit(labelled, Speller(counts))
+    model = fit(labelled, Speller(counts, first.weights))
+    speller = Speller(counts, model.weights)
 
     def score(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for batch in batches:

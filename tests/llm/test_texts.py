@@ -25,12 +25,33 @@ def test_doubled_broken_and_edge_spellings_are_restored(spark):
     # The insults and their spellings are made up for the test.
     text = f"{SENTENCE} you idiot and clown and loser and scum and trash "
     docs = spark.createDataFrame([(i, text * 5) for i in range(20)], "doc_id long, text string")
-    speller = toxicity.Speller(toxicity.character_counts(docs))
-    spellings = {"sscum": "scum", "ttrash": "trash", "id iot": "idiot", "cl own": "clown", "l, o, s, e, r": "loser", "!diot": "idiot", "!diot!": "idiot"}
+    speller = toxicity.Speller(toxicity.character_counts(docs), ["idi-", "idiot", "clown", "loser", "scum", "trash"])
+    spellings = {
+        "sscum": "scum", "ttrash": "trash", "id iot": "idiot", "cl own": "clown", "l, o, s, e, r": "loser", "!diot": "idiot", "!diot!": "idiot",
+        "idio t": "idiot", "clow n": "clown", "tr a sh": "trash", "1d10t,": "idiot", "so,1dio7": "idiot", "l*ser": "loser", "s-c-u-m": "scum", "**idiiot**": "idiot",
+    }
     assert {s: word for s, word in spellings.items() if word not in speller.words(f"you {s} and")} == {}
     assert speller.words("the old mill") >= {"the", "old", "mill"} and "theold" not in speller.words("the old mill")
 
 
+def test_spellings_left_alone_could_not_have_mattered(spark):
+    chance = np.random.default_rng(4)
+    docs = spark.createDataFrame([(i, f"{SENTENCE} idiot clown loser scum stupid") for i in range(20)], "doc_id long, text string")
+    counts = toxicity.character_counts(docs)
+    wanted = {"idi-": 1.0, "idiot": 1.0, "clown": 1.0, "los-": 1.0, "scum": 1.0, "stup-": 1.0}
+    model, careful, quick = toxicity.Model(wanted, 0.0), toxicity.Speller(counts), toxicity.Speller(counts, wanted)
+    found = 0
+    for _ in range(4000):
+        letters = list(chance.choice(["idiot", "clown", "loser", "scum", "stupid", "mill", "river", "old"]))
+        for _ in range(chance.integers(0, 4)):
+            letters.insert(chance.integers(0, len(letters) + 1), chance.choice(list("!1|0*@$.-_,)aeiloscuu") + letters))
+        token = "".join(letters)
+        both = [model.facts(speller.words(token)) for speller in (careful, quick)]
+        assert both[0] == both[1], token
+        found += bool(both[0])
+    assert found > 1000
+
+
 def test_notices_are_found_with_edits_and_places(spark):
     texts = {1: "See: MIT License, mit-license", 2: "Licenced under the Apache Licence, version 2.0", 3: None, 4: "submit licenses", 5: "GNU General Public License"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
