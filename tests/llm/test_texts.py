@@ -104,3 +104,33 @@ def test_main_text_without_the_page_around_it(spark, wrap):
     rows = {r["page_id"]: r for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert rows[2]["text"] == f"Title 2\n\nFirst & best part of 2\n\n{(SENTENCE * 5).strip()}"
     assert rows[2]["n_chars"] == len(rows[2]["text"]) and (rows[9]["text"], rows[10]["text"]) == ("", "")
+
+
+def _extract(spark, pages):
+    rows = [(number, "http://h/1", page) for number, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [row["text"] for row in sorted(found, key=lambda row: row["page_id"])]
+
+
+def test_article_text_under_suspicious_names_stays(spark):
+    page = (
+        '<body><article id="post-{0}"><h2 id="search-engines">Search engines {0}</h2><section id="related-work"><p>Related {0}</p></section>'
+        '<p class="notice-board">A notice board {0}</p><div class="cookie-notice">Accept</div><section class="comments"><p>Nice</p></section></article>'
+    )
+    assert _extract(spark, [page.format(i) for i in range(3)]) == [f"Search engines {i}\n\nRelated {i}\n\nA notice board {i}" for i in range(3)]
+
+
+def test_the_wrapper_finds_articles_without_an_element_of_their_own(spark):
+    page = "<body><div>All our pages: Home, News and much more that is the same everywhere</div><div><div>Introduction {0}</div><div><p>Story {0}<p>" + SENTENCE * 4 + "{0}</div></div>"
+    texts = _extract(spark, [page.format(f"no {i}") for i in range(4)])
+    assert texts == [f"Introduction no {i}\n\nStory no {i}\n\n{SENTENCE * 4}no {i}" for i in range(4)]
+    # Without other pages to align it with, a page can't tell the site's text from its own.
+    assert _extract(spark, [page.format("x")])[0].startswith("All our pages")
+
+
+def test_deep_pages_and_hosts_of_many_shapes_are_read(spark):
+    nested = "".join(f"<{tag}>t{i} " for i in range(25_000) for tag in ("div", "section"))
+    assert _extract(spark, [nested])[0].split() == [f"t{i}" for i in range(25_000) for _ in range(2)]
+    pages = [f"<body><article class='c{i}'>{''.join(f'<p>{i}</p><ul><li>x</ul>' if i >> k & 1 else '<pre>y</pre>' for k in range(9))}</article>" for i in range(400)]
+    texts = _extract(spark, pages)
+    assert all(len(text.split()) == 9 + i.bit_count() for i, text in enumerate(texts))
