@@ -84,10 +84,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page in the shared work folder and read the records back."""
+    """Archive every page as WARC files in the shared work folder and read their records back."""
     archive = new_work_dir(spark, "page-archive")
+    files = f"{archive}/warc"
     page_archive.write_archive(_table(spark, folder, "pages"), archive)
-    return page_archive.read_archive(spark, archive).select(
+    page_archive.write_warc(spark, archive, files)
+    return page_archive.read_warc(spark, files, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
 

@@ -6,8 +6,6 @@ import gzip
 import hashlib
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from fleetvitals.llm import line_templates, page_archive, source_mix, url_reputation
 
@@ -103,26 +101,29 @@ def test_short_documents_lose_shared_passages_too(spark):
     assert rows == {1: texts[1], 2: _line("b", 9), 3: ""}
 
 
-def test_archive_returns_every_page_and_writes_standard_files(spark, workdir):
-    page = "<p>Grüße</p>\r\n\r\n" * 20
-    pages = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x"}
-    frame = spark.createDataFrame([(i, f"http://h/{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
-    page_archive.write_archive(frame, f"{workdir}/archive")
-    records = page_archive.read_archive(spark, f"{workdir}/archive")
-    rows = {r["page_id"]: r for r in records.collect()}
-    for i, text in pages.items():
-        data = (text or "").encode()
-        assert (bytes(rows[i]["payload"]), rows[i]["payload_digest"]) == (data, hashlib.sha256(data).hexdigest())
-        assert (rows[i]["payload_bytes"], rows[i]["intact"], rows[i]["url"]) == (len(data), True, f"http://h/{i}")
-    assert {i: (r["record_type"], r["refers_to"]) for i, r in rows.items() if r["refers_to"]} == {3: ("revisit", 1)}
-    assert spark.read.parquet(f"{workdir}/archive/payloads").count() == 4
-
-    page_archive.write_warc(records.orderBy(F.col("page_id")).coalesce(1), f"{workdir}/warc")
-    data = b"".join(gzip.decompress(path.read_bytes()) for path in sorted(Path(workdir, "warc").glob("*.gz")))
-    for i in sorted(pages):
-        header, _, data = data.partition(b"\r\n\r\n")
-        length = int(header.rpartition(b"Content-Length: ")[2])
-        assert data[:length] == (b"" if i == 3 else (pages[i] or "").encode())
-        assert data[length : length + 4] == b"\r\n\r\n"
-        data = data[length + 4 :]
-    assert not data
+def test_archive_returns_every_page_from_standard_files(spark, workdir):
+    page = "<p>Grüße</p>\r\n\r\nWARC/1.1\r\n" * 20
+    pages = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x", 7: "", 8: "y" * 300_000}
+    urls = {i: f"http://h/{i} a b?q= " for i in pages}
+    rows = [(i, urls[i], html, "clash") for i, html in pages.items()]
+    # A page's repeated row revisits it when its payload is long.
+    frame = spark.createDataFrame([*rows, rows[1], rows[2]], "page_id long, url string, html string, digest string")
+    archive, files = f"{workdir}/archive", f"{workdir}/warc"
+    page_archive.write_archive(frame, archive)
+    page_archive.write_warc(spark, archive, files)
+    found = page_archive.read_warc(spark, files).collect()
+    kinds = sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in found)
+    assert kinds == sorted([(i, "response", None) for i in (1, 2, 2, 4, 5, 6, 7, 8)] + [(1, "revisit", 1), (3, "revisit", 1)], key=str)
+    for r in found:
+        data = (pages[r["page_id"]] or "").encode()
+        assert (bytes(r["payload"]), r["payload_digest"], r["payload_bytes"]) == (data, hashlib.sha256(data).hexdigest(), len(data))
+        assert r["intact"] and r["url"] == urls[r["page_id"]]
+        fields = dict(line.split(": ", 1) for line in r["header"].splitlines()[1:])
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+    assert spark.read.parquet(f"{archive}/payloads").count() == 5
+    data = b"".join(gzip.decompress(path.read_bytes()) for path in Path(files).glob("*.gz"))
+    assert data.count(page.encode()) == 2
+
+    page_archive.write_archive(frame.limit(0), f"{workdir}/none")
+    page_archive.write_warc(spark, f"{workdir}/none", f"{workdir}/nothing")
+    assert page_archive.read_warc(spark, f"{workdir}/nothing", with_payload=False).count() == 0
