@@ -19,7 +19,7 @@ from fleetvitals.llm.text import checkpointed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Country suffixes under which names are registered one level further down.
-SUFFIX = r"((?:co|com|net|org|gov|edu|ac)\.[a-z]{2}|[^.]*)$"
+SUFFIX = r"(?:^|\.)((?:co|com|net|org|gov|edu|ac)\.[a-z]{2}|[^.]*)$"
 BAD_SHARE_LIMIT = 0.5
 DEVIATIONS = 1.64
 

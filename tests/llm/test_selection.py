@@ -6,6 +6,8 @@ import gzip
 import hashlib
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetvitals.llm import line_templates, page_archive, source_mix, url_reputation
 
@@ -66,6 +68,13 @@ def test_longest_rule_decides_and_reputation_decides_the_rest(spark):
     assert {r["page_id"] for r in none.where("verdict = 'block'").collect()} == {1, 4}
 
 
+def test_suffixes_begin_at_a_label(spark):
+    hosts = {"tesco.uk": "uk", "telecom.it": "it", "a.co.uk": "co.uk", "co.uk": "co.uk", "b.com": "com", "localhost": "localhost", "": ""}
+    frame = spark.createDataFrame([(host,) for host in hosts], "host string")
+    found = frame.select("host", F.regexp_extract("host", url_reputation.SUFFIX, 1)).collect()
+    assert {host: suffix for host, suffix in found} == hosts
+
+
 def test_recurring_lines_stay_in_their_first_document(spark):
     own = {i: " ".join(f"d{chr(97 + i)}{chr(97 + k)}x" for k in range(40)) for i in range(4)}
     passage = "this passage of the site is printed below every article that it has published since"
