@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
+from fleetvitals.functions.joins import broadcast_if_small
 from fleetvitals.functions.metrics import ALL, CORE, DEVICES, Metric, metric
 from fleetvitals.operators.extract import latest_month_col
 
@@ -196,6 +197,23 @@ def rates_from_rollup(rollup: DataFrame, devices: Sequence[str | None] = DEVICES
     return rollup.where(chosen).groupBy("yyyymm", "brand").agg(*rates, *means)
 
 
+def fleet_vs_public(source: DataFrame, registry: DataFrame) -> DataFrame:
+    """Core good rates of fleet and public sites side by side, per month, device and popularity rank of the source.
+
+    A source row is the fleet's when its origin is active in the registry. Rates are NULL for a side without rows.
+    """
+    active = registry.where("is_active").select("origin", F.lit(True).alias("_fleet")).distinct()
+    rows = source.join(broadcast_if_small(active), "origin", "left")
+    columns, rates = [], []
+    for side, belongs in (("fleet", F.col("_fleet").isNotNull()), ("public", F.col("_fleet").isNull())):
+        n = F.count_if(belongs)
+        columns.append(n.alias(f"{side}_rows"))
+        for name, good in [(m.name, exprs.is_good(m)) for m in CORE] + [("cwv", exprs.cwv_pass(CORE))]:
+            share = exprs.pct(F.count_if(belongs & F.coalesce(good, F.lit(False))), n)
+            rates.append(exprs.round_half_up(share, 1).alias(f"{side}_{name}_good_pct"))
+    return rows.groupBy("yyyymm", "device", "rank").agg(*columns, *rates)
+
+
 def pass_rates_by_attribute(fact: DataFrame, attribute: str, devices: Sequence[str] = DEVICES) -> DataFrame:
     """Latest month's sites, rows and core good rates per value of a snapshot attribute.
 
@@ -486,3 +504,15 @@ SELECT yyyymm, device, brand, count(*) AS rows,
   {", ".join(f"count(*) FILTER (WHERE {m.p75} <= {m.good}) AS {m.name}_good, count({m.p75}) AS {m.name}_n, sum({m.p75}) AS {m.name}_sum" for m in ALL)}
 FROM brands GROUP BY yyyymm, device, brand
 """
+
+_SIDES = (("fleet", "fleet"), ("public", "NOT fleet"))
+_CWV_GOOD = "p75_lcp <= 2500 AND p75_inp <= 200 AND p75_cls <= 0.1"
+_GOODS = (("lcp", "p75_lcp <= 2500"), ("inp", "p75_inp <= 200"), ("cls", "p75_cls <= 0.1"), ("cwv", _CWV_GOOD))
+FLEET_VS_PUBLIC_SQL = f"""
+WITH rows AS (SELECT *, origin IN (SELECT origin FROM origins WHERE is_active) AS fleet FROM device_summary)
+SELECT yyyymm, device, rank, {", ".join(f"count(*) FILTER (WHERE {test}) AS {side}_rows" for side, test in _SIDES)},
+  {", ".join(
+      f"CAST(round(CAST(100.0::DOUBLE * count(*) FILTER (WHERE {test} AND {good}) / NULLIF(count(*) FILTER (WHERE {test}), 0) AS DECIMAL(38,9)), 1) AS DOUBLE)"
+      f" AS {side}_{name}_good_pct" for side, test in _SIDES for name, good in _GOODS)}
+FROM rows GROUP BY yyyymm, device, rank
+"""

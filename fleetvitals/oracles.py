@@ -29,6 +29,7 @@ def all_sql() -> dict[str, str]:
         "failing_streaks": history.FAILING_STREAKS_SQL,
         "fleet_distribution": fleet.FLEET_DISTRIBUTION_SQL,
         "fleet_summary": report.FLEET_SUMMARY_SQL,
+        "fleet_vs_public": fleet.FLEET_VS_PUBLIC_SQL,
         "improvements": report.IMPROVEMENTS_SQL,
         "largest_increases": report.LARGEST_INCREASES_SQL,
         "latest_month": extract.LATEST_MONTH_SQL,

@@ -215,6 +215,12 @@ def site_pass_fail_by_brand(spark: SparkSession, tables_dir: str, devices: Seque
     return fleet.site_pass_fail_by_brand(_w(spark, tables_dir).fact, devices)
 
 
+def fleet_vs_public(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core good rates of fleet and public sites per month, device and popularity rank."""
+    w = _w(spark, tables_dir)
+    return fleet.fleet_vs_public(w.source, w.registry)
+
+
 # Drill-downs ---------------------------------------------------------------------------
 
 def site_info(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
