@@ -2,8 +2,9 @@
 
 Lines are parsed to a fixed depth: by their number of words and their leading words. Within such
 a leaf, a template is a line with its variable fields left open: every number,
-and in longer lines also one of five equal stretches of words. Two lines with a common template
-thus differ in one place at most. A template that recurs in another document is boilerplate:
+and one of five stretches of words, each about a fifth of the line. Two lines with a common template
+thus agree in about four fifths of their words and differ in one place at most; a line of fewer than five
+words has no fifth to leave open. A template that recurs in another document is boilerplate:
 it stays in the document with the smallest id and is dropped from the others.
 
 A near duplicate of an earlier document is no carrier of boilerplate for the text they share: it keeps the lines
@@ -19,23 +20,26 @@ from pyspark.sql import functions as F
 from fleetvitals.llm.near_duplicates import SIMILAR_PERCENT
 from fleetvitals.llm.text import SHINGLE_WORDS, checkpointed, sent_if_small
 
-LEADING_WORDS = 3
+LEADING_WORDS = 2
 STRETCHES = 5
-LEAST_WORDS = 5
-LEAST_WORDS_OPEN = 10
 #: A copy is at most so many times as long as its original, or as short.
 MOST_LENGTHS = 2
 
 
 def _with_templates(lines: DataFrame) -> DataFrame:
-    """``lines`` (id, line, length, words, count) as (id, line, length, templates), the hashes of each line's templates."""
+    """``lines`` (id, version, line, words, count) as (id, version, line, templates), the hashes of each line's templates."""
     edge = [(F.col("count") * part / STRETCHES).cast("int") for part in range(STRETCHES + 1)]
     parts = [F.xxhash64(F.slice("words", edge[i] + 1, edge[i + 1] - edge[i])).alias(f"part{i}") for i in range(STRETCHES)]
-    lines = lines.select("id", "line", "length", "count", F.xxhash64("count", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), *parts)
+    lines = lines.select("id", "version", "line", "count", F.xxhash64("count", F.slice("words", 1, LEADING_WORDS)).alias("leaf"), *parts)
     names = [f"part{i}" for i in range(STRETCHES)]
     opened = F.array(*[F.xxhash64(F.lit(i), "leaf", *names[:i], *names[i + 1 :]) for i in range(STRETCHES)])
     whole = F.array(F.xxhash64("leaf", *names))
-    return lines.select("id", "line", "length", F.when(F.col("count") >= LEAST_WORDS_OPEN, opened).otherwise(whole).alias("templates"))
+    return lines.select("id", "version", "line", F.when(F.col("count") >= STRETCHES, opened).otherwise(whole).alias("templates"))
+
+
+def _version(text: Column) -> Column:
+    """A text's length, in the upper half of a number, and a hash: tells the texts of rows with equal ids apart."""
+    return F.shiftleft(F.length(text).cast("bigint"), 32).bitwiseOR(F.hash(text).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def _shingles(text: Column) -> Column:
@@ -68,40 +72,41 @@ def _copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lines): the positions, from 0, of each document's lines whose template began in an earlier document
-    that is no copy of the same text. Lines of fewer than ``LEAST_WORDS`` words never count."""
+    """(id, version, lines): the positions, from 0, of each text's lines whose template began in an earlier document
+    that is no copy of the same text. Lines without words never count."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.select("id", F.length("text").alias("length"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = texts.select("id", _version(F.col("text")).alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     fields = F.regexp_replace(F.translate("content", "\t\r", "  "), "[0-9]+", "#")
-    lines = lines.select("id", "line", "length", F.split(F.trim(fields), " ").alias("words"))
-    lines = lines.select("*", F.size("words").alias("count")).where(F.col("count") >= LEAST_WORDS)
+    lines = lines.select("id", "version", "line", F.array_remove(F.split(fields, " "), "").alias("words"))
+    lines = lines.select("*", F.size("words").alias("count")).where(F.col("count") > 0)
     lines = checkpointed(_with_templates(lines))
-    lines = lines.select("id", "line", "length", F.explode("templates").alias("template"))
+    lines = lines.select("id", "version", "line", F.explode("templates").alias("template"))
     recurring = (
         lines.groupBy("template")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("length", "id").alias("first_length"))
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("version", "id").alias("first_version"))
         .where("first < last").drop("last")
     )
     later = checkpointed(lines.join(recurring, "template").where("id > first").drop("template"))
-    shorter, longer = F.least("length", "first_length"), F.greatest("length", "first_length")
+    lengths = F.shiftright("version", 32), F.shiftright("first_version", 32)
+    shorter, longer = F.least(*lengths), F.greatest(*lengths)
     copies = _copies(later.where(longer <= MOST_LENGTHS * shorter).select("id", "first").distinct(), texts)
     copies = sent_if_small(copies)
     began = copies.select(F.col("id").alias("first"), F.col("original").alias("began"))
     later = later.join(copies, "id", "left").join(began, "first", "left")
     later = later.where(F.coalesce("original", "id") != F.coalesce("began", "first"))
-    return later.groupBy("id").agg(F.collect_set("line").alias("lines"))
+    return later.groupBy("id", "version").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with recurring lines dropped from ``text_col``, and ``n_dropped_lines`` (bigint).
 
     Every row stays. A missing or empty text and a row without an id are returned as they are;
-    rows with equal ids are one document. A column named ``n_dropped_lines`` is replaced.
+    rows with equal ids are one document and keep what they share. A column named ``n_dropped_lines`` is replaced.
     """
     repeated = repeated_lines(docs, id_col, text_col)
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
-    rows = rows.join(repeated, F.col("row")[id_col] == F.col("id"), "left")
     text = F.col("row")[text_col]
+    rows = rows.join(repeated, (F.col("row")[id_col] == F.col("id")) & (_version(text) == F.col("version")), "left")
     content = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "lines")
     rest = F.array_join(F.transform(kept, lambda line: F.get(content, line)), "\n")

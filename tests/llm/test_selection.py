@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -84,8 +86,8 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     ]
     docs = spark.createDataFrame(docs, "doc_id long, text string, lines string")
     rows = {r["doc_id"]: r for r in line_templates.drop_repeated_lines(docs).collect()}
-    assert {i: r["n_dropped_lines"] for i, r in rows.items()} == {0: 0, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 0, None: 0}
-    assert rows[1]["text"] == f"{own[1]}\nshort line" and rows[2]["text"] == own[2] and rows[4]["text"] == own[3]
+    assert {i: r["n_dropped_lines"] for i, r in rows.items()} == {0: 0, 1: 2, 2: 1, 3: 0, 4: 0, 5: 0, 6: 0, None: 0}
+    assert rows[1]["text"] == own[1] and rows[2]["text"] == own[2] and rows[4]["text"] == own[3]
     assert (rows[5]["text"], rows[6]["text"], rows[None]["text"]) == (None, "", passage)
     assert line_templates.drop_repeated_lines(docs.limit(0)).count() == 0
 
@@ -110,6 +112,54 @@ def test_short_documents_lose_shared_passages_too(spark):
     assert rows == {1: texts[1], 2: _line("b", 9), 3: ""}
 
 
+def test_recurring_short_lines_and_lines_with_a_name_go(spark):
+    texts = {
+        i: f"{_line(f'own{name}', 30)}\nPosted by {name} at 10:0{i}\nShare  this article\nThis story was sent in by {name} on day {i} of the week"
+        for i, name in enumerate(["Alice", "Bob", "Carol", "Dan"])
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in line_templates.drop_repeated_lines(docs).collect()}
+    assert {i: r["text"] for i, r in rows.items()} == {i: text if i == 0 else text.split("\n")[0] for i, text in texts.items()}
+    assert rows[3]["n_dropped_lines"] == 3
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    shared = _line("p", 12)
+    texts = [(1, f"{_line('a', 20)}\n{shared}"), (2, f"{shared}\n{_line('b', 20)}"), (2, f"{_line('c', 20)}\n{shared}"), (2, _line("d", 20))]
+    rows = line_templates.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in rows) == sorted([texts[0][1], _line("b", 20), _line("c", 20), _line("d", 20)])
+
+
+def _templates(line):
+    """A line's templates in plain Python: its words with numbers masked, and one fifth at a time left open."""
+    words = re.sub("[0-9]+", "#", line).split()
+    edges = [len(words) * part // 5 for part in range(6)]
+    if len(words) < 5:
+        return {tuple(words)} if words else set()
+    opened = [(i, *words[:2], *words[: edges[i]], None, *words[edges[i + 1] :]) for i in range(5)]
+    return {(len(words), *template) for template in opened}
+
+
+def test_dropped_lines_are_those_with_an_earlier_template(spark):
+    rng = random.Random(3)
+    common = [" ".join(rng.choices("abcdefgh", k=n)) for n in (1, 2, 4, 5, 7, 9, 10, 14, 23) for _ in range(3)]
+
+    def changed(line):
+        words = line.split()
+        words[rng.randrange(len(words))] = rng.choice(["x", "17", "4"])
+        return " ".join(words)
+
+    # Each text's own long first line keeps it from being a copy of another.
+    texts = {i: "\n".join([_line(f"own{chr(97 + i)}", 200), *map(changed, rng.sample(common, 6)), ""]) for i in range(20)}
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        lines = text.split("\n")
+        expected[i] = "\n".join(line for line in lines if not _templates(line) & seen)
+        seen |= set().union(*map(_templates, lines))
+    rows = line_templates.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == expected != texts
+
+
 def test_archive_returns_every_page_from_standard_files(spark, workdir):
     page = "<p>Grüße</p>\r\n\r\nWARC/1.1\r\n" * 20
     pages = {3: page, 1: page, 2: "short", 4: "short", 5: None, 6: page + "x", 7: "", 8: "y" * 300_000}
