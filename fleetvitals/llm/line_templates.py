@@ -75,8 +75,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, version, lines): the positions, from 0, of each text's lines whose template began in an earlier document
     that is no copy of the same text. Lines without words never count."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.select("id", _version(F.col("text")).alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    fields = F.regexp_replace(F.translate("content", "\t\r", "  "), "[0-9]+", "#")
+    # In a step of its own, as what stands beside an explode is computed for every line.
+    lines = texts.select("id", "text", _version(F.col("text")).alias("version"))
+    lines = lines.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    spaced = F.replace(F.replace("content", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    fields = F.regexp_replace(spaced, "[0-9]+", "#")
     lines = lines.select("id", "version", "line", F.array_remove(F.split(fields, " "), "").alias("words"))
     lines = lines.select("*", F.size("words").alias("count")).where(F.col("count") > 0)
     lines = checkpointed(_with_templates(lines))
