@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions import exprs
 from fleetvitals.functions.metrics import ALL, CORE, DEVICES, Metric
-from fleetvitals.operators.extract import latest_month_col
 from fleetvitals.operators.fleet import site_means
 
 
@@ -78,43 +77,70 @@ def _line(*parts: str | Column) -> Column:
     return F.concat_ws(" | ", *texts)
 
 
-def _lines(rows: DataFrame, section: str | Column, order: Column | int, *lines: Column) -> DataFrame:
-    """``yyyymm, section, place, line``; places only order a section's lines."""
-    section = F.lit(section) if isinstance(section, str) else section
-    first = F.lit(order) if isinstance(order, int) else order
-    parts = [F.struct(section.alias("section"), (first + n).cast("bigint").alias("place"), line.alias("line")) for n, line in enumerate(lines)]
+def _lines(rows: DataFrame, sections: dict[str, list[Column]]) -> DataFrame:
+    """``yyyymm, section, place, line``; places only order a section's lines and leave room for others between them."""
+    parts = [
+        F.struct(F.lit(section).alias("section"), F.lit(100 * n).cast("bigint").alias("place"), line.alias("line"))
+        for section, lines in sections.items() for n, line in enumerate(lines)
+    ]
     return rows.select("yyyymm", F.inline(F.array(*parts)))
 
 
-def _summary_lines(fact: DataFrame, registry: DataFrame, months: DataFrame) -> DataFrame:
+def _with_month_before(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows``, one per month and ``key``, with the row of the calendar month before in ``was``; NULL if there is none."""
+    last = F.lag(F.struct(*[c for c in rows.columns if c not in key])).over(Window.partitionBy(*key).orderBy("yyyymm"))
+    follows = exprs.add_months_yyyymm(F.col("was.yyyymm"), 1) == F.col("yyyymm")
+    return rows.withColumn("was", last).withColumn("was", F.when(follows, F.col("was")))
+
+
+def _summary_lines(fact: DataFrame, registry: DataFrame) -> DataFrame:
     """Coverage, health and targets, from one aggregate row per month."""
     goods = {"cwv": exprs.cwv_pass(CORE)} | {m.name: exprs.is_good(m) for m in ALL} | {f"{m.name}_target": exprs.meets_target(m) for m in CORE}
     figures = {name: _decimal(exprs.rate(good), 1) for name, good in goods.items()}
     figures |= {f"{m.name}_mean": _decimal(F.avg(m.p75), _places(m)) for m in ALL}
     monthly = fact.groupBy("yyyymm").agg(F.count_distinct("origin").alias("sites"), *[f.alias(name) for name, f in figures.items()])
-    before = monthly.select(exprs.add_months_yyyymm("yyyymm", 1).alias("yyyymm"), *[F.col(name).alias(f"before_{name}") for name in figures])
-    rows = monthly.join(F.broadcast(months), "yyyymm").join(F.broadcast(before), "yyyymm", "left")
     active = registry.where("is_active").agg(F.count_distinct("origin")).scalar()
-    rows = rows.withColumn("active", active)
+    rows = _with_month_before(monthly).withColumn("active", active)
 
     def with_change(name: str) -> tuple[Column, Column]:
-        return F.col(name), F.col(name) - F.col(f"before_{name}")
+        return F.col(name), F.col(name) - F.col(f"was.{name}")
 
-    health = [_line("cwv", *with_change("cwv"))] + [_line(m.name, *with_change(m.name), *with_change(f"{m.name}_mean")) for m in ALL]
     share = _decimal(exprs.pct(F.col("sites"), F.col("active")), 1)
-    header = _lines(rows, "header", 1, F.col("yyyymm").cast("string"))
-    coverage = _lines(rows, "coverage", 1, _line(F.col("sites"), F.col("active"), share))
-    targets = _lines(rows, "targets", 1, *[_line(m.name, *with_change(f"{m.name}_target")) for m in CORE])
-    return header.union(coverage).union(_lines(rows, "health", 1, *health)).union(targets)
+    return _lines(rows, {
+        "header": [F.col("yyyymm").cast("string")],
+        "coverage": [_line(F.col("sites"), F.col("active"), share)],
+        "health": [_line("cwv", *with_change("cwv"))] + [_line(m.name, *with_change(m.name), *with_change(f"{m.name}_mean")) for m in ALL],
+        "targets": [_line(m.name, *with_change(f"{m.name}_target")) for m in CORE],
+    })
+
 
+def _site_months(fact: DataFrame) -> DataFrame:
+    """One row per month, origin and device, with the month before in ``was``.
 
-def _values(fact: DataFrame) -> DataFrame:
-    """One row per fact row and core vital: ``yyyymm, origin, device, metric, value`` and its limits."""
+    Each core vital is a struct of its ``good`` and ``poor`` rows and its ``low`` and ``high`` value. Missing devices pair with nothing.
+    """
     vitals = [
-        F.struct(F.lit(n).alias("metric"), F.col(m.p75).alias("value"), F.lit(m.good).alias("good"), F.lit(m.poor).alias("poor"))
-        for n, m in enumerate(CORE)
+        F.struct(
+            F.count_if(exprs.is_good(m)).alias("good"), F.count_if(exprs.is_poor(m)).alias("poor"),
+            F.min(m.p75).alias("low"), F.max(m.p75).alias("high"),
+        ).alias(m.name)
+        for m in CORE
     ]
-    return fact.select("yyyymm", "origin", "device", F.inline(F.array(*vitals))).where("value is not null")
+    sites = _with_month_before(fact.groupBy("yyyymm", "origin", "device").agg(*vitals), "origin", "device")
+    return sites.withColumn("was", F.when(F.col("device").isNotNull(), F.col("was")))
+
+
+def _move_counts(sites: DataFrame) -> DataFrame:
+    """How many pairs went from good to poor and back, per month and core vital."""
+    def pairs(m: Metric, then: str, now: str) -> Column:
+        return F.coalesce(F.sum(F.col(f"was.{m.name}.{then}") * F.col(f"{m.name}.{now}")), F.lit(0))
+
+    moves = {"regressions": ("good", "poor"), "improvements": ("poor", "good")}
+    counts = sites.groupBy("yyyymm").agg(*[pairs(m, *move).alias(f"{m.name}_{section}") for section, move in moves.items() for m in CORE])
+    compared = F.col("was").isNotNull()
+    return _lines(_with_month_before(counts), {
+        section: [_line(m.name, F.when(compared, F.col(f"{m.name}_{section}"))) for m in CORE] for section in moves
+    })
 
 
 def _per_metric(columns: list[Column]) -> Column:
@@ -130,57 +156,59 @@ def _metric_text(value: Column) -> Column:
     return _per_metric([_decimal(value, _places(m)).cast("string") for m in CORE])
 
 
-def _change_lines(fact: DataFrame, months: DataFrame) -> DataFrame:
-    """Regressions, improvements and the largest LCP increases of every month."""
-    key = ["yyyymm", "metric", "origin", "device"]
-    values = _values(fact.where("device is not null"))
-    good, poor = F.col("value") <= F.col("good"), F.col("value") > F.col("poor")
-
-    tallies = values.groupBy(*key).agg(F.count_if(good).alias("good_rows"), F.count_if(poor).alias("poor_rows"))
-    before = tallies.select(exprs.add_months_yyyymm("yyyymm", 1).alias("yyyymm"), *key[1:], F.col("good_rows").alias("was_good"), F.col("poor_rows").alias("was_poor"))
-    moves = tallies.join(before, key).groupBy("yyyymm", "metric").agg(
-        F.sum(F.col("was_good") * F.col("poor_rows")).alias("regressions"), F.sum(F.col("was_poor") * F.col("good_rows")).alias("improvements")
+def _leading(pairs: DataFrame) -> DataFrame:
+    """The rows of ``yyyymm, section, metric, origin, device, then, now`` that lead their month's lists, with ``nth`` and ``line``."""
+    section, then, now = F.col("section"), F.col("then"), F.col("now")
+    good, poor = _per_metric([F.lit(m.good) for m in CORE]), _per_metric([F.lit(m.poor) for m in CORE])
+    change = _rounded(now) - _rounded(then)
+    listed = (
+        F.when(section == "regressions", (then <= good) & (now > poor))
+        .when(section == "improvements", (then > poor) & (now <= good))
+        .when(section == "increases", change > 0)
+        .otherwise(now.isNotNull())
     )
-    loaded = fact.select(exprs.add_months_yyyymm("yyyymm", 1).alias("yyyymm")).distinct().withColumn("has_before", F.lit(True))
-    every = months.crossJoin(fact.sparkSession.range(len(CORE)).select(F.col("id").cast("int").alias("metric")))
-    counts = every.join(moves, ["yyyymm", "metric"], "left").join(F.broadcast(loaded), "yyyymm", "left")
-    name = F.element_at(F.array(*[F.lit(m.name) for m in CORE]), F.col("metric") + 1)
-    heads = [
-        _lines(counts, section, F.col("metric") * 100, _line(name, F.when(F.col("has_before"), F.coalesce(section, F.lit(0)))))
-        for section in ("regressions", "improvements")
-    ]
+    by = F.when(section == "worst", now).when(section == "improvements", -change.cast("double")).otherwise(change.cast("double"))
+    site = [F.col("origin"), F.col("device")]
+    line = F.when(section == "worst", _line(_per_metric([F.lit(m.name) for m in CORE]), *site, _metric_text(now)))
+    rows = pairs.where(listed).withColumns({"by": by, "line": line.otherwise(_line(*site, _metric_text(then), _metric_text(now)))})
+    nth = F.row_number().over(Window.partitionBy("yyyymm", "section", "metric").orderBy(F.desc("by"), "line"))
+    rows = rows.withColumn("nth", nth).where(F.col("nth") <= max(EXAMPLES, INCREASES, WORST))
+    most = F.when(section.isin("regressions", "improvements"), EXAMPLES).when(section == "increases", INCREASES).otherwise(WORST)
+    return rows.where(F.col("nth") <= most)
+
 
-    def extremes(order: Column) -> DataFrame:
-        """The rows of each key that come first; a pair of others has too many pairs in front of it."""
-        nth = F.row_number().over(Window.partitionBy(*key).orderBy(order))
-        return values.withColumn("nth", nth).where(F.col("nth") <= max(EXAMPLES, INCREASES)).drop("nth")
-
-    highest, lowest = extremes(F.desc("value")), extremes(F.asc("value"))
-    examples = []
-    for section, now, then in (("regressions", highest, lowest), ("improvements", lowest, highest)):
-        then = then.select(exprs.add_months_yyyymm("yyyymm", 1).alias("yyyymm"), *key[1:], F.col("value").alias("was"))
-        pairs = now.join(F.broadcast(months), "yyyymm", "left_semi").join(then, key)
-        was_good, was_poor = F.col("was") <= F.col("good"), F.col("was") > F.col("poor")
-        change = _rounded(F.col("value")) - _rounded(F.col("was"))
-        line = _line(F.col("origin"), F.col("device"), _metric_text(F.col("was")), _metric_text(F.col("value")))
-        if section == "improvements":
-            examples.append(_ranked(pairs.where(was_poor & good), section, -change, line, EXAMPLES))
-        else:
-            examples.append(_ranked(pairs.where(was_good & poor), section, change, line, EXAMPLES))
-            rises = pairs.where((F.col("metric") == 0) & (change > 0))
-            examples.append(_ranked(rises, "increases", change, line, INCREASES))
-    out = heads[0].union(heads[1])
-    for part in examples:
-        out = out.union(part)
-    return out
-
-
-def _ranked(rows: DataFrame, section: str, by: Column, line: Column, k: int) -> DataFrame:
-    """The first ``k`` lines of each month and vital, greatest first, then by text."""
-    rows = rows.select("yyyymm", "metric", by.alias("by"), line.alias("line"))
-    nth = F.row_number().over(Window.partitionBy("yyyymm", "metric").orderBy(F.desc("by"), "line"))
-    rows = rows.withColumn("nth", nth).where(F.col("nth") <= k)
-    return _lines(rows, section, F.col("metric") * 100 + F.col("nth"), F.col("line"))
+def _listed_lines(fact: DataFrame, sites: DataFrame, wanted: Column) -> DataFrame:
+    """The largest moves and rises and the worst rows of every month.
+
+    A list's rows belong to the sites whose own extremes lead it. So these few sites are found first, and only their
+    rows are looked up and paired.
+    """
+    def extremes(section: str, n: int, then: str | None, now: str) -> Column:
+        name = CORE[n].name
+        was = F.col(f"was.{name}.{then}") if then else F.lit(None).cast("double")
+        return F.struct(F.lit(section).alias("section"), F.lit(n).alias("metric"), was.alias("then"), F.col(f"{name}.{now}").alias("now"))
+
+    every = range(len(CORE))
+    lists = [extremes("regressions", n, "low", "high") for n in every] + [extremes("improvements", n, "high", "low") for n in every]
+    lists += [extremes("increases", 0, "low", "high")] + [extremes("worst", n, None, "high") for n in every]
+    first = _leading(sites.where(wanted).select("yyyymm", "origin", "device", F.inline(F.array(*lists))))
+
+    key = ["yyyymm", "section", "metric", "origin", "device"]
+    months = F.array(F.struct(F.lit(True).alias("is_now"), F.col("yyyymm").alias("month")),
+                     F.struct(F.lit(False).alias("is_now"), exprs.add_months_yyyymm("yyyymm", -1).alias("month")))
+    sought = first.select(*key, F.inline(months)).where("is_now or section <> 'worst'")
+    held = fact.select(F.col("yyyymm").alias("month"), F.col("origin").alias("site"), F.col("device").alias("on"), *[m.p75 for m in CORE])
+    same = (held["month"] == sought["month"]) & (held["site"] == sought["origin"]) & held["on"].eqNullSafe(sought["device"])
+    values = held.join(F.broadcast(sought), same).select(*key, "is_now", _per_metric([F.col(m.p75) for m in CORE]).alias("value"))
+    # Of a site's many rows only the outermost can be listed: any other pair has too many in front of it.
+    highest_first = F.col("is_now") == (F.col("section") != "improvements")
+    nth = F.row_number().over(Window.partitionBy(*key, "is_now").orderBy(F.when(highest_first, -F.col("value")).otherwise(F.col("value"))))
+    outermost = values.where("value is not null").withColumn("nth", nth).where(F.col("nth") <= max(EXAMPLES, INCREASES, WORST))
+    both = outermost.groupBy(*key).agg(
+        F.collect_list(F.when(F.col("is_now"), F.col("value"))).alias("now"), F.collect_list(F.when(~F.col("is_now"), F.col("value"))).alias("then")
+    )
+    pairs = both.withColumn("now", F.explode("now")).withColumn("then", F.explode_outer("then"))
+    return _leading(pairs).select("yyyymm", "section", (F.col("metric") * 100 + F.col("nth")).cast("bigint").alias("place"), "line")
 
 
 def report_lines(fact: DataFrame, registry: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
@@ -190,14 +218,12 @@ def report_lines(fact: DataFrame, registry: DataFrame, months: Sequence[int] | N
     line are joined by `` | ``; shares have one decimal, CLS three and other values none; a missing value is N/A. All months
     are worked out in the same few passes over the fact table.
     """
-    wanted = fact.select("yyyymm").distinct()
+    wanted = F.lit(True)
     if months is not None:
-        wanted = wanted.where(F.col("yyyymm").isin(list(months)))
+        wanted = F.col("yyyymm").isin(list(months))
         fact = fact.where(F.col("yyyymm").isin([*months, *map(exprs.prev_month, months)]))
-    name = F.element_at(F.array(*[F.lit(m.name) for m in CORE]), F.col("metric") + 1)
-    now = _values(fact).join(F.broadcast(wanted), "yyyymm", "left_semi")
-    worst = _ranked(now, "worst", F.col("value"), _line(name, F.col("origin"), F.col("device"), _metric_text(F.col("value"))), WORST)
-    lines = _summary_lines(fact, registry, wanted).union(_change_lines(fact, wanted)).union(worst)
+    sites = _site_months(fact)
+    lines = _summary_lines(fact, registry).union(_move_counts(sites)).where(wanted).union(_listed_lines(fact, sites, wanted))
     position = F.row_number().over(Window.partitionBy("yyyymm", "section").orderBy("place"))
     return lines.select("yyyymm", "section", position.cast("bigint").alias("position"), "line")
 

@@ -90,6 +90,12 @@ def test_report_lines_of_all_months_equal_a_plain_computation(spark):
     assert history.report_lines(fact.where("false"), registry).count() == 0
 
 
+def test_report_lines_read_the_fact_table_a_few_times(spark, data_dir):
+    tables = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    plan = history.report_lines(tables.fact, tables.registry)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") <= 12 and plan.count("Join") <= 2
+
+
 def test_stored_results_change_only_in_their_months(spark, workdir):
     rows = _fleet(random.Random(9), 80)
     registry = registry_frame(spark, [registry_row("https://a.example")])
