@@ -6,7 +6,9 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from fleetvitals.operators import quality
 from fleetvitals.operators.report import largest_increases, transition_digest
+from tests.helpers import fact_frame, fact_row
 
 COLUMNS = "yyyymm bigint, origin string, device string, dealer_name string, " + ", ".join(
     f"p75_{name} double" for name in ("lcp", "fcp", "inp", "cls", "ttfb")
@@ -50,3 +52,17 @@ def test_largest_moves_equal_those_of_all_pairs(spark):
         assert digest[category]["n"] == len(moves)
         texts = [text.split("): ")[1] for text in digest[category]["examples"]]
         assert texts == [f"{old:,.0f}ms → {new:,.0f}ms" for _, _, new, old in moves[:3]]
+
+
+def test_only_rows_of_repeated_keys_move_as_a_whole(spark):
+    rows = [fact_row(202501, f"https://{n}.example", None, float(n)) for n in range(50)]
+    fact = fact_frame(spark, rows + rows[:1] + [{**rows[1], "dealer_name": "B"}])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.duplicate_fact_keys(fact)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r)[1:] for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [("https://0.example", None, 2, 1, []), ("https://1.example", None, 2, 2, ["B"])]
