@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.operators import quality
-from fleetvitals.plans import loads
+from fleetvitals.plans import loads, storage
 from fleetvitals.plans.storage import FactTable
 from fleetvitals.sources import schemas
 from tests.helpers import fact_frame, fact_row, registry_frame, registry_row, rows_of
@@ -125,3 +125,11 @@ def test_rows_of_a_repeated_load_go_and_true_repeats_stay(spark, fact):
     assert {r["yyyymm"]: r["removed"] for r in loads.repair_repeated_loads(fact).collect()} == dict(removed)
     assert rows_of(fact.read().collect()) == rows_of(fact_frame(spark, want).collect())
     assert files_of(fact, 202512) == untouched and loads.repair_repeated_loads(fact).count() == 0
+
+
+def test_a_large_write_is_dealt_over_more_tasks(spark, fact, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10, raising=False)
+    rows = [fact_row(202601, f"https://site{i:03}.example", "phone", float(i)) for i in range(400)]
+    fact.append(fact_frame(spark, rows))
+    assert max(r["count"] for r in fact.read().groupBy(F.input_file_name()).count().collect()) <= 40
+    assert rows_of(fact.read().collect()) == rows_of(fact_frame(spark, rows).collect())
