@@ -24,6 +24,8 @@ LEADING_WORDS = 2
 STRETCHES = 5
 #: A copy is at most so many times as long as its original, or as short.
 MOST_LENGTHS = 2
+#: Bits for each id when rows are told apart by them: one row in so many is taken for a listed one in vain.
+BITS_PER_ID = 8
 
 
 def _with_templates(lines: DataFrame) -> DataFrame:
@@ -75,22 +77,22 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, version, lines): the positions, from 0, of each text's lines whose template began in an earlier document
     that is no copy of the same text. Lines without words never count."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # In a step of its own, as what stands beside an explode is computed for every line.
-    lines = texts.select("id", "text", _version(F.col("text")).alias("version"))
-    lines = lines.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    spaced = F.replace(F.replace("content", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    fields = F.regexp_replace(spaced, "[0-9]+", "#")
-    lines = lines.select("id", "version", "line", F.array_remove(F.split(fields, " "), "").alias("words"))
+    # In a step of its own, as what stands beside an explode is computed for every line. Numbers and white space are
+    # masked in whole texts, which is faster than line by line.
+    spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    lines = texts.select("id", _version(F.col("text")).alias("version"), F.regexp_replace(spaced, "[0-9]+", "#").alias("fields"))
+    lines = lines.select("id", "version", F.posexplode(F.split("fields", "\n")).alias("line", "content"))
+    lines = lines.select("id", "version", "line", F.array_remove(F.split("content", " "), "").alias("words"))
     lines = lines.select("*", F.size("words").alias("count")).where(F.col("count") > 0)
     lines = checkpointed(_with_templates(lines))
     lines = lines.select("id", "version", "line", F.explode("templates").alias("template"))
     recurring = (
         lines.groupBy("template")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("version", "id").alias("first_version"))
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by(F.shiftright("version", 32), "id").alias("first_length"))
         .where("first < last").drop("last")
     )
     later = checkpointed(lines.join(recurring, "template").where("id > first").drop("template"))
-    lengths = F.shiftright("version", 32), F.shiftright("first_version", 32)
+    lengths = F.shiftright("version", 32), F.col("first_length")
     shorter, longer = F.least(*lengths), F.greatest(*lengths)
     copies = _copies(later.where(longer <= MOST_LENGTHS * shorter).select("id", "first").distinct(), texts)
     copies = sent_if_small(copies)
@@ -100,16 +102,38 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return later.groupBy("id", "version").agg(F.collect_set("line").alias("lines"))
 
 
+def _apart(rows: DataFrame, row_id: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose id may be among ``ids`` (id), and the others, whose id is not.
+
+    Every task gets one bit for each value of a hash, 64 to a row, so no row is shuffled to be told apart.
+    """
+    size = F.lit(BITS_PER_ID * max(ids.count(), 1)).cast("bigint")
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), size)
+        return F.shiftright(bit, 6), (bit % 64).cast("int")
+
+    word, bit = place(F.col("id"))
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bits = F.broadcast(checkpointed(ids.groupBy(word.alias("word")).agg(F.bit_or(set_bit).alias("bits"))))
+    word, bit = place(row_id)
+    listed = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return rows.join(bits, listed, "left_semi"), rows.join(bits, listed, "left_anti")
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with recurring lines dropped from ``text_col``, and ``n_dropped_lines`` (bigint).
 
     Every row stays. A missing or empty text and a row without an id are returned as they are;
     rows with equal ids are one document and keep what they share. A column named ``n_dropped_lines`` is replaced.
     """
-    repeated = repeated_lines(docs, id_col, text_col)
+    repeated = checkpointed(repeated_lines(docs, id_col, text_col))
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     text = F.col("row")[text_col]
-    rows = rows.join(repeated, (F.col("row")[id_col] == F.col("id")) & (_version(text) == F.col("version")), "left")
+    # Only texts that may lose lines are shuffled.
+    changing, others = _apart(rows, F.col("row")[id_col], repeated)
+    changing = changing.join(repeated, (F.col("row")[id_col] == F.col("id")) & (_version(text) == F.col("version")), "left")
+    rows = changing.select("row", "lines").union(others.select("row", F.lit(None).cast("array<int>").alias("lines")))
     content = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "lines")
     rest = F.array_join(F.transform(kept, lambda line: F.get(content, line)), "\n")

@@ -130,6 +130,18 @@ def test_rows_with_one_id_lose_only_their_own_lines(spark):
     assert sorted(r["text"] for r in rows) == sorted([texts[0][1], _line("b", 20), _line("c", 20), _line("d", 20)])
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark):
+    texts = [(i, _line(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}", 300)) for i in range(400)]
+    texts += [(1000 + i, f"{_line('p', 12)}\n{_line(f'last{chr(97 + i)}', 20)}") for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    changing, others = line_templates._apart(docs, F.col("doc_id"), spark.createDataFrame([(1001,), (1002,)], "id long"))
+    found = {r["doc_id"] for r in changing.collect()}
+    assert {1001, 1002} <= found and len(found) < 200
+    assert found | {r["doc_id"] for r in others.collect()} == {i for i, _ in texts} and others.count() == len(texts) - len(found)
+    rows = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(docs).collect()}
+    assert rows == dict(texts) | {i: _line(f"last{chr(97 + i - 1000)}", 20) for i in (1001, 1002)}
+
+
 def _templates(line):
     """A line's templates in plain Python: its words with numbers masked, and one fifth at a time left open."""
     words = re.sub("[0-9]+", "#", line).split()
