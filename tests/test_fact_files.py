@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals.functions import joins
 from fleetvitals.operators import quality
 from fleetvitals.plans import loads, storage
 from fleetvitals.plans.storage import FactTable
@@ -133,3 +134,15 @@ def test_a_large_write_is_dealt_over_more_tasks(spark, fact, monkeypatch):
     fact.append(fact_frame(spark, rows))
     assert max(r["count"] for r in fact.read().groupBy(F.input_file_name()).count().collect()) <= 40
     assert rows_of(fact.read().collect()) == rows_of(fact_frame(spark, rows).collect())
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_repeated_loads_of_a_large_table_are_dealt_over_more_tasks(spark, fact, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(quality, "MOST_REPEATED_KEYS", most_broadcast)
+    first = [fact_row(202601, "https://a.example", "phone", float(i), extracted_at=FIRST) for i in range(400)]
+    fact.append(fact_frame(spark, first + [{**row, "extracted_at": LATER} for row in first[:300]]))
+    ranked = quality.with_load_rank(fact.read()).where("_load > 0")
+    assert max(r["count"] for r in ranked.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()) <= 40
+    assert [tuple(r) for r in loads.repair_repeated_loads(fact).collect()] == [(202601, 300)]
+    assert rows_of(fact.read().collect()) == rows_of(fact_frame(spark, first).collect())
